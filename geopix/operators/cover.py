@@ -254,14 +254,14 @@ def point_cells(
             }
         ).drop("_gx_max", "_gy_max")
     lv = base.withColumn("_level", F.explode(F.array(*[F.lit(q) for q in sorted(set(levels))])))
-    gx_shift = F.lit(lon_bits(max_precision)) - F.expr("(5 * _level + 1) div 2")
-    gy_shift = F.lit(lat_bits(max_precision)) - F.expr("(5 * _level) div 2")
-    return lv.withColumns(
-        {
-            "_gx": F.shiftright(F.col("_gx_max"), gx_shift.cast("int")),
-            "_gy": F.shiftright(F.col("_gy_max"), gy_shift.cast("int")),
-        }
-    ).drop("_gx_max", "_gy_max")
+    gx_expr = gy_expr = None
+    for q in sorted(set(levels)):
+        sx = F.shiftright(F.col("_gx_max"), lon_bits(max_precision) - lon_bits(q))
+        sy = F.shiftright(F.col("_gy_max"), lat_bits(max_precision) - lat_bits(q))
+        is_q = F.col("_level") == F.lit(q)
+        gx_expr = F.when(is_q, sx) if gx_expr is None else gx_expr.when(is_q, sx)
+        gy_expr = F.when(is_q, sy) if gy_expr is None else gy_expr.when(is_q, sy)
+    return lv.withColumns({"_gx": gx_expr, "_gy": gy_expr}    ).drop("_gx_max", "_gy_max")
 
 
 def circle_point_pairs(
