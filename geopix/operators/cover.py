@@ -28,12 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import EARTH_RADIUS_M, haversine_m
+from geopix.session import ensure_checkpoint_dir
 from geopix.functions.geohash import (
     cell_string,
     geohash_cell_xy,
     lat_bits,
     lon_bits,
-    quantise,
     quantise_value,
 )
 
@@ -140,42 +140,42 @@ def box_predicate(box: Box, lat="latitude", lon="longitude") -> Column | None:
 
 
 def _circle_box_cols(lat: Column, lon: Column, radius_m: Column) -> dict[str, Column]:
+    """South, north, west and east of the padded box; west/east may pass +-180."""
     delta = radius_m / F.lit(EARTH_RADIUS_M)
     ddeg = F.degrees(delta) * F.lit(1 + _PAD_REL) + F.lit(_PAD_DEG)
     south = lat - ddeg
     north = lat + ddeg
     polar = (south <= -90.0) | (north >= 90.0) | (delta >= F.lit(math.pi))
     ratio = F.sin(delta) / F.cos(F.radians(lat))
-    dlon = F.when(ratio >= 1.0, F.lit(180.0)).otherwise(
+    dlon = F.when(polar | (ratio >= 1.0), F.lit(180.0)).otherwise(
         F.degrees(F.asin(ratio)) * F.lit(1 + _PAD_REL) + F.lit(_PAD_DEG)
     )
-    all_lon = polar | (dlon >= 180.0)
-    west = F.when(all_lon, F.lit(-180.0)).otherwise(lon - dlon)
-    east = F.when(all_lon, F.lit(180.0)).otherwise(lon + dlon)
     return {
-        "south": F.when(south < -90.0, F.lit(-90.0)).otherwise(south),
-        "north": F.when(north > 90.0, F.lit(90.0)).otherwise(north),
-        "west": west,
-        "east": east,
+        "_south": F.when(south < -90.0, F.lit(-90.0)).otherwise(south),
+        "_north": F.when(north > 90.0, F.lit(90.0)).otherwise(north),
+        "_west": lon - dlon,
+        "_east": lon + dlon,
     }
 
 
-def _x_ranges(west: Column, east: Column, q: int) -> tuple[Column, Column, Column, Column]:
-    """Cell x ranges [a0, a1] and [b0, b1] (b empty when b0 > b1) of a wrapped span."""
-    nlon = lon_bits(q)
-    n = 1 << nlon
+def _slot(v: Column, low: float, span: float, n: Column) -> Column:
+    """floor((v - low) / span * n) without the cap, as a long (n may be a column)."""
+    return F.floor((v - F.lit(low)) / F.lit(span) * n).cast("long")
 
-    def qx(v):
-        clipped = F.when(v < -180.0, F.lit(-180.0)).when(v > 180.0, F.lit(180.0)).otherwise(v)
-        return quantise(clipped, -180.0, 360.0, nlon)
 
-    wraps_w = west < -180.0
-    wraps_e = east > 180.0
-    a0 = F.when(wraps_w, qx(west + 360.0)).otherwise(qx(west))
-    a1 = F.when(wraps_w, F.lit(n - 1)).when(wraps_e, F.lit(n - 1)).otherwise(qx(east))
-    b0 = F.when(wraps_w | wraps_e, F.lit(0)).otherwise(F.lit(1))
-    b1 = F.when(wraps_w, qx(east)).when(wraps_e, qx(east - 360.0)).otherwise(F.lit(0))
-    return a0.cast("long"), a1.cast("long"), b0.cast("long"), b1.cast("long")
+def _spans(level_bits_lon: Column, level_bits_lat: Column) -> tuple[Column, Column, Column, Column, Column, Column]:
+    """x0, x1 (unwrapped), y0, y1 and the cell counts nx, ny at the given bit depths."""
+    nlon = F.pow(F.lit(2.0), level_bits_lon)
+    nlat = F.pow(F.lit(2.0), level_bits_lat)
+    x0 = _slot(F.col("_west"), -180.0, 360.0, nlon)
+    x1 = _slot(F.col("_east"), -180.0, 360.0, nlon)
+    y0 = _slot(F.col("_south"), -90.0, 180.0, nlat)
+    y1 = _slot(F.col("_north"), -90.0, 180.0, nlat)
+    y1 = F.when(y1 >= nlat.cast("long"), nlat.cast("long") - 1).otherwise(y1)
+    whole = (x1 - x0 + 1) >= nlon.cast("long")
+    x0 = F.when(whole, F.lit(0).cast("long")).otherwise(x0)
+    x1 = F.when(whole, nlon.cast("long") - 1).otherwise(x1)
+    return x0, x1, y0, y1, (x1 - x0 + 1), (y1 - y0 + 1)
 
 
 def explode_circle_cells(
@@ -190,44 +190,37 @@ def explode_circle_cells(
 
     Each circle picks the finest precision whose cover has at most
     ``max_cells`` cells (precision 1 has 32 cells in all, so it always fits).
+    The work is split into small projections: box, precision, cell ranges,
+    then the explode; longitudes past +-180 wrap with ``pmod``.
     """
-    box = _circle_box_cols(F.col(lat), F.col(lon), F.col(radius_m))
-    staged = circles.withColumns({f"_box_{k}": v for k, v in box.items()})
-    w, e, s, n = (F.col(f"_box_{k}") for k in ("west", "east", "south", "north"))
-
-    level = None
-    per_level = {}
-    for q in range(1, max_precision + 1):
-        a0, a1, b0, b1 = _x_ranges(w, e, q)
-        y0 = quantise(s, -90.0, 180.0, lat_bits(q))
-        y1 = quantise(n, -90.0, 180.0, lat_bits(q))
-        nx = (a1 - a0 + 1) + F.when(b1 >= b0, b1 - b0 + 1).otherwise(F.lit(0))
-        count = nx * (y1 - y0 + 1)
-        per_level[q] = (a0, a1, b0, b1, y0, y1)
-        cond = (count <= F.lit(max_cells)) if q > 1 else F.lit(True)
-        level = F.when(cond, F.lit(q)) if level is None else F.when(cond, F.lit(q)).otherwise(level)
-    staged = staged.withColumn("_level", level)
-
-    def pick(i: int) -> Column:
-        expr = None
-        for q in range(1, max_precision + 1):
-            v = per_level[q][i]
-            expr = F.when(F.col("_level") == q, v) if expr is None else expr.when(F.col("_level") == q, v)
-        return expr
-
-    names = ["_a0", "_a1", "_b0", "_b1", "_y0", "_y1"]
-    staged = staged.withColumns({name: pick(i) for i, name in enumerate(names)})
-    xs = F.concat(
-        F.sequence(F.col("_a0"), F.col("_a1")),
-        F.when(F.col("_b1") >= F.col("_b0"), F.sequence(F.col("_b0"), F.col("_b1"))).otherwise(
-            F.array().cast("array<bigint>")
-        ),
+    keep = circles.columns
+    boxed = circles.select(*keep, *[c.alias(n) for n, c in _circle_box_cols(
+        F.col(lat), F.col(lon), F.col(radius_m)).items()])
+    level = F.lit(1)
+    for q in range(2, max_precision + 1):
+        *_, nx, ny = _spans(F.lit(lon_bits(q)), F.lit(lat_bits(q)))
+        level = F.when(nx * ny <= F.lit(max_cells), F.lit(q)).otherwise(level)
+    leveled = boxed.select(*keep, "_west", "_east", "_south", "_north", level.alias("_level"))
+    bits_lon = F.expr("(5 * _level + 1) div 2")
+    bits_lat = F.expr("(5 * _level) div 2")
+    x0, x1, y0, y1, _, _ = _spans(bits_lon, bits_lat)
+    ranged = leveled.select(
+        *keep,
+        "_level",
+        x0.alias("_x0"),
+        x1.alias("_x1"),
+        y0.alias("_y0"),
+        y1.alias("_y1"),
+        F.pow(F.lit(2.0), bits_lon).cast("long").alias("_nlon"),
     )
-    exploded = (
-        staged.withColumn("_gx", F.explode(F.array_distinct(xs)))
-        .withColumn("_gy", F.explode(F.sequence(F.col("_y0"), F.col("_y1"))))
+    xs = ranged.select(*keep, "_level", "_y0", "_y1", "_nlon",
+                       F.explode(F.sequence("_x0", "_x1")).alias("_xr"))
+    return xs.select(
+        *keep,
+        "_level",
+        F.pmod(F.col("_xr"), F.col("_nlon")).alias("_gx"),
+        F.explode(F.sequence("_y0", "_y1")).alias("_gy"),
     )
-    return exploded.drop(*[f"_box_{k}" for k in ("west", "east", "south", "north")], *names)
 
 
 def point_cells(
@@ -282,12 +275,15 @@ def circle_point_pairs(
     is at most ``broadcast_max_rows``; otherwise both sides are shuffled on the
     cell and adaptive execution splits skewed cells.
     """
+    ensure_checkpoint_dir(circles.sparkSession)
+    # The circle side is small; checkpointing it runs its lineage once and
+    # gives the broadcast decision below an exact row count.
     cells = explode_circle_cells(
         circles.select(*circle_cols, circle_lat, circle_lon, radius_m),
         lat=circle_lat,
         lon=circle_lon,
         radius_m=radius_m,
-    )
+    ).checkpoint(eager=True)
     # One small job over the circle side: precisions in use and the row count
     # that decides whether the cover can be broadcast.
     per_level = cells.groupBy("_level").count().collect()

@@ -73,12 +73,13 @@ def load_history(history: DataFrame) -> DataFrame:
     """Per load: who, when, how, rows, distinct images and the collection's size after it."""
     facts = load_facts(history)
     by_collection = Window.partitionBy("collection_id").orderBy("load_id")
+    # Range frames: rows sharing a load_id are peers and always count together.
     base = F.max(F.when(F.col("load_mode") == "overwrite", F.col("load_id"))).over(
-        by_collection.rowsBetween(Window.unboundedPreceding, 0)
+        by_collection.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     staged = facts.withColumn("_base", base)
-    since_base = Window.partitionBy("collection_id", "_base").orderBy("load_id").rowsBetween(
-        Window.unboundedPreceding, 0
+    since_base = Window.partitionBy("collection_id", "_base").orderBy("load_id").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     visible = F.when(F.col("_base").isNull(), F.lit(None)).otherwise(F.sum("rows").over(since_base))
     return staged.select(

@@ -74,3 +74,65 @@ def tag_list_sql(tags: str) -> str:
         f"list_distinct(list_filter(list_transform(string_split(coalesce({tags}, ''), ','), "
         f"lambda t: lower(regexp_replace(t, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))), lambda t: t <> ''))"
     )
+
+
+# Upload validation in SQL: one row per raw row with parsed _lat/_lon and reject_reason.
+DECIMAL_RE = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _trim(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+def _decimal(x: str) -> str:
+    t = _trim(x)
+    return f"(CASE WHEN regexp_full_match({t}, '{DECIMAL_RE}') THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def checked_uploads_sql(source: str) -> str:
+    """SELECT over ``source`` adding _lat, _lon and reject_reason, as the validation rules state."""
+    wkt_re = rf"POINT ?\(({DECIMAL_RE})\s+({DECIMAL_RE})\)"
+    texts = (
+        f"(latitude IS NOT NULL AND longitude IS NOT NULL AND {_trim('latitude')} <> '' "
+        f"AND {_trim('longitude')} <> '')"
+    )
+    wkt_present = f"(location_wkt IS NOT NULL AND {_trim('location_wkt')} <> '')"
+    wkt_ok = f"regexp_full_match(location_wkt, '{wkt_re}')"
+    wx = f"(CASE WHEN {wkt_ok} THEN TRY_CAST(regexp_extract(location_wkt, '{wkt_re}', 1) AS DOUBLE) END)"
+    wy = f"(CASE WHEN {wkt_ok} THEN TRY_CAST(regexp_extract(location_wkt, '{wkt_re}', 2) AS DOUBLE) END)"
+    return f"""
+SELECT *,
+  CASE WHEN NOT coalesce(regexp_full_match(image_id, 'img_[0-9]{{5,}}'), false) THEN 'bad_image_id'
+       WHEN NOT {texts} AND NOT {wkt_present} THEN 'missing_location'
+       WHEN _lat IS NULL OR _lon IS NULL THEN 'bad_number'
+       WHEN NOT (_lat BETWEEN -90 AND 90 AND _lon BETWEEN -180 AND 180) THEN 'out_of_range'
+  END AS reject_reason
+FROM (
+  SELECT *,
+    CASE WHEN {texts} THEN {_decimal('latitude')} ELSE {wy} END AS _lat,
+    CASE WHEN {texts} THEN {_decimal('longitude')} ELSE {wx} END AS _lon
+  FROM {source}
+)
+"""
+
+
+def wkt_xy_sql(col: str) -> tuple[str, str]:
+    wkt_re = rf"POINT ?\(({DECIMAL_RE})\s+({DECIMAL_RE})\)"
+    ok = f"regexp_full_match({col}, '{wkt_re}')"
+    x = f"(CASE WHEN {ok} THEN TRY_CAST(regexp_extract({col}, '{wkt_re}', 1) AS DOUBLE) END)"
+    y = f"(CASE WHEN {ok} THEN TRY_CAST(regexp_extract({col}, '{wkt_re}', 2) AS DOUBLE) END)"
+    return x, y
+
+
+def request_reject_sql() -> str:
+    centre_bad = (
+        "(latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) "
+        "OR isinf(latitude) OR isinf(longitude) OR latitude < -90 OR latitude > 90 "
+        "OR longitude < -180 OR longitude > 180)"
+    )
+    return f"""CASE WHEN {centre_bad} THEN 'bad_centre'
+     WHEN kind = 'radius' AND (radius_km IS NULL OR isnan(radius_km) OR radius_km < 0) THEN 'bad_radius'
+     WHEN kind = 'nearest' AND (k IS NULL OR k < 0) THEN 'bad_k'
+     WHEN kind = 'radius' AND result_limit < 0 THEN 'bad_limit'
+     WHEN kind NOT IN ('radius', 'nearest') THEN 'bad_kind' END"""

@@ -55,3 +55,57 @@ def rollback_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     if new_id is None:
         return after.limit(0)
     return after.where(F.col("load_id") == F.lit(new_id[0]))
+
+
+# --- the same results in SQL ----------------------------------------------------
+
+_PHOTO = "image_id, owner_id, title, latitude, longitude, tags, date_taken"
+
+
+def _bounds_sql(versions: str) -> str:
+    return f"""(SELECT v.collection_id, v.v, max(o.load_id) AS base
+  FROM ({versions}) v
+  JOIN (SELECT DISTINCT collection_id, load_id FROM photo_loads WHERE load_mode = 'overwrite') o
+    ON o.collection_id = v.collection_id AND o.load_id <= v.v
+  GROUP BY 1, 2)"""
+
+
+def _snapshot_sql(versions: str) -> str:
+    return f"""(SELECT p.* FROM photo_loads p JOIN {_bounds_sql(versions)} b
+  ON p.collection_id = b.collection_id AND p.load_id BETWEEN b.base AND b.v)"""
+
+
+_LATEST = "SELECT collection_id, max(load_id) AS v FROM photo_loads GROUP BY 1"
+_FIRST = "SELECT collection_id, min(load_id) AS v FROM photo_loads GROUP BY 1"
+
+SNAPSHOT_AS_OF_SQL = f"SELECT collection_id, load_id, {_PHOTO} FROM {_snapshot_sql(_LATEST)}"
+
+LOAD_HISTORY_SQL = """
+WITH f AS (
+  SELECT load_id, collection_id, loaded_at, loaded_by, load_mode, count(*) AS rows,
+         count(DISTINCT image_id) AS images
+  FROM photo_loads GROUP BY ALL
+)
+SELECT load_id, collection_id, loaded_at, loaded_by, load_mode, rows, images,
+  CAST((SELECT sum(g.rows) FROM f g
+        WHERE g.collection_id = f.collection_id AND g.load_id <= f.load_id
+          AND g.load_id >= (SELECT max(o.load_id) FROM f o
+                            WHERE o.collection_id = f.collection_id AND o.load_mode = 'overwrite'
+                              AND o.load_id <= f.load_id)) AS BIGINT) AS visible_rows
+FROM f
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH a AS (SELECT DISTINCT collection_id, {_PHOTO} FROM {_snapshot_sql(_FIRST)}),
+b AS (SELECT DISTINCT collection_id, {_PHOTO} FROM {_snapshot_sql(_LATEST)}),
+ia AS (SELECT DISTINCT collection_id, image_id FROM a),
+ib AS (SELECT DISTINCT collection_id, image_id FROM b),
+d AS (SELECT DISTINCT collection_id, image_id FROM
+      ((SELECT * FROM a EXCEPT SELECT * FROM b) UNION ALL (SELECT * FROM b EXCEPT SELECT * FROM a)))
+SELECT collection_id, image_id, 'added' AS change FROM ib ANTI JOIN ia USING (collection_id, image_id)
+UNION ALL
+SELECT collection_id, image_id, 'removed' AS change FROM ia ANTI JOIN ib USING (collection_id, image_id)
+UNION ALL
+SELECT collection_id, image_id, 'changed' AS change
+FROM d SEMI JOIN ia USING (collection_id, image_id) SEMI JOIN ib USING (collection_id, image_id)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopix.plans.common import checked_uploads_sql, geohash_sql, wkt_xy_sql
 from geopix.session import new_output_dir
 from geopix.sources import uploads
 from geopix.sources.sinks import (
@@ -12,8 +13,6 @@ from geopix.sources.sinks import (
     export_geojson as write_geojson,
     read_csv_export,
     read_geojson_export,
-    scan_table,
-    stored_schema,
     write_and_read_back,
     write_partitioned,
 )
@@ -117,4 +116,110 @@ def export_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_geojson_export(spark, path).drop("date_taken")
 
 
-__all__ = ["scan_table", "stored_schema"]
+
+# --- the same results in SQL ----------------------------------------------------
+
+_CHECKED = checked_uploads_sql("photo_uploads")
+_CELL_OF_PARSED = geohash_sql("_lat", "_lon", 6)
+_CELL6 = geohash_sql("latitude", "longitude", 6)
+_WKT_X, _WKT_Y = wkt_xy_sql("location_wkt")
+
+ENFORCE_SCHEMA_SQL = f"""
+SELECT upload_id, batch_id, image_id, owner_id, title,
+       CASE WHEN reject_reason IS NULL THEN _lat END AS latitude,
+       CASE WHEN reject_reason IS NULL THEN _lon END AS longitude,
+       tags, date_taken, received_at, reject_reason
+FROM ({_CHECKED})
+"""
+
+PARSE_WKT_POINTS_SQL = f"""
+SELECT upload_id, location_wkt, {_WKT_X} AS x, {_WKT_Y} AS y
+FROM photo_uploads WHERE location_wkt IS NOT NULL
+"""
+
+QUARANTINE_REPORT_SQL = f"""
+SELECT batch_id, reject_reason, count(DISTINCT upload_id) AS rejected
+FROM ({_CHECKED}) WHERE reject_reason IS NOT NULL GROUP BY 1, 2
+"""
+
+VERIFY_INGEST_COUNTS_SQL = f"""
+SELECT batch_id, count(*) AS rows_received, count(DISTINCT upload_id) AS records,
+       count(DISTINCT upload_id) FILTER (WHERE reject_reason IS NULL) AS accepted,
+       count(DISTINCT upload_id) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+       count(DISTINCT {_CELL_OF_PARSED}) FILTER (WHERE reject_reason IS NULL) AS cells
+FROM ({_CHECKED}) GROUP BY batch_id
+"""
+
+EVOLVE_SCHEMA_SQL = """
+SELECT *, CAST(NULL AS DOUBLE) AS accuracy_m, CAST(NULL AS DOUBLE) AS altitude_m,
+       CAST(NULL AS STRUCT(make VARCHAR, model VARCHAR)) AS device
+FROM photo_uploads
+UNION ALL
+SELECT * FROM photo_uploads_v2
+"""
+
+LATE_UPLOAD_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT upload_id, batch_id, received_at FROM photo_uploads),
+b AS (SELECT batch_id, max(received_at) AS m FROM r GROUP BY 1),
+w AS (SELECT batch_id, max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+      FROM b)
+SELECT r.batch_id, count(*) AS records,
+       count(*) FILTER (WHERE received_at < mark) AS late,
+       max(epoch_us(mark) - epoch_us(received_at)) FILTER (WHERE received_at < mark) / 1e6 AS max_lateness_s
+FROM r JOIN w USING (batch_id) GROUP BY r.batch_id
+"""
+
+INGEST_UPLOADS_SQL = f"""
+SELECT DISTINCT image_id, owner_id, title, _lat AS latitude, _lon AS longitude, tags, date_taken,
+       upload_id, received_at, {_CELL_OF_PARSED} AS spatial_index
+FROM ({_CHECKED}) WHERE reject_reason IS NULL
+"""
+
+_CHECKED_MIXED = checked_uploads_sql(f"({EVOLVE_SCHEMA_SQL})")
+
+INGEST_MIXED_FORMATS_SQL = f"""
+SELECT DISTINCT image_id, owner_id, title, _lat AS latitude, _lon AS longitude, tags, date_taken,
+       upload_id, received_at, {_CELL_OF_PARSED} AS spatial_index, accuracy_m, altitude_m, device
+FROM ({_CHECKED_MIXED}) WHERE reject_reason IS NULL
+"""
+
+APPEND_UPLOAD_BATCH_SQL = f"""
+SELECT image_id, owner_id, title, latitude, longitude, tags, date_taken, {_CELL6} AS spatial_index
+FROM geo_photos
+UNION ALL
+SELECT image_id, owner_id, title, latitude, longitude, tags, date_taken, spatial_index FROM (
+  SELECT DISTINCT upload_id, image_id, owner_id, title, _lat AS latitude, _lon AS longitude, tags,
+         date_taken, {_CELL_OF_PARSED} AS spatial_index
+  FROM ({_CHECKED})
+  WHERE reject_reason IS NULL AND batch_id = (SELECT min(batch_id) FROM photo_uploads)
+)
+"""
+
+UPSERT_UPLOADS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT image_id, owner_id, title, _lat AS latitude, _lon AS longitude, tags, date_taken,
+         upload_id, received_at
+  FROM ({_CHECKED}) WHERE reject_reason IS NULL
+),
+newest AS (
+  SELECT * FROM v
+  QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY received_at DESC, upload_id DESC) = 1
+)
+SELECT image_id, owner_id, title, latitude, longitude, tags, date_taken, 'upload' AS source, upload_id
+FROM newest
+UNION ALL
+SELECT image_id, owner_id, title, latitude, longitude, tags, date_taken, 'stored' AS source,
+       CAST(NULL AS BIGINT) AS upload_id
+FROM geo_photos WHERE image_id NOT IN (SELECT image_id FROM newest)
+"""
+
+WRITE_PARTITIONED_SQL = f"SELECT *, {_CELL6} AS spatial_index FROM geo_photos"
+
+EXPORT_CSV_SQL = "SELECT * FROM geo_photos"
+
+EXPORT_GEOJSON_SQL = """
+SELECT image_id, owner_id, title, tags,
+       CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN longitude END AS lon,
+       CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN latitude END AS lat
+FROM geo_photos
+"""

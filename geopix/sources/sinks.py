@@ -116,13 +116,16 @@ def write_and_read_back(
 
 # --- export -------------------------------------------------------------------
 
+# Nulls are written as the conventional \N marker and empty text as "", so
+# that both survive the round trip (Spark reads a field equal to the null
+# marker as null whether or not it was quoted).
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "timestampNTZFormat": TIMESTAMP_TEXT_FORMAT,
     "timestampFormat": TIMESTAMP_TEXT_FORMAT,
