@@ -7,6 +7,7 @@ from geopix.functions.geohash import (
     geohash_cell_xy,
     lat_bits,
     lon_bits,
+    with_geohash,
 )
 from geopix.functions.distance import (
     EARTH_RADIUS_M,
@@ -34,4 +35,5 @@ __all__ = [
     "parse_wkt_point",
     "planar_deg",
     "tag_array",
+    "with_geohash",
 ]

@@ -8,7 +8,7 @@ last cell), and characters are read five interleaved bits at a time.
 
 Every character takes a 3-bit chunk from one coordinate and a 2-bit chunk
 from the other (longitude leads on even characters, latitude on odd ones), so
-a character is a lookup of ``chunk3 * 4 + chunk2`` in a 32-letter string
+a character is a lookup of ``chunk3 * 4 + chunk2`` in a 32-letter table
 derived from the alphabet.  The whole code stays inside whole-stage codegen:
 no UDF, no higher-order function.
 """
@@ -103,7 +103,8 @@ def geohash_cell_xy(lat, lon, precision: int) -> tuple[Column, Column]:
 def geohash_from_xy(gx: Column, gy: Column, precision: int) -> Column:
     """Geohash string of the cell (gx, gy) at ``precision`` (null if gx is null)."""
     check_precision(precision)
-    table = F.lit(_CHUNK_TABLE)
+    # Indexing an array literal is much cheaper per row than substr of a string literal.
+    table = F.array(*[F.lit(ch) for ch in _CHUNK_TABLE])
     nlon, nlat = lon_bits(precision), lat_bits(precision)
     used_lon = used_lat = 0
     chars = []
@@ -120,9 +121,12 @@ def geohash_from_xy(gx: Column, gy: Column, precision: int) -> Column:
             used_lon += 2
         a = F.shiftright(lead, lead_left).bitwiseAND(F.lit(7))
         b = F.shiftright(tail, tail_left).bitwiseAND(F.lit(3))
-        idx = (a * F.lit(4) + b + F.lit(1)).cast("int")
-        chars.append(table.substr(idx, F.lit(1)))
-    return F.concat(*chars)
+        idx = F.coalesce((a * F.lit(4) + b).cast("int"), F.lit(0))
+        chars.append(table[idx])
+    # Array indexing must never see a null index, so a missing cell is
+    # turned into a null text by the extra null-or-empty piece.
+    missing = F.when(gx.isNull() | gy.isNull(), F.lit(None).cast("string")).otherwise(F.lit(""))
+    return F.concat(*chars, missing)
 
 
 def geohash(lat, lon, precision: int = 6) -> Column:
@@ -131,6 +135,21 @@ def geohash(lat, lon, precision: int = 6) -> Column:
     return geohash_from_xy(gx, gy, precision)
 
 
+def with_geohash(df, name: str = "spatial_index", precision: int = 6,
+                 lat: str = "latitude", lon: str = "longitude"):
+    """``df`` plus its geohash column ``name``, computed in two projections.
+
+    The cell coordinates are projected first and the characters read from
+    them, so each coordinate is quantised once per row instead of once per
+    character; this roughly halves the cost of :func:`geohash` on large scans.
+    """
+    gx, gy = geohash_cell_xy(lat, lon, precision)
+    staged = df.withColumns({"_gh_x": gx, "_gh_y": gy})
+    return staged.withColumn(name, geohash_from_xy(F.col("_gh_x"), F.col("_gh_y"), precision)).drop(
+        "_gh_x", "_gh_y"
+    )
+
+
 # --- planning helpers: small, per-request arithmetic on the driver ---------
 
 

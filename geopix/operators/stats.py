@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopix.functions.geohash import check_precision, geohash
+from geopix.functions.geohash import check_precision, geohash, geohash_cell_xy, with_geohash
 from geopix.functions.text import first_word, tag_array
 from geopix.operators.ranking import top_k_per_group
 
@@ -24,7 +24,7 @@ def add_point(photos: DataFrame) -> DataFrame:
 def add_geohash(photos: DataFrame, precision: int = 6, name: str = "spatial_index") -> DataFrame:
     """Add the standard geohash of each row's point; null without a valid location."""
     check_precision(precision)
-    return photos.withColumn(name, geohash("latitude", "longitude", precision))
+    return with_geohash(photos, name, precision)
 
 
 def add_city(photos: DataFrame, name: str = "city") -> DataFrame:
@@ -38,12 +38,14 @@ def count_photos(photos: DataFrame) -> DataFrame:
 
 def count_cells(photos: DataFrame, precision: int = 6) -> DataFrame:
     """Distinct cells; rows without a location share one null cell that counts as a value."""
-    cell = geohash("latitude", "longitude", precision)
+    # A cell and its integer coordinates (gx, gy) determine each other, so
+    # distinct pairs of longs are counted instead of distinct strings.
     # count_distinct skips nulls, so the null cell is counted separately.
+    gx, gy = geohash_cell_xy("latitude", "longitude", precision)
     return photos.agg(
         (
-            F.count_distinct(cell)
-            + F.max(F.when(cell.isNull(), F.lit(1)).otherwise(F.lit(0))).cast("long")
+            F.count_distinct(gx, gy)
+            + F.max(F.when(gx.isNull(), F.lit(1)).otherwise(F.lit(0))).cast("long")
         ).alias("cells")
     ).select(F.coalesce(F.col("cells"), F.lit(0)).cast("long").alias("cells"))
 
@@ -58,12 +60,12 @@ def dataset_statistics(photos: DataFrame, precision: int = 6) -> DataFrame:
     Cities are gathered with ``collect_set``, which is bounded by the number
     of distinct first words rather than the number of rows.
     """
-    cell = geohash("latitude", "longitude", precision)
+    gx, gy = geohash_cell_xy("latitude", "longitude", precision)
     city = first_word("title")
     stats = photos.agg(
         F.count(F.lit(1)).alias("total_photos"),
-        F.count_distinct(cell).alias("_cells"),
-        F.max(F.when(cell.isNull(), F.lit(1)).otherwise(F.lit(0))).alias("_null_cell"),
+        F.count_distinct(gx, gy).alias("_cells"),
+        F.max(F.when(gx.isNull(), F.lit(1)).otherwise(F.lit(0))).alias("_null_cell"),
         F.sort_array(F.collect_set(city)).alias("cities"),
     )
     return stats.select(
@@ -74,8 +76,8 @@ def dataset_statistics(photos: DataFrame, precision: int = 6) -> DataFrame:
 
 
 def count_by_cell(photos: DataFrame, precision: int = 6) -> DataFrame:
-    cell = geohash("latitude", "longitude", precision).alias("spatial_index")
-    return photos.groupBy(cell).agg(F.count(F.lit(1)).alias("photos"))
+    cells = with_geohash(photos.select("latitude", "longitude"), "spatial_index", precision)
+    return cells.groupBy("spatial_index").agg(F.count(F.lit(1)).alias("photos"))
 
 
 def top_cells(photos: DataFrame, n: int = 10, precision: int = 6) -> DataFrame:
@@ -114,12 +116,12 @@ def tag_counts(photos: DataFrame) -> DataFrame:
 
 def owner_activity(photos: DataFrame, precision: int = 6) -> DataFrame:
     """Per owner: rows, located rows, distinct cells, first and last date taken."""
-    cell = geohash("latitude", "longitude", precision)
+    gx, gy = geohash_cell_xy("latitude", "longitude", precision)
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return photos.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("photos"),
         F.count(F.when(located, F.lit(1))).alias("located"),
-        F.count_distinct(cell).alias("cells"),
+        F.count_distinct(gx, gy).alias("cells"),
         F.min("date_taken").alias("first_taken"),
         F.max("date_taken").alias("last_taken"),
     )
@@ -131,9 +133,9 @@ def top_cells_per_owner(photos: DataFrame, n: int = 3, precision: int = 6) -> Da
     Counting per (owner, cell) first keeps the window small: a bulk account
     contributes one row per cell, not one per photo.
     """
-    cell = geohash("latitude", "longitude", precision)
     counts = (
-        photos.select("owner_id", cell.alias("spatial_index"))
+        with_geohash(photos.select("owner_id", "latitude", "longitude"), "spatial_index", precision)
+        .select("owner_id", "spatial_index")
         .where(F.col("spatial_index").isNotNull())
         .groupBy("owner_id", "spatial_index")
         .agg(F.count(F.lit(1)).alias("photos"))

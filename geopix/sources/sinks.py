@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopix.functions.geohash import check_precision, geohash
+from geopix.functions.geohash import check_precision, with_geohash
 from geopix.sources.tables import PHOTO_COLUMNS, PHOTO_SCHEMA
 
 DEFAULT_PARTITION_PRECISION = 3
@@ -32,9 +32,9 @@ def index_photos(photos: DataFrame, partition_precision: int = DEFAULT_PARTITION
     check_precision(partition_precision)
     if partition_precision > INDEX_PRECISION:
         raise ValueError("partition precision cannot exceed the index precision 6")
-    return photos.withColumn(
-        "spatial_index", geohash("latitude", "longitude", INDEX_PRECISION)
-    ).withColumn("cell", F.substring(F.col("spatial_index"), 1, partition_precision))
+    return with_geohash(photos, "spatial_index", INDEX_PRECISION).withColumn(
+        "cell", F.substring(F.col("spatial_index"), 1, partition_precision)
+    )
 
 
 def _layout(indexed: DataFrame, num_partitions: int | None) -> DataFrame:
