@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geopix.operators.sizing import broadcast_if_small
 from geopix.sources.tables import PHOTO_COLUMNS
 
 LOAD_COLUMNS = ["load_id", "collection_id", "loaded_at", "loaded_by", "load_mode"]
@@ -54,8 +55,13 @@ def snapshot_bounds(history: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def snapshot_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """History rows visible in each collection's snapshot as of its version ``v``."""
-    bounds = snapshot_bounds(history, versions)
+    """History rows visible in each collection's snapshot as of its version ``v``.
+
+    The bounds hold one row per collection; after a size check they are
+    broadcast, so a collection holding most of the history is never
+    funnelled through one shuffle partition.
+    """
+    bounds = broadcast_if_small(snapshot_bounds(history, versions))
     return (
         history.join(bounds, "collection_id")
         .where(F.col("load_id").between(F.col("base"), F.col("v")))

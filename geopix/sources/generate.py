@@ -36,6 +36,7 @@ def generate_photos(spark: SparkSession, places: DataFrame, n: int = 100) -> Dat
     n_places = places.count()
     if n_places == 0:
         raise ValueError("places is empty")
+    # The place count was just taken, which bounds the broadcast below.
     ids = spark.range(n).select(F.col("id"), F.md5(F.concat(F.lit("photo:"), F.col("id").cast("string"))).alias("_h"))
     hashed = ids.select("id", *[_h(F.col("_h"), i).alias(f"_h{i}") for i in range(5)])
     keyed = hashed.withColumn("_idx", F.pmod(F.col("_h0"), F.lit(n_places)))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopix.functions.geohash import geohash
+from geopix.operators.sizing import broadcast_if_small
 from geopix.functions.text import IMAGE_ID_PATTERN, parse_decimal, parse_wkt_point, strip_blanks
 from geopix.sources.sinks import scan_table, stored_schema, write_partitioned
 from geopix.sources.tables import PHOTO_COLUMNS, UPLOAD_COLUMNS, UPLOAD_V2_EXTRA
@@ -167,7 +168,7 @@ def late_upload_report(raw: DataFrame) -> DataFrame:
     lateness = F.expr("timestampdiff(MICROSECOND, received_at, _mark)") / F.lit(1e6)
     late = F.col("_mark").isNotNull() & (F.col("received_at") < F.col("_mark"))
     return (
-        records.join(marks, "batch_id")
+        records.join(broadcast_if_small(marks), "batch_id")
         .groupBy("batch_id")
         .agg(
             F.count(F.lit(1)).alias("records"),
