@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopix.functions.geohash import geohash
-from geopix.operators.sizing import broadcast_if_small
+from geopix.functions.geohash import geohash_cell_xy, with_geohash
 from geopix.functions.text import IMAGE_ID_PATTERN, parse_decimal, parse_wkt_point, strip_blanks
+from geopix.operators.sizing import broadcast_if_small
 from geopix.sources.sinks import scan_table, stored_schema, write_partitioned
 from geopix.sources.tables import PHOTO_COLUMNS, UPLOAD_COLUMNS, UPLOAD_V2_EXTRA
 
@@ -107,7 +107,7 @@ def valid_records(raw: DataFrame, extra: list[str] = ()) -> DataFrame:
         "received_at",
         *extra,
     ).dropDuplicates(["upload_id"])
-    return rows.withColumn("spatial_index", geohash("latitude", "longitude", 6))
+    return with_geohash(rows, "spatial_index", 6)
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
@@ -132,11 +132,14 @@ def verify_ingest_counts(raw: DataFrame) -> DataFrame:
     plain aggregate over records.
     """
     checked = check_uploads(raw)
-    cell = F.when(F.col("reject_reason").isNull(), geohash("_lat", "_lon", 6))
+    # Cells are compared as integer coordinates, one-to-one with their geohash.
+    gx, gy = geohash_cell_xy("_lat", "_lon", 6)
+    accepted = F.col("reject_reason").isNull()
     records = checked.groupBy("batch_id", "upload_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("reject_reason", ignorenulls=True).alias("reject_reason"),
-        F.first(cell, ignorenulls=True).alias("cell"),
+        F.first(F.when(accepted, gx), ignorenulls=True).alias("_gx"),
+        F.first(F.when(accepted, gy), ignorenulls=True).alias("_gy"),
     )
     ok = F.col("reject_reason").isNull()
     return records.groupBy("batch_id").agg(
@@ -144,7 +147,7 @@ def verify_ingest_counts(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(ok, F.lit(1))).alias("accepted"),
         F.count(F.when(~ok, F.lit(1))).alias("rejected"),
-        F.count_distinct("cell").alias("cells"),
+        F.count_distinct("_gx", "_gy").alias("cells"),
     )
 
 
