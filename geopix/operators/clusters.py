@@ -24,6 +24,7 @@ from geopix.functions.distance import EARTH_RADIUS_M
 from geopix.functions.geohash import geohash
 from geopix.functions.text import first_word
 from geopix.operators.ranking import top_k_per_group
+from geopix.session import materialize
 
 
 def _unit(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -52,11 +53,11 @@ def location_clusters(photos: DataFrame, k: int = 50, max_rounds: int = 20,
         raise ValueError("k must be at least 1")
     located = photos.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     x, y, z = _unit(F.col("latitude"), F.col("longitude"))
-    points = (
+    points = materialize(
         located.groupBy("latitude", "longitude")
         .agg(F.count(F.lit(1)).alias("_w"))
-        .select("latitude", "longitude", "_w", x.alias("_x"), y.alias("_y"), z.alias("_z"))
-        .checkpoint(eager=True)
+        .select("latitude", "longitude", "_w", x.alias("_x"), y.alias("_y"), z.alias("_z")),
+        "cluster_points",
     )
     seeds = (
         points.groupBy(geohash("latitude", "longitude", seed_precision).alias("_cell"))

@@ -10,7 +10,8 @@ though, so larger groups are ranked the way a distributed sort works:
    large group is spread over many partitions in order;
 2. number rows inside their partition (``monotonically_increasing_id`` keeps
    the partition in its upper bits and the position in the lower 33 bits);
-3. checkpoint that, so the numbering is fixed even if executors are lost;
+3. write that to the shared folder, so the numbering is fixed even if
+   executors are lost;
 4. add, per (partition, group), the number of the group's rows in earlier
    partitions: a small aggregate of one row per partition and group.
 
@@ -27,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopix.session import ensure_checkpoint_dir
+from geopix.session import ensure_checkpoint_dir, materialize
 
 # Largest k for which Spark plans a partial top-k per group
 # (spark.sql.optimizer.windowGroupLimitThreshold defaults to 1000).
@@ -104,11 +105,11 @@ def distributed_rank(
         raise TypeError("partition_by takes column names")
     keys = _cols(groups) + _cols(order_by)
 
-    numbered = (
+    numbered = materialize(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_row_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row_pos", F.monotonically_increasing_id()),
+        "ranked_rows",
     )
     part = F.shiftright(F.col("_row_pos"), _POS_BITS)
     offsets = numbered.groupBy(part.alias("_row_part"), *group_names).agg(

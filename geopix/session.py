@@ -72,3 +72,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared folder for one run of a job."""
     base = shared_dir(spark)
     return os.path.join(base, "geopix-output", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared folder and return the table read back.
+
+    Cuts the lineage of a large intermediate result with columnar files
+    that survive the loss of any executor; small results use
+    ``DataFrame.checkpoint`` instead.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
