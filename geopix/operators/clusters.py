@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import EARTH_RADIUS_M
-from geopix.functions.geohash import geohash
+from geopix.functions.geohash import geohash, with_geohash
 from geopix.functions.text import first_word
 from geopix.operators.ranking import top_k_per_group
 from geopix.session import materialize
@@ -32,17 +32,16 @@ def _unit(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
 
-def _nearest_centre(centres: list[tuple[float, float, float]]) -> Column:
-    """Index of the centre with the largest dot product with (_x, _y, _z); ties to the lower index."""
-    dots = [F.col("_x") * cx + F.col("_y") * cy + F.col("_z") * cz for cx, cy, cz in centres]
-    if len(dots) == 1:
-        return F.lit(0)
-    best = F.greatest(*dots)
-    return F.coalesce(*[F.when(d >= best, F.lit(i)) for i, d in enumerate(dots)])
+def _assign(points: DataFrame, centres: list[tuple[float, float, float]]) -> DataFrame:
+    """Add ``cluster_id``: the centre with the largest dot product (ties to the lower index)."""
+    dots = F.array(*[F.col("_x") * cx + F.col("_y") * cy + F.col("_z") * cz for cx, cy, cz in centres])
+    staged = points.withColumn("_dots", dots)
+    best = F.array_position(F.col("_dots"), F.array_max(F.col("_dots"))) - 1
+    return staged.withColumn("cluster_id", best.cast("int")).drop("_dots")
 
 
-def location_clusters(photos: DataFrame, k: int = 50, max_rounds: int = 20,
-                      tolerance_m: float = 1.0, seed_precision: int = 4) -> DataFrame:
+def location_clusters(photos: DataFrame, k: int = 50, max_rounds: int = 10,
+                      tolerance_m: float = 10.0, seed_precision: int = 4) -> DataFrame:
     """Dense clusters of photo locations: centre, photos, distinct points and mean radius.
 
     Centres start at the ``k`` fullest cells of precision ``seed_precision``
@@ -75,7 +74,7 @@ def location_clusters(photos: DataFrame, k: int = 50, max_rounds: int = 20,
     if not centres:
         return _cluster_summary(points.limit(0).withColumn("cluster_id", F.lit(0)))
     for _ in range(max_rounds):
-        assigned = points.withColumn("cluster_id", _nearest_centre(centres))
+        assigned = _assign(points, centres)
         sums = {
             r["cluster_id"]: _normalise(r["sx"], r["sy"], r["sz"])
             for r in assigned.groupBy("cluster_id")
@@ -91,7 +90,7 @@ def location_clusters(photos: DataFrame, k: int = 50, max_rounds: int = 20,
         centres = moved
         if shift <= tolerance_m:
             break
-    return _cluster_summary(points.withColumn("cluster_id", _nearest_centre(centres)))
+    return _cluster_summary(_assign(points, centres))
 
 
 def _normalise(sx: float, sy: float, sz: float) -> tuple[float, float, float]:
@@ -180,10 +179,11 @@ def city_model(photos: DataFrame, places: DataFrame | None = None) -> DataFrame:
                 F.col("city").isNotNull()
             )
         )
-    per_level = None
-    for q in MODEL_PRECISIONS:
-        part = titled.select(F.lit(q).alias("precision"), geohash("latitude", "longitude", q).alias("cell"), "city")
-        per_level = part if per_level is None else per_level.unionByName(part)
+    # A coarser cell is a prefix of the finest one, so the geohash is computed once.
+    finest = max(MODEL_PRECISIONS)
+    per_level = with_geohash(titled, "_cell", finest).select(
+        "city", "_cell", F.explode(F.array(*[F.lit(q) for q in MODEL_PRECISIONS])).alias("precision")
+    ).select("precision", F.expr("substring(_cell, 1, precision)").alias("cell"), "city")
     counts = per_level.groupBy("precision", "cell", "city").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("precision", "cell").agg(F.sum("n").alias("total"))
     best = top_k_per_group(counts, [F.col("n").desc(), F.col("city").asc()], 1, ["precision", "cell"])
@@ -195,16 +195,16 @@ def city_model(photos: DataFrame, places: DataFrame | None = None) -> DataFrame:
 def predict_city(model: DataFrame, photos: DataFrame) -> DataFrame:
     """Label located photos with the city of the finest model cell that covers them."""
     located = photos.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    out = located
+    out = with_geohash(located, "_cell", max(MODEL_PRECISIONS))
     for q in MODEL_PRECISIONS:
         m = model.where(F.col("precision") == q).select(
             F.col("cell").alias(f"_cell{q}"), F.col("city").alias(f"_city{q}"), F.col("share").alias(f"_share{q}")
         )
-        out = out.withColumn(f"_cell{q}", geohash("latitude", "longitude", q)).join(m, f"_cell{q}", "left")
+        out = out.withColumn(f"_cell{q}", F.substring("_cell", 1, q)).join(m, f"_cell{q}", "left")
     city = F.coalesce(*[F.col(f"_city{q}") for q in MODEL_PRECISIONS])
     level = F.coalesce(*[F.when(F.col(f"_city{q}").isNotNull(), F.lit(q)) for q in MODEL_PRECISIONS])
     share = F.coalesce(*[F.col(f"_share{q}") for q in MODEL_PRECISIONS])
-    drop = [f"_{p}{q}" for q in MODEL_PRECISIONS for p in ("cell", "city", "share")]
+    drop = ["_cell"] + [f"_{p}{q}" for q in MODEL_PRECISIONS for p in ("cell", "city", "share")]
     return out.withColumns(
         {"predicted_city": city, "precision": level, "confidence": share}
     ).drop(*drop)
