@@ -75,8 +75,11 @@ def rank_rows(
     over many tasks.
     """
     groups = list(partition_by)
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if groups:
+        sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+        largest = sizes.agg(F.max("_n")).first()[0] or 0
+    else:
+        largest = df.limit(max_group_rows + 1).count()
     if largest <= max_group_rows:
         w = Window.partitionBy(*_cols(groups)).orderBy(*_cols(order_by))
         return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
