@@ -26,6 +26,10 @@ def build_session(master: str = "local[*]", app_name: str = "geopix", **conf) ->
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    if master.startswith("local"):
+        # One machine lists a stored table's cell folders faster itself than
+        # through a distributed listing job.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
