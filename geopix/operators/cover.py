@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import EARTH_RADIUS_M, haversine_m
-from geopix.session import ensure_checkpoint_dir
+from geopix.session import materialize
 from geopix.functions.geohash import (
     cell_string,
     geohash_cell_xy,
@@ -275,15 +275,18 @@ def circle_point_pairs(
     is at most ``broadcast_max_rows``; otherwise both sides are shuffled on the
     cell and adaptive execution splits skewed cells.
     """
-    ensure_checkpoint_dir(circles.sparkSession)
-    # The circle side is small; checkpointing it runs its lineage once and
-    # gives the broadcast decision below an exact row count.
-    cells = explode_circle_cells(
-        circles.select(*circle_cols, circle_lat, circle_lon, radius_m),
-        lat=circle_lat,
-        lon=circle_lon,
-        radius_m=radius_m,
-    ).checkpoint(eager=True)
+    # The circle side is written once: its lineage (often a search plan of its
+    # own) runs a single time, and the broadcast decision below gets an exact
+    # row count.
+    cells = materialize(
+        explode_circle_cells(
+            circles.select(*circle_cols, circle_lat, circle_lon, radius_m),
+            lat=circle_lat,
+            lon=circle_lon,
+            radius_m=radius_m,
+        ),
+        "circle_cells",
+    )
     # One small job over the circle side: precisions in use and the row count
     # that decides whether the cover can be broadcast.
     per_level = cells.groupBy("_level").count().collect()
