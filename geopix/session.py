@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Small checkpoints (search covers, ranked results) are removed once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming de-duplication keeps every upload_id it has seen; RocksDB keeps
+    # that state on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
