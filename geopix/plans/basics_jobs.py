@@ -111,9 +111,13 @@ SELECT image_id, owner_id, title, _lat AS latitude, _lon AS longitude, tags, dat
 FROM ({checked_uploads_sql('photo_uploads')}) WHERE reject_reason IS NULL
 """
 
+# The automatic layout: precision 3 from 32,768 million rows, 2 from 1,024 million, else 1.
+_LAYOUT_PRECISION = """(SELECT CASE WHEN count(*) / 32768.0 >= 1e6 THEN 3
+                              WHEN count(*) / 1024.0 >= 1e6 THEN 2 ELSE 1 END FROM geo_photos)"""
+
 SCAN_TABLE_SQL = f"""
 SELECT {_PHOTO}, {geohash_sql('latitude', 'longitude', 6)} AS spatial_index,
-       substr({geohash_sql('latitude', 'longitude', 6)}, 1, 3) AS cell
+       substr({geohash_sql('latitude', 'longitude', 6)}, 1, {_LAYOUT_PRECISION}) AS cell
 FROM geo_photos
 """
 

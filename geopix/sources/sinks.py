@@ -2,7 +2,11 @@
 
 Layout.  Rows keep ``spatial_index``, their precision-6 geohash, and the
 table is partitioned by ``cell``, its first ``partition_precision``
-characters (default 3: cells of about 156 km x 156 km).  A search turns its
+characters.  Unless the caller fixes it, the precision is sized from the row
+count so that directories hold about a million rows or more: 1 (32 cells of
+45 degrees) for small tables, 2 (1,024 cells) from about a billion rows, 3
+(32,768 cells of about 156 km) from about thirty billion.  The precision is
+recorded in the table's ``_layout`` folder, which readers of the data skip.  A search turns its
 covering cells into a predicate on ``cell`` and Spark skips every other
 directory.  Rows are range-partitioned on (cell, spatial_index, image_id)
 before the write, so one crowded cell is split over many tasks and files
@@ -13,6 +17,7 @@ tight.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +27,10 @@ from geopix.sources.tables import PHOTO_SCHEMA
 
 DEFAULT_PARTITION_PRECISION = 3
 INDEX_PRECISION = 6
+LAYOUT_DIR = "_layout"
+
+# Rows per directory the automatic layout aims at, at least.
+ROWS_PER_CELL_DIR = 1_000_000
 
 # Microsecond timestamps written as text, so that they read back unchanged.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -52,22 +61,56 @@ def _layout(indexed: DataFrame, num_partitions: int | None) -> DataFrame:
     return ranged.sortWithinPartitions("cell", "spatial_index")
 
 
+def choose_partition_precision(rows: int) -> int:
+    """Coarsest layout keeping about ``ROWS_PER_CELL_DIR`` rows per directory or more."""
+    precision = 1
+    for p in (2, 3):
+        if rows / float(32 ** p) >= ROWS_PER_CELL_DIR:
+            precision = p
+    return precision
+
+
+def read_layout(spark: SparkSession, path: str) -> int | None:
+    """Partition precision recorded with the stored table at ``path`` (None if there is none)."""
+    try:
+        row = spark.read.schema("partition_precision int").json(f"{path}/{LAYOUT_DIR}").first()
+    except AnalysisException:
+        return None
+    return None if row is None else int(row[0])
+
+
+def _write_layout(spark: SparkSession, path: str, precision: int) -> None:
+    spark.createDataFrame([(precision,)], "partition_precision int").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{path}/{LAYOUT_DIR}")
+
+
 def write_partitioned(
     photos: DataFrame,
     path: str,
-    partition_precision: int = DEFAULT_PARTITION_PRECISION,
+    partition_precision: int | None = None,
     mode: str = "overwrite",
     num_partitions: int | None = None,
     max_records_per_file: int = 5_000_000,
-) -> None:
+) -> int:
     """Write photos as the stored table at ``path``, one directory per cell.
 
     ``mode="overwrite"`` replaces the whole table (static partition
-    overwrite); ``mode="append"`` adds files next to the existing ones.
+    overwrite); ``mode="append"`` adds files next to the existing ones and
+    keeps the table's recorded precision.  Without ``partition_precision``
+    an overwrite counts the rows once to size the layout.  Returns the
+    precision used.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    indexed = index_photos(photos, partition_precision)
+    spark = photos.sparkSession
+    recorded = read_layout(spark, path) if mode == "append" else None
+    if recorded is not None and partition_precision is not None and recorded != partition_precision:
+        raise ValueError(f"table at {path} is laid out at precision {recorded}, not {partition_precision}")
+    precision = partition_precision or recorded
+    if precision is None:
+        precision = choose_partition_precision(photos.count())
+    indexed = index_photos(photos, precision)
     (
         _layout(indexed, num_partitions)
         .write.mode(mode)
@@ -76,6 +119,9 @@ def write_partitioned(
         .partitionBy("cell")
         .parquet(path)
     )
+    if recorded is None:
+        _write_layout(spark, path, precision)
+    return precision
 
 
 def stored_schema(extra: list[T.StructField] | None = None) -> T.StructType:
@@ -87,15 +133,17 @@ def stored_schema(extra: list[T.StructField] | None = None) -> T.StructType:
 def scan_table(
     spark: SparkSession,
     path: str,
-    partition_precision: int = DEFAULT_PARTITION_PRECISION,
+    partition_precision: int | None = None,
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Open a stored table with its declared schema.
 
     The declared schema keeps all-digit cells such as ``012`` as text.  The
-    ``cell`` column carries the prefix length in its metadata, which the
-    pruned search reads.
+    ``cell`` column carries the prefix length in its metadata (read from the
+    table's layout record unless given), which the pruned search reads.
     """
+    if partition_precision is None:
+        partition_precision = read_layout(spark, path) or DEFAULT_PARTITION_PRECISION
     schema = schema or stored_schema()
     df = spark.read.schema(schema).parquet(path)
     meta = {"geohash_precision": int(partition_precision)}
@@ -107,11 +155,11 @@ def write_and_read_back(
     spark: SparkSession,
     photos: DataFrame,
     path: str,
-    partition_precision: int = DEFAULT_PARTITION_PRECISION,
+    partition_precision: int | None = None,
 ) -> DataFrame:
     """Overwrite the stored table at ``path`` and return it as read back (without ``cell``)."""
-    write_partitioned(photos, path, partition_precision)
-    return scan_table(spark, path, partition_precision).drop("cell")
+    precision = write_partitioned(photos, path, partition_precision)
+    return scan_table(spark, path, precision).drop("cell")
 
 
 # --- export -------------------------------------------------------------------
@@ -216,6 +264,8 @@ def read_geojson_export(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = [
     "DEFAULT_PARTITION_PRECISION",
+    "choose_partition_precision",
+    "read_layout",
     "export_csv",
     "export_geojson",
     "geojson_feature",

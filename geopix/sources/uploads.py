@@ -194,7 +194,7 @@ def ingest_uploads(
     raw: DataFrame,
     table_path: str,
     quarantine_path: str,
-    partition_precision: int = 3,
+    partition_precision: int | None = None,
     extra: list[T.StructField] | None = None,
 ) -> DataFrame:
     """Validate raw uploads, quarantine the rejects, overwrite the stored table and read it back.
@@ -206,9 +206,9 @@ def ingest_uploads(
     extra_names = [f.name for f in extra]
     valid = valid_records(raw, extra_names)
     rejected_records(raw).write.mode("overwrite").partitionBy("reject_reason").parquet(quarantine_path)
-    write_partitioned(valid.drop("spatial_index"), table_path, partition_precision)
+    precision = write_partitioned(valid.drop("spatial_index"), table_path, partition_precision)
     schema = stored_schema(INGEST_EXTRA + extra)
-    stored = scan_table(spark, table_path, partition_precision, schema).drop("cell")
+    stored = scan_table(spark, table_path, precision, schema).drop("cell")
     expected = _expect_counts(valid)
     found = _expect_counts(stored)
     if expected != found:
@@ -222,7 +222,7 @@ def ingest_mixed_formats(
     new: DataFrame,
     table_path: str,
     quarantine_path: str,
-    partition_precision: int = 3,
+    partition_precision: int | None = None,
 ) -> DataFrame:
     """Ingest old- and new-format uploads into one table that gains the new columns."""
     combined = evolve_schema(old, new)
@@ -235,7 +235,7 @@ def append_upload_batch(
     table_path: str,
     raw: DataFrame,
     batch_id: int,
-    partition_precision: int = 3,
+    partition_precision: int | None = None,
 ) -> DataFrame:
     """Validate one batch and append its records to the stored table; a rerun adds nothing.
 
@@ -246,7 +246,7 @@ def append_upload_batch(
     batch = valid_records(raw.where(F.col("batch_id") == F.lit(batch_id)))
     schema = stored_schema(INGEST_EXTRA)
     stored = scan_table(spark, table_path, partition_precision, schema)
-    ids = batch.select("upload_id")
+    ids = broadcast_if_small(batch.select("upload_id"))
     present = stored.select("upload_id").where(F.col("upload_id").isNotNull()).join(
         ids, "upload_id", "left_semi"
     )
@@ -279,7 +279,10 @@ def upsert_uploads(stored: DataFrame, raw: DataFrame) -> DataFrame:
         F.lit("upload").alias("source"),
         F.col("_v.upload_id").alias("upload_id"),
     )
-    kept = stored.join(newest.select("image_id"), "image_id", "left_anti").select(
+    # Replaced ids are usually few next to the stored table; when their count
+    # allows, they are broadcast and the stored rows are filtered in place.
+    replaced = broadcast_if_small(newest.select("image_id"))
+    kept = stored.join(replaced, "image_id", "left_anti").select(
         "image_id", *payload, F.lit("stored").alias("source"), F.lit(None).cast("long").alias("upload_id")
     )
     return kept.unionByName(uploads)

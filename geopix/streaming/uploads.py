@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geopix.functions.geohash import geohash
 from geopix.operators.requests import serve_search_requests
+from geopix.operators.sizing import broadcast_if_small
 from geopix.sources.sinks import index_photos, scan_table, stored_schema, write_partitioned
 from geopix.sources.tables import PHOTO_COLUMNS, REQUEST_SCHEMA, UPLOAD_SCHEMA
 from geopix.sources.uploads import INGEST_EXTRA, check_uploads, rejected_records, valid_records
@@ -79,10 +80,8 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, epoch_
         fresh = index_photos(valid, partition_precision)
         stored = _open_stored(spark, table_path, partition_precision)
         if stored is not None:
-            keys = fresh.select("cell", "upload_id")
-            present = stored.select("cell", "upload_id").join(
-                F.broadcast(keys), ["cell", "upload_id"], "left_semi"
-            )
+            keys = broadcast_if_small(fresh.select("cell", "upload_id"))
+            present = stored.select("cell", "upload_id").join(keys, ["cell", "upload_id"], "left_semi")
             fresh = fresh.join(present, ["cell", "upload_id"], "left_anti")
         write_partitioned(
             fresh.select(*PHOTO_COLUMNS, "upload_id", "received_at"),

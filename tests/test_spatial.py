@@ -58,10 +58,11 @@ def test_radius_search_equals_brute_force(spark, lat, lon, km):
 
 
 @pytest.mark.parametrize("lat,lon,km", CENTRES)
-def test_pruned_search_equals_full_scan(spark, tmp_path, lat, lon, km):
+@pytest.mark.parametrize("precision", [None, 3])
+def test_pruned_search_equals_full_scan(spark, tmp_path, lat, lon, km, precision):
     photos = _photos(spark)
     path = str(tmp_path / "stored")
-    write_partitioned(photos, path)
+    write_partitioned(photos, path, partition_precision=precision)
     table = scan_table(spark, path)
     full = sorted((r.image_id, r.rank) for r in search.radius_search(photos, lat, lon, km).collect())
     pruned = sorted((r.image_id, r.rank) for r in search.radius_search_pruned(table, lat, lon, km).collect())
@@ -70,7 +71,7 @@ def test_pruned_search_equals_full_scan(spark, tmp_path, lat, lon, km):
 
 def test_pruned_search_plans_partition_filter(spark, tmp_path):
     path = str(tmp_path / "stored")
-    write_partitioned(_photos(spark), path)
+    write_partitioned(_photos(spark), path, partition_precision=3)
     plan = search.radius_search_pruned(scan_table(spark, path), 40.0, -74.0, 5)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "cell" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "PushedFilters" in plan
@@ -80,11 +81,24 @@ def test_all_digit_cell_reads_back_as_text(spark, tmp_path):
     # A point whose precision-3 cell is '012'.
     photos = spark.createDataFrame([("img_00001", 1, "x", -85.0, -170.0, "a", None)], PHOTO_SCHEMA)
     path = str(tmp_path / "stored")
-    write_partitioned(photos, path)
+    write_partitioned(photos, path, partition_precision=3)
     row = scan_table(spark, path).first()
     assert row.cell == row.spatial_index[:3] and isinstance(row.cell, str)
 
 
+def test_layout_is_sized_and_recorded(spark, tmp_path):
+    from geopix.sources.sinks import choose_partition_precision, read_layout
+
+    assert [choose_partition_precision(n) for n in (0, 10**6, 2 * 10**9, 10**12)] == [1, 1, 2, 3]
+    path = str(tmp_path / "stored")
+    assert write_partitioned(_photos(spark, n=60), path) == 1
+    assert read_layout(spark, path) == 1
+    with pytest.raises(ValueError):
+        write_partitioned(_photos(spark, n=6), path, partition_precision=3, mode="append")
+    write_partitioned(_photos(spark, n=6), path, mode="append")
+    assert scan_table(spark, path).where(F.length("cell") != 1).count() == 0
+
+
 def test_knn_search_is_prefix_of_full_order(spark):
     photos = _photos(spark)
     rows = photos.collect()
