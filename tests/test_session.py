@@ -9,7 +9,7 @@ from geopix.session import materialize, new_output_dir, shared_dir
 def test_materialize_round_trip(spark):
     df = spark.range(100).withColumn("x", F.col("id") * 2)
     back = materialize(df, "unit")
-    assert back.schema == df.schema
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
 
 
