@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geopix.llm.documents import fold, read_llm_table
 from geopix.llm.language import language_of, train_language_model
 from geopix.llm.mixing import mix_sources
+from geopix.llm.shingle_join import near_copies
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,3 +25,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes from every document."""
     mix = mix_sources(read_llm_table(spark, tables_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by nearly equal sets of three-word shingles (Jaccard 0.9 or more)."""
+    return near_copies(read_llm_table(spark, tables_dir, "documents"), width=3, percent=90)
