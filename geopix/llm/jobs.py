@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopix.llm.decontamination import leaked_items
 from geopix.llm.documents import fold, read_llm_table
 from geopix.llm.language import language_of, train_language_model
 from geopix.llm.mixing import mix_sources
@@ -30,3 +31,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents connected by nearly equal sets of three-word shingles (Jaccard 0.9 or more)."""
     return near_copies(read_llm_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat items of the benchmark, with the items."""
+    return leaked_items(read_llm_table(spark, tables_dir, "documents"), read_llm_table(spark, tables_dir, "benchmark"))
