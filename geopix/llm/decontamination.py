@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopix.llm.words import ALPHANUMERIC, hash_words, mix, text_bytes
+from geopix.llm.words import ALPHANUMERIC, hash_words, mix, row_slices, text_bytes
 
 PASSAGE_WORDS = 96
 STRIDE = PASSAGE_WORDS // 2
@@ -144,7 +144,11 @@ class ItemIndex:
 
     def matches(self, texts: pd.Series, threshold: float, overlap: float) -> pd.DataFrame:
         """Leaked items of each text: parallel lists of ids, scores, and shares of word runs found."""
-        words, rows = hash_words(*text_bytes(pa.array(texts, pa.large_string(), from_pandas=True)), ALPHANUMERIC)
+        parts = [self._slice_matches(part, threshold, overlap) for part in row_slices(texts)]
+        return pd.concat(parts, ignore_index=True) if parts else self._slice_matches(pa.array([], pa.string()), threshold, overlap)
+
+    def _slice_matches(self, texts: pa.Array, threshold: float, overlap: float) -> pd.DataFrame:
+        words, rows = hash_words(*text_bytes(texts), ALPHANUMERIC)
         pairs = np.append(word_runs(words, 2), np.uint64(0))
         reach = np.concatenate([[0.0], np.cumsum(self.bounds[(pairs >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)], dtype=np.float64)])
         passages = np.maximum(-(-(np.diff(rows) - STRIDE) // STRIDE), 1)

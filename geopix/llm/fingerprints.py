@@ -17,11 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geopix.llm.words import BLANK_SEPARATED, LINES, hash_words, mix, text_bytes
+from geopix.llm.words import BLANK_SEPARATED, LINES, hash_words, mix, row_slices, text_bytes
 
 COUNTERS = 128
 _EXACT = 4
@@ -58,9 +57,12 @@ def _vectors(column) -> tuple[np.ndarray, np.ndarray]:
 
 def fingerprint_texts(texts: pd.Series) -> pd.Series:
     """Fingerprints as lowercase hex; a null text counts as empty."""
-    exact, counters = _vectors(pa.array(texts, pa.large_string(), from_pandas=True))
-    content = np.hstack([exact.astype("<u8").view(np.uint8), counters.astype("<i2").view(np.uint8)])
-    return pd.Series([row.tobytes().hex() for row in content], dtype=object)
+    found: list[str] = []
+    for part in row_slices(texts):
+        exact, counters = _vectors(part)
+        content = np.hstack([exact.astype("<u8").view(np.uint8), counters.astype("<i2").view(np.uint8)])
+        found += [row.tobytes().hex() for row in content]
+    return pd.Series(found, dtype=object)
 
 
 def _read(fingerprints: pd.Series) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopix.llm.components import connected_components
-from geopix.llm.words import BLANK_SEPARATED, hash_words, mix, text_bytes
+from geopix.llm.words import BLANK_SEPARATED, hash_words, mix, row_slices, text_bytes
 from geopix.operators.sizing import broadcast_if_small
 from geopix.session import materialize
 
@@ -42,6 +42,11 @@ def shingle_sets(column, width: int) -> Iterator[np.ndarray]:
     A shingle is ``width`` (at most 8) successive words.  A text with fewer
     words has its whole word sequence as its only shingle; one without words none.
     """
+    for part in row_slices(column):
+        yield from _slice_sets(part, width)
+
+
+def _slice_sets(column, width: int) -> Iterator[np.ndarray]:
     words, rows = hash_words(*text_bytes(column), BLANK_SEPARATED)
     sums = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for k in range(width):

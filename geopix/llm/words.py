@@ -7,9 +7,11 @@ of about a megabyte, so memory stays flat for texts of any length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -68,6 +70,18 @@ def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def row_slices(column, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+    """The column in order, in slices of about ``max_bytes`` of text; a longer row stands alone."""
+    if isinstance(column, pd.Series):
+        column = pa.array(column, pa.large_string(), from_pandas=True)
+    _, offsets = text_bytes(column)
+    begin = 0
+    while begin < len(column):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + max_bytes, "right")) - 1)
+        yield column.slice(begin, end - begin)
+        begin = end
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
@@ -93,7 +107,13 @@ def _piece_end(data: np.ndarray, offsets: np.ndarray, begin: int, is_word: np.nd
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the n + 1 offsets of each row's words among them."""
-    hashes, places, begin = [], [], 0
+    hashes, starts, _ = find_words(data, offsets, alphabet)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order, and where in ``data`` each word starts and ends."""
+    hashes, places, lengths, begin = [], [], [], 0
     while begin < len(data):
         end = _piece_end(data, offsets, begin, alphabet.is_word)
         piece = data[begin:end]
@@ -112,7 +132,9 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tup
         np.cumsum(alphabet.codes[piece] * forward[: len(piece)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * backward[starts] + (ends - starts).astype(np.uint64)))
         places.append(starts + begin)
+        lengths.append(ends - starts)
         begin = end
     if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    starts = np.concatenate(places)
+    return np.concatenate(hashes), starts, starts + np.concatenate(lengths)
