@@ -9,7 +9,9 @@ from geopix.llm.decontamination import leaked_items
 from geopix.llm.documents import fold, read_llm_table
 from geopix.llm.language import language_of, train_language_model
 from geopix.llm.mixing import mix_sources
+from geopix.llm.personal_data import personal_data_in, train_tagger
 from geopix.llm.shingle_join import near_copies
+from geopix.llm.toxicity import toxicity_of, train_toxicity_model
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +38,23 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat items of the benchmark, with the items."""
     return leaked_items(read_llm_table(spark, tables_dir, "documents"), read_llm_table(spark, tables_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document; the counts are those of the pattern matches."""
+    documents = read_llm_table(spark, tables_dir, "documents")
+    found = personal_data_in(spark, train_tagger(documents), F.col("text"))
+    return documents.select("doc_id", found.alias("p")).select(
+        "doc_id", "p.n_email", "p.n_ip", "p.n_card", "p.n_phone", F.sha2(F.col("p.base").cast("binary"), 256).alias("base_sha256"), "p.spans"
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents outside fold 1 of 3."""
+    documents = read_llm_table(spark, tables_dir, "documents")
+    labels = read_llm_table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), 3) != 1).where("toxic is not null")
+    labelled = documents.select("doc_id", "text").join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    score = toxicity_of(spark, train_toxicity_model(labelled), F.col("text"))
+    return documents.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )
