@@ -149,7 +149,7 @@ def _step(model: ToxicityModel, optimisers: list[Adam], x: np.ndarray, mask: np.
 
 
 def train_toxicity_model(
-    labelled: DataFrame, max_texts_per_label: int = 2_000, max_chars: int = 50_000, passes: int = 8, seed: int = 3
+    labelled: DataFrame, max_texts_per_label: int = 1_500, max_chars: int = 20_000, passes: int = 8, seed: int = 3
 ) -> ToxicityModel | None:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1), at most about ``max_texts_per_label`` of each label.
 

@@ -70,7 +70,7 @@ def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def row_slices(column, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def row_slices(column, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """The column in order, in slices of about ``max_bytes`` of text; a longer row stands alone."""
     if isinstance(column, pd.Series):
         column = pa.array(column, pa.large_string(), from_pandas=True)
