@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from geopix.llm.decontamination import leaked_items
 from geopix.llm.documents import fold, read_llm_table
 from geopix.llm.language import language_of, train_language_model
+from geopix.llm.licenses import scan_licenses
 from geopix.llm.mixing import mix_sources
+from geopix.llm.ngram_scores import score_documents
 from geopix.llm.personal_data import personal_data_in, train_tagger
 from geopix.llm.shingle_join import near_copies
 from geopix.llm.toxicity import toxicity_of, train_toxicity_model
@@ -58,3 +60,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")
     )
+
+
+def license_notices_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return scan_licenses(read_llm_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stupid-backoff score and perplexity of every document, given the others."""
+    return score_documents(read_llm_table(spark, tables_dir, "documents"))
