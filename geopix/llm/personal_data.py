@@ -142,7 +142,7 @@ def _examples(texts: list[str], length: int, rng: np.random.Generator) -> tuple[
 
 
 def train_tagger(
-    documents: DataFrame, max_texts: int = 1_500, max_chars: int = 20_000, passes: int = 6, seed: int = 5
+    documents: DataFrame, max_texts: int = 1_500, max_chars: int = 20_000, steps: int = 150, seed: int = 5
 ) -> Tagger | None:
     """Train on at most about ``max_texts`` texts, of up to ``max_chars`` characters, that hold an ``@`` or a digit.
 
@@ -161,7 +161,7 @@ def train_tagger(
     }
     tagger = Tagger(lstm_parameters(rng, _N_SYMBOLS, HIDDEN), lstm_parameters(rng, _N_SYMBOLS, HIDDEN), output)
     optimisers = [Adam(p, 0.02) for p in (tagger.forward, tagger.backward, output)]
-    for _ in range(passes):
+    while optimisers[0].steps < steps:
         order = rng.permutation(symbols.shape[1])
         for chosen in np.array_split(order, max(1, len(order) // 128)):
             x, ahead, behind = symbols[:, chosen], [], []

@@ -149,11 +149,12 @@ def _step(model: ToxicityModel, optimisers: list[Adam], x: np.ndarray, mask: np.
 
 
 def train_toxicity_model(
-    labelled: DataFrame, max_texts_per_label: int = 1_500, max_chars: int = 20_000, passes: int = 8, seed: int = 3
+    labelled: DataFrame, max_texts_per_label: int = 1_500, max_chars: int = 20_000, steps: int = 240, seed: int = 3
 ) -> ToxicityModel | None:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1), at most about ``max_texts_per_label`` of each label.
 
-    Texts over ``max_chars`` characters are not used for training.  In each pass
+    Texts over ``max_chars`` characters are not used for training.  Passes go on
+    until ``steps`` batches are learned; in each
     a text is represented by its worst window so far and one other.  Without
     texts of both labels there is no model.
     """
@@ -184,8 +185,10 @@ def train_toxicity_model(
     # Before the first pass the worst window is the one with the highest sum of inputs.
     sums = np.concatenate([[0.0], np.cumsum(table[0, numbers] + table[1, numbers], dtype=np.float64)])
     badness = sums[end] - sums[begin]
-    for done in range(passes):
-        if done and done % 4 == 0:
+    done = 0
+    while optimisers[0].steps < steps:
+        done += 1
+        if done % 4 == 0:
             badness = _window_logits(model, table, numbers, begin, end)
         order = np.lexsort((badness, row))
         worst = order[np.append(np.diff(row[order]) > 0, True)]
