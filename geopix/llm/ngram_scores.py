@@ -6,8 +6,8 @@ document has the pair, it is 0.4 times the word's share of the corpus.
 
 Counts and lookups meet by hash.  Each document's distinct word pairs are dealt
 into buckets by their first word, packed into arrays; a bucket counts its pairs,
-looks every document's pairs up in those counts, and returns one sum per
-document, which are added up at the end.  First words so frequent that their
+looks every document's pairs up in those counts, and returns packed sums, which
+are added up for some hundred documents at a time.  First words so frequent that their
 pairs would overfill a bucket are dealt by the whole pair.  Word counts stand in a
 hashed table of fixed size that is broadcast: rare words may share a counter,
 frequent words dominate theirs.
@@ -79,18 +79,12 @@ def _score_bucket(shared):
     def score_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         counts, frequent = shared.value
         total = counts.sum()
-        heads = rows[rows["ids"].notna()]
-        found = [
-            pd.DataFrame({"row": r + np.arange(len(w)), "doc_id": pd.array(i, "Int64"), "n_words": w, "log_sum": 0.0})
-            for r, i, w in zip(heads["row"], heads["ids"], heads["words"])
-        ]
-        packed = rows[rows["ids"].isna()]
+        heads, packed = rows[rows["ids"].notna()], rows[rows["ids"].isna()]
+        found = [heads[["row", "ids", "words"]].assign(document=b"", log_sum=b"")]
         if len(packed):
             pair = np.frombuffer(b"".join(packed["pair"]), np.uint64)
             times = np.frombuffer(b"".join(packed["times"]), np.int32)
-            document = np.frombuffer(b"".join(packed["document"]), np.int32) + np.repeat(
-                packed["row"].to_numpy(), packed["document"].str.len() // 4
-            )
+            document = np.frombuffer(b"".join(packed["document"]), np.int32)
             _, number = np.unique(pair, return_inverse=True)
             others = np.bincount(number, times)[number] - times
             first = pair >> np.uint64(32)
@@ -98,13 +92,32 @@ def _score_bucket(shared):
             after = np.where(frequent[_slots(first)], counts[_slots(first)], np.bincount(number, times)[number])
             backoff = BACKOFF * counts[_slots(pair & _LOW)] / total
             score = np.log(np.where(others > 0, others / after, backoff)) * times
-            document, number = np.unique(document, return_inverse=True)
-            found.append(pd.DataFrame({"row": document, "doc_id": pd.array([None] * len(document), "Int64"), "n_words": 0, "log_sum": np.bincount(number, score)}))
+            # Documents stand in order within each packed row.
+            starts = np.concatenate([[0], np.cumsum(packed["document"].str.len() // 4)])
+            change = np.append(True, np.diff(document) != 0)
+            change[starts[:-1]] = True
+            change = np.flatnonzero(change)
+            sums, document = np.add.reduceat(score, change), document[change]
+            cuts = np.searchsorted(change, starts)
+            found.append(pd.DataFrame({
+                "row": packed["row"].to_numpy(), "ids": None, "words": None,
+                "document": [document[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
+                "log_sum": [sums[a:b].astype(np.float32).tobytes() for a, b in zip(cuts, cuts[1:])],
+            }))
         return pd.concat(found, ignore_index=True)
 
     return score_bucket
 
 
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """All sums of the documents that were read together."""
+    head = rows[rows["ids"].notna()].iloc[0]
+    document = np.frombuffer(b"".join(rows["document"]), np.int32)
+    sums = np.bincount(document, np.frombuffer(b"".join(rows["log_sum"]), np.float32), len(head["words"]))
+    ids = pd.array([None if pd.isna(i) else int(i) for i in head["ids"]], "Int64")
+    return pd.DataFrame({"doc_id": ids, "n_words": head["words"], "log_score": sums})
+
+
 def score_documents(documents: DataFrame, pairs_per_bucket: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (sum of the words' natural log scores) and ``perplexity`` per row.
 
@@ -128,8 +141,10 @@ def score_documents(documents: DataFrame, pairs_per_bucket: int = 2_000_000) ->
         texts.withColumn("row", F.monotonically_increasing_id())
         .mapInArrow(_deal_pairs(buckets, frequent),
                     "bucket long, row long, ids array<long>, words array<long>, document binary, pair binary, times binary")
-        .groupBy("bucket").applyInPandas(_score_bucket(shared), "row long, doc_id long, n_words long, log_sum double")
-        .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), F.sum("log_sum").alias("log_score"))
+        .groupBy("bucket").applyInPandas(
+            _score_bucket(shared), "row long, ids array<long>, words array<long>, document binary, log_sum binary"
+        )
+        .groupBy("row").applyInPandas(_add_up, "doc_id long, n_words long, log_score double")
     )
     return sums.select(
         "doc_id", "n_words", "log_score", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity")
