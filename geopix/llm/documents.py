@@ -10,7 +10,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def read_llm_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder ``tables_dir`` (any path that Spark can read)."""
+    """The table ``name`` of the folder ``tables_dir`` (any path that Spark can read).
+
+    Texts can be long, so the session is set to hand Python 1,000 rows at a time.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
