@@ -11,14 +11,16 @@ group of near copies costs about one check per member, not one per pair.
 
 Candidate clusters only decide which documents meet in a task.  The range of
 shingle hashes is cut into more parts than two similar sets can have
-differences, so similar sets have at least one part in common and always share
-a cluster.  A cluster too large for one task is dealt into blocks, and every
+differences, so similar sets have some parts in common and always share a
+cluster.  There are enough spare parts that one of the common parts holds
+shingles; only a set with more empty parts than that is also found by those.  A cluster too large for one task is dealt into blocks, and every
 pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
 
 import bisect
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,17 +71,22 @@ class SizeClasses:
         self.percent = percent
         self.lowest = [1]
 
-    def parts_of(self, size: int) -> list[tuple[int, int]]:
-        """(class, number of parts) under which a set of this size can meet similar ones."""
+    def parts_of(self, size: int) -> list[tuple[int, int, int]]:
+        """(class, number of parts, spare parts) under which a set of this size can meet similar ones."""
         while self.lowest[-1] <= size:
             self.lowest.append(self.lowest[-1] * 100 // self.percent + 1)
         own = bisect.bisect_right(self.lowest, size) - 1
-        return [(c, self._parts(c)) for c in (own - 1, own) if c >= 0]
+        return [(c, *self._parts(c)) for c in (own - 1, own) if c >= 0]
 
-    def _parts(self, c: int) -> int:
+    def _parts(self, c: int) -> tuple[int, int]:
         smaller = self.lowest[c + 1] - 1
         both = smaller + smaller * 100 // self.percent
-        return both * (100 - self.percent) // (100 + self.percent) + 1
+        needed = both * (100 - self.percent) // (100 + self.percent) + 1
+        if needed == 1:
+            return 1, 0
+        empty = 1.4 * needed * math.exp(-smaller / needed)
+        spare = 1 + int(empty + 3 * math.sqrt(empty))
+        return needed + spare, spare
 
 
 def set_identity(shingles: np.ndarray) -> tuple[int, int]:
@@ -92,34 +99,43 @@ def part_signatures(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
     sums = np.zeros(len(shingles) + 1, np.uint64)
     np.cumsum(mix(shingles ^ _STEPS[2]), out=sums[1:])
     found = []
-    for c, parts in classes.parts_of(len(shingles)):
+    for c, parts, spare in classes.parts_of(len(shingles)):
         numbers = np.arange(parts, dtype=np.uint64)
         cuts = np.append(np.searchsorted(shingles, numbers * np.uint64((1 << 64) // parts - (parts == 1))), len(shingles))
         cuts[0] = 0
-        found.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + numbers * _STEPS[3] + np.full(1, c, np.uint64) * _STEPS[4]))
+        signatures = mix(sums[cuts[1:]] - sums[cuts[:-1]] + numbers * _STEPS[3] + np.full(1, c, np.uint64) * _STEPS[4])
+        filled = cuts[1:] > cuts[:-1]
+        found.append(signatures[filled] if parts - filled.sum() <= spare else signatures)
     return np.concatenate(found)
 
 
-def _describe(width: int, percent: int):
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
+def _identify(width: int):
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, firsts, seconds, parts = [], [], [], []
+            found = [(len(s), *set_identity(s)) for s in shingle_sets(batch.column("text"), width)]
+            numbers = [pa.array([f[k] for f in found], pa.int64()) for k in range(3)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers], names=["doc_id", "n_shingles", "set_a", "set_b"])
+
+    return identify
+
+
+def _cut_into_parts(width: int, percent: int):
+    def cut_into_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, seen = SizeClasses(percent), set()
+        for batch in batches:
+            nodes, parts = [], []
             for shingles in shingle_sets(batch.column("text"), width):
-                first, second = set_identity(shingles)
-                sizes.append(len(shingles))
-                firsts.append(first)
-                seconds.append(second)
-                parts.append(part_signatures(shingles, classes).view(np.int64) if len(shingles) else np.empty(0, np.int64))
-            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-            flat = np.concatenate(parts) if parts else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(firsts, pa.int64()),
-                 pa.array(seconds, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "parts"],
-            )
-
-    return describe
+                identity = set_identity(shingles)
+                if len(shingles) and identity not in seen:  # exact copies need no parts of their own
+                    seen.add(identity)
+                    nodes.append(identity[0])
+                    parts.append(part_signatures(shingles, classes).view(np.int64))
+            if nodes:
+                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), lists], names=["node", "parts"])
+
+    return cut_into_parts
 
 
 def _member_sets(width: int):
@@ -212,26 +228,23 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_s
     no shingles and no links.  Other columns are ignored.  Repeated rows are
     copies of each other; a null ``doc_id`` never names a group that has another.
     """
-    described = materialize(
-        documents.select("doc_id", "text").mapInArrow(
-            _describe(width, percent),
-            "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>",
-        ).withColumn("row", F.monotonically_increasing_id()),
-        "shingle-sets",
+    texts = documents.select("doc_id", "text")
+    rows = materialize(
+        texts.mapInArrow(_identify(width), "doc_id long, n_shingles long, set_a long, set_b long"), "shingle-sets"
     )
     key = ["n_shingles", "set_a", "set_b"]
-    # All rows of a class have the same parts, so any of them will do.
-    classes = described.where("n_shingles > 0").groupBy(*key).agg(F.min("row").alias("node"), F.first("parts").alias("parts"))
+    classes = rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     ordered = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     meeting = (
-        classes.select("node", F.explode("parts").alias("part"))
+        texts.select("text").mapInArrow(_cut_into_parts(width, percent), "node long, parts array<long>")
+        .select("node", F.explode("parts").alias("part"))
         .select(F.col("node").alias("a"), F.first("node").over(ordered).alias("b")).where("a <> b")
     )
     clusters = materialize(connected_components(meeting), "shingle-clusters")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_sets)).alias("blocks"))
     members = clusters.join(broadcast_if_small(blocks), "component").select(
         "node", F.col("component").alias("cluster"), "blocks"
-    ).join(described.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), "set_a", "set_b"), "node")
+    ).join(classes.select(F.col("set_a").alias("node"), "id", "set_a", "set_b"), "node")
     members = materialize(members, "shingle-members")
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -239,21 +252,19 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_s
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(block, other).alias("x"), F.greatest(block, other).alias("y"))
     )
     linked = (
-        documents.select("doc_id", "text").join(broadcast_if_small(members), F.col("doc_id").eqNullSafe(F.col("id")))
+        texts.join(broadcast_if_small(members), F.col("doc_id").eqNullSafe(F.col("id")))
         .select("text", "node", "cluster", "blocks", "set_a", "set_b")
         .mapInArrow(_member_sets(width), "node long, cluster long, blocks long, content binary")
         .withColumn("pair", F.explode(pair))
         .groupBy("cluster", "pair").applyInPandas(_join_block(percent), "a long, b long")
     )
     components = connected_components(linked)
-    rows = described.drop("parts")
     named = (
-        rows.where("n_shingles > 0").groupBy(*key).agg(F.min("row").alias("node"), F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
-        .join(components, "node", "left").where("copies > 1 or component is not null")
-        .withColumn("component", F.coalesce("component", "node"))
+        classes.join(components.withColumnRenamed("node", "set_a"), "set_a", "left").where("copies > 1 or component is not null")
+        .withColumn("component", F.coalesce("component", "set_a"))
     )
     named = materialize(named, "shingle-classes")
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(least, "component").select(*key, "component_id")
     return rows.join(broadcast_if_small(named), key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
