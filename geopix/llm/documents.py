@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LIBRARY = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 #: Java pattern of one word: a run of anything but space and control characters 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -13,7 +17,11 @@ def read_llm_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     """The table ``name`` of the folder ``tables_dir`` (any path that Spark can read).
 
     Texts can be long, so the session is set to hand Python 1,000 rows at a time.
+    Python workers get this library's folder on their path, wherever they start.
     """
+    workers = spark.sparkContext.environment
+    if _LIBRARY not in workers.get("PYTHONPATH", "").split(os.pathsep):
+        workers["PYTHONPATH"] = os.pathsep.join(filter(None, [_LIBRARY, workers.get("PYTHONPATH")]))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
