@@ -1,12 +1,11 @@
 """Hotspots and city prediction learned from the photo table.
 
-``location_clusters`` runs weighted k-means (Lloyd's refinement) on the unit
-sphere.  Photos are first collapsed to distinct points with a weight, so a
-spot holding a third of the table is one weighted row.  Each round assigns
-every point to its closest centre (largest dot product of unit vectors,
-which is the smallest great-circle distance, across the antimeridian and
-the poles alike) and moves each centre to the normalised weighted mean.
-Only the k centres travel to the driver between rounds.
+``location_clusters`` grows hotspots from dense cells.  Photos are first
+collapsed to distinct points with a weight, so a spot holding a third of the
+table is one weighted row.  A cell with enough photos points to the fullest
+cell of the 3 x 3 block around it; following these pointers uphill leads each
+dense cell to a local peak, and the cells that share a peak are one cluster.
+Photos in sparse cells belong to none.
 
 ``city_from_location`` learns, per geohash cell at precisions 1..5, the
 most frequent city word of titled photos, and labels located photos without
@@ -15,15 +14,14 @@ a usable title from the finest cell that has a label.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import EARTH_RADIUS_M
-from geopix.functions.geohash import geohash, with_geohash
+from geopix.functions.geohash import geohash_cell_xy, lon_bits, with_geohash
 from geopix.functions.text import first_word
 from geopix.operators.ranking import top_k_per_group
+from geopix.operators.sizing import broadcast_if_small
 from geopix.session import materialize
 
 
@@ -32,75 +30,61 @@ def _unit(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
 
-def _assign(points: DataFrame, centres: list[tuple[float, float, float]]) -> DataFrame:
-    """Add ``cluster_id``: the centre with the largest dot product (ties to the lower index)."""
-    dots = F.array(*[F.col("_x") * cx + F.col("_y") * cy + F.col("_z") * cz for cx, cy, cz in centres])
-    staged = points.withColumn("_dots", dots)
-    best = F.array_position(F.col("_dots"), F.array_max(F.col("_dots"))) - 1
-    return staged.withColumn("cluster_id", best.cast("int")).drop("_dots")
+def _peaks(cells: DataFrame, precision: int) -> DataFrame:
+    """(_cell, cluster_id): the local peak that each of ``cells`` (_gx, _gy, _n) climbs to.
+
+    Every round doubles the length of the climb, so a chain of n cells takes
+    about log2(n) rounds; they end when no pointer moves any more.
+    """
+    columns = F.lit(1 << lon_bits(precision))
+    packed = F.col("_gx") * F.lit(1 << 32) + F.col("_gy")
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    seen = cells.select(
+        "_gx", "_gy", F.struct("_n", packed.alias("id")).alias("_up"), F.explode(offsets).alias("_o")
+    ).select(
+        F.pmod(F.col("_gx") + F.col("_o.dx"), columns).alias("_gx"), (F.col("_gy") + F.col("_o.dy")).alias("_gy"), "_up"
+    )
+    climb = materialize(
+        seen.join(cells.select("_gx", "_gy"), ["_gx", "_gy"])
+        .groupBy(packed.alias("_cell"))
+        .agg(F.max("_up").alias("_up"))
+        .select("_cell", F.col("_up.id").alias("cluster_id")),
+        "cluster_climb",
+    )
+    while True:
+        ahead = climb.select(F.col("_cell").alias("cluster_id"), F.col("cluster_id").alias("_next"))
+        climb = materialize(
+            climb.join(ahead, "cluster_id").select(
+                "_cell", F.col("_next").alias("cluster_id"), (F.col("_next") != F.col("cluster_id")).alias("_moved")
+            ),
+            "cluster_climb",
+        )
+        if climb.where("_moved").isEmpty():
+            return climb.drop("_moved")
 
 
-def location_clusters(photos: DataFrame, k: int = 50, max_rounds: int = 10,
-                      tolerance_m: float = 10.0, seed_precision: int = 4) -> DataFrame:
-    """Dense clusters of photo locations: centre, photos, distinct points and mean radius.
+def location_clusters(photos: DataFrame, min_photos: int = 20, precision: int = 5) -> DataFrame:
+    """Dense clusters of photo locations: centre, photos, distinct points and mean distance from it.
 
-    Centres start at the ``k`` fullest cells of precision ``seed_precision``
-    (deterministic); rounds stop when no centre moves more than
-    ``tolerance_m`` or after ``max_rounds``.
+    A cell is dense with ``min_photos`` photos; at precision 5 it is about
+    4.9 km wide.  ``cluster_id`` names the cluster's fullest cell.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    located = photos.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    if min_photos < 1:
+        raise ValueError("min_photos must be at least 1")
     x, y, z = _unit(F.col("latitude"), F.col("longitude"))
+    gx, gy = geohash_cell_xy("latitude", "longitude", precision)
     points = materialize(
-        located.groupBy("latitude", "longitude")
+        photos.where(gx.isNotNull())
+        .groupBy("latitude", "longitude")
         .agg(F.count(F.lit(1)).alias("_w"))
-        .select("latitude", "longitude", "_w", x.alias("_x"), y.alias("_y"), z.alias("_z")),
+        .select("_w", gx.alias("_gx"), gy.alias("_gy"), x.alias("_x"), y.alias("_y"), z.alias("_z")),
         "cluster_points",
     )
-    seeds = (
-        points.groupBy(geohash("latitude", "longitude", seed_precision).alias("_cell"))
-        .agg(
-            F.sum("_w").alias("_n"),
-            F.sum(F.col("_w") * F.col("_x")).alias("sx"),
-            F.sum(F.col("_w") * F.col("_y")).alias("sy"),
-            F.sum(F.col("_w") * F.col("_z")).alias("sz"),
-        )
-        .orderBy(F.col("_n").desc(), F.col("_cell").asc())
-        .limit(k)
-        .collect()
-    )
-    centres = [_normalise(r["sx"], r["sy"], r["sz"]) for r in seeds]
-    if not centres:
-        return _cluster_summary(points.limit(0).withColumn("cluster_id", F.lit(0)))
-    for _ in range(max_rounds):
-        assigned = _assign(points, centres)
-        sums = {
-            r["cluster_id"]: _normalise(r["sx"], r["sy"], r["sz"])
-            for r in assigned.groupBy("cluster_id")
-            .agg(
-                F.sum(F.col("_w") * F.col("_x")).alias("sx"),
-                F.sum(F.col("_w") * F.col("_y")).alias("sy"),
-                F.sum(F.col("_w") * F.col("_z")).alias("sz"),
-            )
-            .collect()
-        }
-        moved = [sums.get(i, c) for i, c in enumerate(centres)]
-        shift = max(_angle(a, b) for a, b in zip(centres, moved)) * EARTH_RADIUS_M
-        centres = moved
-        if shift <= tolerance_m:
-            break
-    return _cluster_summary(_assign(points, centres))
-
-
-def _normalise(sx: float, sy: float, sz: float) -> tuple[float, float, float]:
-    norm = math.sqrt(sx * sx + sy * sy + sz * sz) or 1.0
-    return sx / norm, sy / norm, sz / norm
-
-
-def _angle(a, b) -> float:
-    dot = max(-1.0, min(1.0, a[0] * b[0] + a[1] * b[1] + a[2] * b[2]))
-    return math.acos(dot)
+    cells = points.groupBy("_gx", "_gy").agg(F.sum("_w").alias("_n")).where(F.col("_n") >= F.lit(min_photos))
+    peaks = broadcast_if_small(_peaks(materialize(cells, "dense_cells"), precision))
+    located = points.withColumn("_cell", F.col("_gx") * F.lit(1 << 32) + F.col("_gy"))
+    return _cluster_summary(located.join(peaks, "_cell"))
 
 
 def _cluster_summary(assigned: DataFrame) -> DataFrame:
@@ -140,7 +124,7 @@ def _cluster_summary(assigned: DataFrame) -> DataFrame:
         ).alias("mean_distance_km")
     )
     return centre.join(spread, "cluster_id").select(
-        F.col("cluster_id").cast("long"),
+        "cluster_id",
         "latitude",
         "longitude",
         F.col("photos").cast("long"),
@@ -200,7 +184,7 @@ def predict_city(model: DataFrame, photos: DataFrame) -> DataFrame:
         m = model.where(F.col("precision") == q).select(
             F.col("cell").alias(f"_cell{q}"), F.col("city").alias(f"_city{q}"), F.col("share").alias(f"_share{q}")
         )
-        out = out.withColumn(f"_cell{q}", F.substring("_cell", 1, q)).join(m, f"_cell{q}", "left")
+        out = out.withColumn(f"_cell{q}", F.substring("_cell", 1, q)).join(broadcast_if_small(m), f"_cell{q}", "left")
     city = F.coalesce(*[F.col(f"_city{q}") for q in MODEL_PRECISIONS])
     level = F.coalesce(*[F.when(F.col(f"_city{q}").isNotNull(), F.lit(q)) for q in MODEL_PRECISIONS])
     share = F.coalesce(*[F.col(f"_share{q}") for q in MODEL_PRECISIONS])
@@ -212,7 +196,7 @@ def predict_city(model: DataFrame, photos: DataFrame) -> DataFrame:
 
 def city_from_location(photos: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """Predicted city for every located photo whose title names no city."""
-    model = city_model(photos, places)
+    model = materialize(city_model(photos, places), "city_model")
     unlabelled = photos.where(usable_city(F.col("title")).isNull())
     pred = predict_city(model, unlabelled)
     return pred.select("image_id", "title", "latitude", "longitude", "predicted_city", "precision", "confidence")

@@ -25,9 +25,25 @@ LOAD_COLUMNS = ["load_id", "collection_id", "loaded_at", "loaded_by", "load_mode
 
 
 def load_facts(history: DataFrame) -> DataFrame:
-    """One row per load: its load columns, row count and distinct image count."""
-    return history.groupBy(*LOAD_COLUMNS).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("image_id").alias("images")
+    """One row per load: its load columns, row count and distinct image count.
+
+    Rows of one load may carry different stamps: the earliest ``loaded_at``
+    counts, with the smallest ``loaded_by`` beside it, and one 'overwrite'
+    row makes the load an overwrite.
+    """
+    stamp = F.struct(
+        F.col("loaded_at").isNull().alias("undated"), "loaded_at", F.col("loaded_by").isNull().alias("unsigned"),
+        "loaded_by",
+    )
+    overwrites = F.coalesce(F.col("load_mode") == "overwrite", F.lit(False))
+    facts = history.groupBy("load_id", "collection_id").agg(
+        F.min(stamp).alias("_stamp"),
+        F.when(F.bool_or(overwrites), "overwrite").otherwise("append").alias("load_mode"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("image_id").alias("images"),
+    )
+    return facts.select(
+        "load_id", "collection_id", "_stamp.loaded_at", "_stamp.loaded_by", "load_mode", "rows", "images"
     )
 
 

@@ -1,10 +1,9 @@
 """1-based ranks over ordered rows, without funnelling a group into one task.
 
 ``Window.orderBy(...)`` without a partition moves every row into a single
-task, and ``Window.partitionBy(group)`` does the same for each group.  That
-is fine once the largest group is known to be small, which is checked
-first.  A search around a dense landmark can return a third of the table,
-though, so larger groups are ranked the way a distributed sort works:
+task, and ``Window.partitionBy(group)`` does the same for each group.  A
+search around a dense landmark can return a third of the table, so rows are
+ranked the way a distributed sort works, whatever their number:
 
 1. range-partition on (group, order) and sort inside each partition, so a
    large group is spread over many partitions in order;
@@ -36,9 +35,6 @@ TOP_K_WINDOW_LIMIT = 1000
 
 _POS_BITS = 33
 
-# Largest group ranked inside one task; bigger groups use the distributed ranking.
-MAX_GROUP_ROWS = 1_000_000
-
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -65,37 +61,11 @@ def rank_rows(
     partition_by: Sequence = (),
     rank_col: str = "rank",
     broadcast_offsets: bool | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` by ``order_by`` within each ``partition_by`` group.
 
-    The size of the largest group is checked first.  When every group fits
-    in ``max_group_rows``, a plain ``row_number`` window ranks each group
-    inside one task; otherwise :func:`distributed_rank` spreads large groups
-    over many tasks.
-    """
-    groups = list(partition_by)
-    if groups:
-        sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-        largest = sizes.agg(F.max("_n")).first()[0] or 0
-    else:
-        largest = df.limit(max_group_rows + 1).count()
-    if largest <= max_group_rows:
-        w = Window.partitionBy(*_cols(groups)).orderBy(*_cols(order_by))
-        return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
-    return distributed_rank(df, order_by, groups, rank_col, broadcast_offsets)
-
-
-def distributed_rank(
-    df: DataFrame,
-    order_by: Sequence,
-    partition_by: Sequence = (),
-    rank_col: str = "rank",
-    broadcast_offsets: bool | None = None,
-) -> DataFrame:
-    """Rank by range partitioning, so that no group has to fit in one task.
-
-    Ties in ``order_by`` get distinct ranks in an unspecified order, so the
+    The rows are written once and range-partitioned from there, so no group
+    has to fit in one task and nothing behind ``df`` runs twice.  Ties in ``order_by`` get distinct ranks in an unspecified order, so the
     caller should end ``order_by`` with a tie-breaker.  ``broadcast_offsets``
     says whether the per-(partition, group) offsets are small enough to
     broadcast; without groups they always are (one row per partition).
@@ -109,7 +79,7 @@ def distributed_rank(
     keys = _cols(groups) + _cols(order_by)
 
     numbered = materialize(
-        df.repartitionByRange(*keys)
+        materialize(df, "rows_to_rank").repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row_pos", F.monotonically_increasing_id()),
         "ranked_rows",

@@ -24,6 +24,7 @@ from geopix.functions.geohash import check_geohash_prefix, geohash
 from geopix.functions.text import normalise_tags, tag_array
 from geopix.operators.cover import box_predicate, circle_box
 from geopix.operators.ranking import TOP_K_WINDOW_LIMIT, rank_rows, top_k_per_group
+from geopix.operators.sizing import has_at_most
 
 HIT_COLUMNS = ["image_id", "title", "latitude", "longitude", "tags"]
 RESULT_COLUMNS = HIT_COLUMNS + ["distance_m", "distance_km", "rank"]
@@ -187,23 +188,53 @@ def radius_search_pruned(table: DataFrame, lat: float, lon: float, radius_km: fl
     predicate becomes a partition filter, the box predicate a Parquet filter,
     and the exact distance test keeps the result equal to a full scan.
     """
-    from geopix.operators.cover import cover_prefixes
-
     lat, lon = check_centre(lat, lon)
     radius_m = check_radius(radius_km) * 1000.0
     if limit is not None:
         check_count(limit, "limit")
-    box = circle_box(lat, lon, radius_m)
-    pruned = table
-    if not box.whole_world:
-        depth = _partition_depth(table, cell_col)
-        q, prefixes = cover_prefixes(box, depth, max_cells)
-        cell = F.col(cell_col) if q == depth else F.substring(F.col(cell_col), 1, q)
-        pruned = table.where(cell.isin(prefixes))
+    pruned = _cells_in_reach(table, lat, lon, radius_m, cell_col, max_cells)
     hits = radius_hits(pruned, lat, lon, radius_km, "haversine")
     return _finish(rank_hits(hits, limit))
 
 
+# First radius of a nearest search over a stored table, and its growth per step.
+FIRST_NEAREST_KM = 1.0
+NEAREST_GROWTH = 8.0
+
+
+def knn_search_pruned(table: DataFrame, lat: float, lon: float, k: int = 10, cell_col: str = "cell") -> DataFrame:
+    """The ``k`` located rows nearest to (lat, lon), reading only cells that can hold them.
+
+    The circle around the centre grows until it holds ``k`` rows or covers
+    the Earth, seven steps at most, each a count over the cells it touches
+    that stops at ``k`` rows.  Equal to :func:`knn_search` over the whole table.
+    """
+    lat, lon = check_centre(lat, lon)
+    check_count(k, "k")
+    whole_earth_km = MAX_DISTANCE_M * 1.01 / 1000.0
+    radius_km = FIRST_NEAREST_KM
+    while k > 0 and radius_km < whole_earth_km:
+        hits = radius_hits(_cells_in_reach(table, lat, lon, radius_km * 1000.0, cell_col), lat, lon, radius_km)
+        if not has_at_most(hits, k - 1):
+            break
+        radius_km = min(radius_km * NEAREST_GROWTH, whole_earth_km)
+    return radius_search_pruned(table, lat, lon, radius_km, k, cell_col)
+
+
+def _cells_in_reach(table: DataFrame, lat: float, lon: float, radius_m: float, cell_col: str,
+                    max_cells: int = 256) -> DataFrame:
+    """``table`` with a partition filter for the cells that the circle touches."""
+    from geopix.operators.cover import cover_prefixes
+
+    box = circle_box(lat, lon, radius_m)
+    if box.whole_world:
+        return table
+    depth = _partition_depth(table, cell_col)
+    q, prefixes = cover_prefixes(box, depth, max_cells)
+    cell = F.col(cell_col) if q == depth else F.substring(F.col(cell_col), 1, q)
+    return table.where(cell.isin(prefixes))
+
+
 def _partition_depth(table: DataFrame, cell_col: str) -> int:
     """Length of the geohash prefix in the partition column, read from table metadata."""
     depth = table.sparkSession.conf.get("geopix.table.partition_precision", None)

@@ -19,10 +19,10 @@ from geopix.plans.common import (
     haversine_sql,
     planar_sql,
 )
-from geopix.plans.derived_jobs import GENERATE_PHOTOS_SQL, generate_photos
+from geopix.plans.derived_jobs import generate_photos, generated_photos_sql
 from geopix.session import new_output_dir
+from geopix.sources.sinks import DEFAULT_PARTITION_PRECISION, stored_schema, write_partitioned
 from geopix.sources.sinks import scan_table as open_stored
-from geopix.sources.sinks import write_partitioned
 from geopix.sources.tables import PHOTO_COLUMNS, read_table
 from geopix.sources.uploads import enforce_schema
 
@@ -65,11 +65,11 @@ def sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load raw records, add the point and the geohash, write by cell and read back."""
-    records = load_records(spark, tables_dir)
+    records = stats.add_point(load_records(spark, tables_dir))
     path = new_output_dir(spark, "ingested_pipeline")
-    write_partitioned(records, path)
-    stored = open_stored(spark, path).drop("cell")
-    return stats.add_point(stored)
+    precision = write_partitioned(records, path)
+    stored = open_stored(spark, path, precision, stored_schema([records.schema["geometry"]]))
+    return stored.select(*PHOTO_COLUMNS, "spatial_index", "geometry")
 
 
 def project_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +95,9 @@ def distance_km(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Padded ids, titles and joined tags of generated sample rows."""
-    return generate_photos(spark, tables_dir).select("image_id", "title", "tags")
+    """Padded ids, titles and joined tags of as many generated sample rows as there are photos."""
+    n = read_table(spark, tables_dir, "geo_photos").count()
+    return generate_photos(spark, tables_dir, n).select("image_id", "title", "tags")
 
 
 # --- the same results in SQL ----------------------------------------------------
@@ -111,13 +112,9 @@ SELECT image_id, owner_id, title, _lat AS latitude, _lon AS longitude, tags, dat
 FROM ({checked_uploads_sql('photo_uploads')}) WHERE reject_reason IS NULL
 """
 
-# The automatic layout: precision 3 from 32,768 million rows, 2 from 1,024 million, else 1.
-_LAYOUT_PRECISION = """(SELECT CASE WHEN count(*) / 32768.0 >= 1e6 THEN 3
-                              WHEN count(*) / 1024.0 >= 1e6 THEN 2 ELSE 1 END FROM geo_photos)"""
-
 SCAN_TABLE_SQL = f"""
 SELECT {_PHOTO}, {geohash_sql('latitude', 'longitude', 6)} AS spatial_index,
-       substr({geohash_sql('latitude', 'longitude', 6)}, 1, {_LAYOUT_PRECISION}) AS cell
+       substr({geohash_sql('latitude', 'longitude', 6)}, 1, {DEFAULT_PARTITION_PRECISION}) AS cell
 FROM geo_photos
 """
 
@@ -149,4 +146,6 @@ SELECT g.image_id, {_PLANAR} AS distance_m, coalesce({_PLANAR} / 1000.0, 0.0) AS
 FROM geo_photos g CROSS JOIN c
 """
 
-FORMAT_FIELDS_SQL = f"SELECT image_id, title, tags FROM ({GENERATE_PHOTOS_SQL})"
+FORMAT_FIELDS_SQL = f"""
+SELECT image_id, title, tags FROM ({generated_photos_sql('(SELECT count(*) FROM geo_photos)')})
+"""

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from geopix.operators import approx, clusters
-
 from geopix.sources.generate import SAMPLE_TAGS
 from geopix.sources.generate import generate_photos as generate
 from geopix.sources.tables import read_table
@@ -30,13 +28,8 @@ def city_from_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def generate_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sample table around the places with as many rows as geo_photos holds.
-
-    Sizing the sample by the stored table keeps the job's work growing with
-    the data it stands in for.
-    """
-    n = read_table(spark, tables_dir, "geo_photos").count()
+def generate_photos(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """A sample table of ``n`` photos around the places."""
     return generate(spark, read_table(spark, tables_dir, "places"), n)
 
 
@@ -45,9 +38,12 @@ def generate_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
 _H = [f"CAST(('0x' || substr(h, {6 * i + 1}, 6)) AS BIGINT)" for i in range(5)]
 _TAG_LIST = "[" + ", ".join(f"'{t}'" for t in SAMPLE_TAGS) + "]"
 
-GENERATE_PHOTOS_SQL = f"""
+
+def generated_photos_sql(rows: str) -> str:
+    """The sample table with ``rows`` (a number or a scalar subquery) photos."""
+    return f"""
 WITH ids AS (SELECT range AS id, md5('photo:' || CAST(range AS VARCHAR)) AS h
-             FROM range((SELECT count(*) FROM geo_photos))),
+             FROM range({rows})),
 hashed AS (SELECT id, {_H[0]} AS h0, {_H[1]} AS h1, {_H[2]} AS h2, {_H[3]} AS h3, {_H[4]} AS h4 FROM ids),
 p AS (SELECT row_number() OVER (ORDER BY place_id) - 1 AS idx, name, latitude, longitude FROM places),
 j AS (SELECT hashed.*, p.name, p.latitude AS plat, p.longitude AS plon
@@ -64,3 +60,4 @@ FROM j
 """
 
 
+GENERATE_PHOTOS_SQL = generated_photos_sql("100")

@@ -82,9 +82,11 @@ SNAPSHOT_AS_OF_SQL = f"SELECT collection_id, load_id, {_PHOTO} FROM {_snapshot_s
 
 LOAD_HISTORY_SQL = """
 WITH f AS (
-  SELECT load_id, collection_id, loaded_at, loaded_by, load_mode, count(*) AS rows,
-         count(DISTINCT image_id) AS images
-  FROM photo_loads GROUP BY ALL
+  SELECT load_id, collection_id, min(loaded_at) AS loaded_at,
+         arg_min(loaded_by, (loaded_at, loaded_by)) AS loaded_by,
+         CASE WHEN bool_or(load_mode = 'overwrite') THEN 'overwrite' ELSE 'append' END AS load_mode,
+         count(*) AS rows, count(DISTINCT image_id) AS images
+  FROM photo_loads GROUP BY load_id, collection_id
 )
 SELECT load_id, collection_id, loaded_at, loaded_by, load_mode, rows, images,
   CAST((SELECT sum(g.rows) FROM f g

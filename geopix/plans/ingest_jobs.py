@@ -13,6 +13,8 @@ from geopix.sources.sinks import (
     export_geojson as write_geojson,
     read_csv_export,
     read_geojson_export,
+    scan_table,
+    stored_schema,
     write_and_read_back,
     write_partitioned,
 )
@@ -89,11 +91,12 @@ def append_upload_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge valid uploads into geo_photos by image_id, newest upload wins; write and read back."""
+    """Merge valid uploads into the stored photos by image_id, newest upload wins; store by cell, read back."""
     merged = uploads.upsert_uploads(read_table(spark, tables_dir, "geo_photos"), _raw(spark, tables_dir))
     path = new_output_dir(spark, "upserted_photos")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    precision = write_partitioned(merged, path)
+    schema = stored_schema([merged.schema["source"], merged.schema["upload_id"]])
+    return scan_table(spark, path, precision, schema).select(*PHOTO_COLUMNS, "source", "upload_id")
 
 
 def write_partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:

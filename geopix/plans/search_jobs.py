@@ -86,6 +86,14 @@ def radius_search_pruned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.radius_search_pruned(table, lat, lon, DEFAULT_RADIUS_KM)
 
 
+def knn_search_pruned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the photos by geohash cell, then find the nearest ten reading only cells that can hold them."""
+    lat, lon = first_place(spark, tables_dir)
+    path = new_output_dir(spark, "stored_photos")
+    precision = write_partitioned(_photos(spark, tables_dir), path)
+    return search.knn_search_pruned(scan_table(spark, path, precision), lat, lon)
+
+
 def radius_tag_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Photos tagged 'sunset' within 10 km of the first place."""
     lat, lon = first_place(spark, tables_dir)
@@ -193,6 +201,8 @@ SELECT image_id, title, latitude, longitude, tags, distance_m, distance_m / 1000
 FROM ranked WHERE rank <= 10
 """
 
+KNN_SEARCH_PRUNED_SQL = KNN_SEARCH_SQL
+
 KNN_SEARCH_PLANAR_SQL = f"""
 WITH c AS {_CENTRE},
 ranked AS (

@@ -2,12 +2,10 @@
 
 Layout.  Rows keep ``spatial_index``, their precision-6 geohash, and the
 table is partitioned by ``cell``, its first ``partition_precision``
-characters.  Unless the caller fixes it, the precision is sized from the row
-count so that directories hold about a million rows or more: 1 (32 cells of
-45 degrees) for small tables, 2 (1,024 cells) from about a billion rows, 3
-(32,768 cells of about 156 km) from about thirty billion.  The precision is
-recorded in the table's ``_layout`` folder, which readers of the data skip.  A search turns its
-covering cells into a predicate on ``cell`` and Spark skips every other
+characters: 2 unless the caller says otherwise, at most 1,024 folders of
+about 1,250 by 625 km.  Readers take the precision from the folder names, so
+there is no separate record that could be lost or disagree.  A search turns
+its covering cells into a predicate on ``cell`` and Spark skips every other
 directory.  Rows are range-partitioned on (cell, spatial_index, image_id)
 before the write, so one crowded cell is split over many tasks and files
 instead of landing in a single task, and every file is sorted by
@@ -25,12 +23,8 @@ from pyspark.sql import types as T
 from geopix.functions.geohash import check_precision, with_geohash
 from geopix.sources.tables import PHOTO_SCHEMA
 
-DEFAULT_PARTITION_PRECISION = 3
+DEFAULT_PARTITION_PRECISION = 2
 INDEX_PRECISION = 6
-LAYOUT_DIR = "_layout"
-
-# Rows per directory the automatic layout aims at, at least.
-ROWS_PER_CELL_DIR = 1_000_000
 
 # Microsecond timestamps written as text, so that they read back unchanged.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -61,30 +55,16 @@ def _layout(indexed: DataFrame, num_partitions: int | None) -> DataFrame:
     return ranged.sortWithinPartitions("cell", "spatial_index")
 
 
-def choose_partition_precision(rows: int) -> int:
-    """Coarsest layout keeping about ``ROWS_PER_CELL_DIR`` rows per directory or more."""
-    precision = 1
-    for p in (2, 3):
-        if rows / float(32 ** p) >= ROWS_PER_CELL_DIR:
-            precision = p
-    return precision
-
-
 def read_layout(spark: SparkSession, path: str) -> int | None:
-    """Partition precision recorded with the stored table at ``path`` (None if there is none)."""
+    """Length of the cell names of the stored table at ``path`` (None without any)."""
     try:
-        row = spark.read.schema("partition_precision int").json(f"{path}/{LAYOUT_DIR}").first()
+        cells = spark.read.schema("image_id string, cell string").parquet(path).select("cell")
     except AnalysisException:
         return None
+    row = cells.where(F.col("cell").isNotNull()).select(F.length("cell")).first()
     return None if row is None else int(row[0])
 
 
-def _write_layout(spark: SparkSession, path: str, precision: int) -> None:
-    spark.createDataFrame([(precision,)], "partition_precision int").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{path}/{LAYOUT_DIR}")
-
-
 def write_partitioned(
     photos: DataFrame,
     path: str,
@@ -96,10 +76,8 @@ def write_partitioned(
     """Write photos as the stored table at ``path``, one directory per cell.
 
     ``mode="overwrite"`` replaces the whole table (static partition
-    overwrite); ``mode="append"`` adds files next to the existing ones and
-    keeps the table's recorded precision.  Without ``partition_precision``
-    an overwrite counts the rows once to size the layout.  Returns the
-    precision used.
+    overwrite); ``mode="append"`` adds files next to the existing ones in
+    the table's own precision.  Returns the precision used.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
@@ -107,9 +85,7 @@ def write_partitioned(
     recorded = read_layout(spark, path) if mode == "append" else None
     if recorded is not None and partition_precision is not None and recorded != partition_precision:
         raise ValueError(f"table at {path} is laid out at precision {recorded}, not {partition_precision}")
-    precision = partition_precision or recorded
-    if precision is None:
-        precision = choose_partition_precision(photos.count())
+    precision = partition_precision or recorded or DEFAULT_PARTITION_PRECISION
     indexed = index_photos(photos, precision)
     (
         _layout(indexed, num_partitions)
@@ -119,8 +95,6 @@ def write_partitioned(
         .partitionBy("cell")
         .parquet(path)
     )
-    if recorded is None:
-        _write_layout(spark, path, precision)
     return precision
 
 
@@ -140,7 +114,7 @@ def scan_table(
 
     The declared schema keeps all-digit cells such as ``012`` as text.  The
     ``cell`` column carries the prefix length in its metadata (read from the
-    table's layout record unless given), which the pruned search reads.
+    folder names unless given), which the pruned search reads.
     """
     if partition_precision is None:
         partition_precision = read_layout(spark, path) or DEFAULT_PARTITION_PRECISION
@@ -165,8 +139,9 @@ def write_and_read_back(
 # --- export -------------------------------------------------------------------
 
 # Nulls are written as the conventional \N marker and empty text as "", so
-# that both survive the round trip (Spark reads a field equal to the null
-# marker as null whether or not it was quoted).
+# that both survive the round trip.  Spark reads a field equal to the null
+# marker as null whether or not it was quoted, so text that starts with a
+# backslash gets one more in front, which reading takes off again.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -182,16 +157,26 @@ _CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header; quoting keeps commas, quotes and blanks."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    marked = df.select(*[
+        F.when(F.startswith(F.col(f.name), F.lit("\\")), F.concat(F.lit("\\"), F.col(f.name)))
+        .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+    marked.write.mode(mode).options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType = PHOTO_SCHEMA) -> DataFrame:
     """Read an export of :func:`export_csv` back with the table's own types."""
     opts = dict(_CSV_OPTIONS)
     opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).option("multiLine", "true").option(
+    marked = spark.read.schema(schema).options(**opts).option("multiLine", "true").option(
         "mode", "FAILFAST"
     ).csv(path)
+    return marked.select(*[
+        F.when(F.startswith(F.col(f.name), F.lit("\\")), F.expr(f"substring(`{f.name}`, 2)"))
+        .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def geojson_feature(df: DataFrame) -> DataFrame:
@@ -264,7 +249,6 @@ def read_geojson_export(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = [
     "DEFAULT_PARTITION_PRECISION",
-    "choose_partition_precision",
     "read_layout",
     "export_csv",
     "export_geojson",

@@ -27,7 +27,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +34,14 @@ from pyspark.sql.streaming import StreamingQuery
 from geopix.functions.geohash import geohash
 from geopix.operators.requests import serve_search_requests
 from geopix.operators.sizing import broadcast_if_small
-from geopix.sources.sinks import index_photos, scan_table, stored_schema, write_partitioned
+from geopix.sources.sinks import (
+    DEFAULT_PARTITION_PRECISION,
+    index_photos,
+    read_layout,
+    scan_table,
+    stored_schema,
+    write_partitioned,
+)
 from geopix.sources.tables import PHOTO_COLUMNS, REQUEST_SCHEMA, UPLOAD_SCHEMA
 from geopix.sources.uploads import INGEST_EXTRA, check_uploads, rejected_records, valid_records
 
@@ -57,19 +63,12 @@ def _run(query_builder, trigger_available_now: bool) -> StreamingQuery:
     return query_builder.start()
 
 
-def _open_stored(spark: SparkSession, path: str, partition_precision: int) -> DataFrame | None:
-    """The stored table at ``path``, or None before its first write."""
-    try:
-        stored = scan_table(spark, path, partition_precision, stored_schema(INGEST_EXTRA))
-        stored.schema
-        return stored
-    except AnalysisException:
-        return None
-
-
 def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, epoch_id: int,
-                 partition_precision: int = 3) -> None:
-    """Append one micro-batch of uploads to the stored table, idempotently."""
+                 partition_precision: int = DEFAULT_PARTITION_PRECISION) -> None:
+    """Append one micro-batch of uploads to the stored table, idempotently.
+
+    A table that exists keeps its own layout; ``partition_precision`` is for a new one.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -77,16 +76,18 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, epoch_
             os.path.join(quarantine_path, f"batch={epoch_id}")
         )
         valid = valid_records(batch).drop("spatial_index")
-        fresh = index_photos(valid, partition_precision)
-        stored = _open_stored(spark, table_path, partition_precision)
-        if stored is not None:
+        found = read_layout(spark, table_path)
+        precision = found or partition_precision
+        fresh = index_photos(valid, precision)
+        if found is not None:
+            stored = scan_table(spark, table_path, found, stored_schema(INGEST_EXTRA))
             keys = broadcast_if_small(fresh.select("cell", "upload_id"))
             present = stored.select("cell", "upload_id").join(keys, ["cell", "upload_id"], "left_semi")
             fresh = fresh.join(present, ["cell", "upload_id"], "left_anti")
         write_partitioned(
             fresh.select(*PHOTO_COLUMNS, "upload_id", "received_at"),
             table_path,
-            partition_precision,
+            precision,
             mode="append",
         )
     finally:

@@ -72,6 +72,7 @@ def test_clusters_and_city_prediction_run_over_the_tables(spark, path):
     clusters = derived_jobs.location_clusters(spark, path).collect()
     located = read_table(spark, path, "geo_photos").where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).count()
-    assert sum(r.photos for r in clusters) == located
+    assert 0 < sum(r.photos for r in clusters) <= located
+    assert all(r.photos >= 20 and r.mean_distance_km < 20 for r in clusters)
     pred = derived_jobs.city_from_location(spark, path)
     assert pred.where(F.col("predicted_city").isNull()).count() == 0

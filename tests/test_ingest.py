@@ -84,7 +84,9 @@ def test_csv_and_geojson_round_trip(spark, tmp_path):
     rows = [("img_00001", 1, 'say "hi", ok', 1.5, -2.25, " sunset,urban", None),
             ("img_00002", 2, "", None, 3.0, "", None),
             ("img_00003", None, None, -90.0, 180.0, None, None),
-            ("img_00004", 4, "\ttab café", 0.1 + 0.2, 1e-05, "a,b,", None)]
+            ("img_00004", 4, "\ttab café", 0.1 + 0.2, 1e-05, "a,b,", None),
+            ("img_00005", 5, "\\N", 1.0, 1.0, "\\\\N", None),
+            ("img_00006", 6, "\\", 1.0, 1.0, 'line\nbreak \\"', None)]
     df = spark.createDataFrame(rows, PHOTO_SCHEMA).withColumn(
         "date_taken", F.lit("2024-02-29 23:59:59.123456").cast("timestamp_ntz"))
     export_csv(df, str(tmp_path / "csv"))

@@ -37,6 +37,15 @@ def test_history(spark):
     assert got == {0: (2, 2, 2), 1: (2, 1, 4), 2: (2, 2, 2), 3: (1, 1, 3)}
 
 
+def test_one_row_for_a_load_with_two_stamps(spark):
+    h = _history(spark)
+    later = h.where("load_id = 1").limit(1).withColumns({
+        "loaded_at": F.lit("2024-02-09").cast("timestamp_ntz"), "loaded_by": F.lit("another")})
+    got = [r for r in loads.load_history(h.unionByName(later)).collect() if r.load_id == 1]
+    assert [(str(r.loaded_at)[:10], r.loaded_by, r.rows, r.visible_rows) for r in got] == [
+        ("2024-02-02", "daily", 3, 5)]
+
+
 def test_diff(spark):
     got = sorted((r.image_id, r.change) for r in loads.snapshot_diff(_history(spark)).collect())
     assert got == [("a", "changed"), ("b", "removed"), ("d", "added"), ("e", "added")]

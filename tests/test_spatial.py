@@ -4,11 +4,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import haversine_py
 from geopix.operators import joins, search
-from geopix.operators.ranking import distributed_rank, rank_rows
+from geopix.operators.ranking import rank_rows
 from geopix.sources.sinks import scan_table, write_partitioned
 from geopix.sources.tables import PHOTO_SCHEMA
 
@@ -52,8 +53,10 @@ def test_radius_search_equals_brute_force(spark, lat, lon, km):
     rows = photos.collect()
     got = search.radius_search(photos, lat, lon, km).orderBy("rank").collect()
     want = _brute(rows, lat, lon, km * 1000)
-    assert [(r.image_id) for r in got] == [i for _, i in want] or len(got) == len(want)
     assert sorted(r.image_id for r in got) == sorted(i for _, i in want)
+    assert [r.distance_m for r in got] == pytest.approx([d for d, _ in want], rel=1e-9, abs=1e-6)
+    keys = [(r.distance_m, r.image_id) for r in got]
+    assert keys == sorted(keys)
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
 
 
@@ -72,7 +75,8 @@ def test_pruned_search_equals_full_scan(spark, tmp_path, lat, lon, km, precision
 def test_pruned_search_plans_partition_filter(spark, tmp_path):
     path = str(tmp_path / "stored")
     write_partitioned(_photos(spark), path, partition_precision=3)
-    plan = search.radius_search_pruned(scan_table(spark, path), 40.0, -74.0, 5)._jdf.queryExecution().executedPlan().toString()
+    hits = search.radius_search_pruned(scan_table(spark, path), 40.0, -74.0, 5, limit=100)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "cell" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "PushedFilters" in plan
 
@@ -86,17 +90,44 @@ def test_all_digit_cell_reads_back_as_text(spark, tmp_path):
     assert row.cell == row.spatial_index[:3] and isinstance(row.cell, str)
 
 
-def test_layout_is_sized_and_recorded(spark, tmp_path):
-    from geopix.sources.sinks import choose_partition_precision, read_layout
+def test_layout_is_read_from_the_folder_names(spark, tmp_path):
+    from geopix.sources.sinks import read_layout
 
-    assert [choose_partition_precision(n) for n in (0, 10**6, 2 * 10**9, 10**12)] == [1, 1, 2, 3]
     path = str(tmp_path / "stored")
-    assert write_partitioned(_photos(spark, n=60), path) == 1
-    assert read_layout(spark, path) == 1
+    assert read_layout(spark, path) is None
+    assert write_partitioned(_photos(spark, n=60), path) == 2
+    assert read_layout(spark, path) == 2
     with pytest.raises(ValueError):
         write_partitioned(_photos(spark, n=6), path, partition_precision=3, mode="append")
     write_partitioned(_photos(spark, n=6), path, mode="append")
-    assert scan_table(spark, path).where(F.length("cell") != 1).count() == 0
+    assert scan_table(spark, path).where(F.length("cell") != 2).count() == 0
+
+
+@pytest.mark.parametrize("lat,lon,k", [(0.0, 180.0, 7), (90.0, 10.0, 3), (-45.0, -120.0, 40), (40.0, -74.0, 0),
+                                       (40.0, -74.0, 10_000)])
+def test_pruned_nearest_equals_full_scan(spark, tmp_path, lat, lon, k):
+    photos = _photos(spark)
+    path = str(tmp_path / "stored")
+    write_partitioned(photos, path)
+    full = search.knn_search(photos, lat, lon, k).collect()
+    pruned = search.knn_search_pruned(scan_table(spark, path), lat, lon, k).collect()
+    assert sorted((r.rank, r.distance_m) for r in pruned) == sorted((r.rank, r.distance_m) for r in full)
+
+
+def test_neighbours_across_the_pole(spark):
+    # 66.7 m apart by way of the pole.
+    photos = spark.createDataFrame(
+        [("img_00001", 1, "x", 89.9997, 0.0, "a", None), ("img_00002", 1, "x", 89.9997, 180.0, "a", None)],
+        PHOTO_SCHEMA)
+    assert [r.neighbours for r in joins.neighbour_counts(photos, 100.0).collect()] == [1, 1]
+
+
+def test_places_at_one_distance_go_to_the_smaller_id(spark):
+    photos = spark.createDataFrame([("img_00001", 1, "x", 10.0, 180.0, "a", None)], PHOTO_SCHEMA)
+    for ids in ((1, 2), (2, 1)):
+        places = spark.createDataFrame([(ids[0], "w", 10.0, -179.9), (ids[1], "e", 10.0, 179.9)],
+                                       "place_id long, name string, latitude double, longitude double")
+        assert joins.nearest_place(photos, places).first().place_id == 1
 
 
 def test_knn_search_is_prefix_of_full_order(spark):
@@ -161,9 +192,10 @@ def test_distributed_rank_equals_window_rank(spark):
     rows = [(rnd.randrange(3), float(rnd.randrange(50)), f"id{i:04d}") for i in range(2000)]
     df = spark.createDataFrame(rows, "g long, d double, id string").repartition(7)
     order = [F.col("d").asc(), F.col("id").asc()]
-    a = sorted(tuple(r) for r in rank_rows(df, order, ["g"]).collect())
-    b = sorted(tuple(r) for r in distributed_rank(df, order, ["g"]).collect())
-    c = sorted(tuple(r) for r in distributed_rank(df, order).collect())
+    by_window = F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long")
+    a = sorted(tuple(r) for r in df.withColumn("rank", by_window).collect())
+    b = sorted(tuple(r) for r in rank_rows(df, order, ["g"]).collect())
+    c = sorted(tuple(r) for r in rank_rows(df, order).collect())
     assert a == b
     assert [r[3] for r in sorted(c, key=lambda r: (r[1], r[2]))] == list(range(1, 2001))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geopix.functions.distance import haversine_py
 from geopix.operators import approx, clusters, stats
 from geopix.sources.tables import PHOTO_SCHEMA, UPLOAD_SCHEMA
+from geopix.sources.uploads import ingest_uploads
 from geopix.streaming import uploads as streams
 
 
@@ -80,10 +81,26 @@ def test_city_prediction_held_out_accuracy(spark):
 
 
 def test_clusters_find_the_hotspots(spark):
-    out = clusters.location_clusters(_clustered(spark), k=3).collect()
-    assert sum(r.photos for r in out) == 3000
-    for lat, lon in [(10.0, 20.0), (-30.0, 150.0), (60.0, -179.9)]:
+    # Photos spread thinly over the whole Earth belong to no cluster.
+    noise = [(f"img_{i:05d}", 1, "x", -80.0 + i % 160, -175.0 + 7.3 * (i // 160), None, None)
+             for i in range(5000, 12000)]
+    photos = _clustered(spark).unionByName(spark.createDataFrame(noise, PHOTO_SCHEMA))
+    out = clusters.location_clusters(photos).collect()
+    assert 2500 < sum(r.photos for r in out) <= 3010
+    hotspots = [(10.0, 20.0), (-30.0, 150.0), (60.0, -179.9)]
+    for lat, lon in hotspots:
         assert min(haversine_py(lat, lon, r.latitude, r.longitude) for r in out) < 20_000
+    assert all(min(haversine_py(*h, r.latitude, r.longitude) for h in hotspots) < 30_000 for r in out)
+
+
+def test_stream_appends_to_a_table_of_batch_ingest(spark, tmp_path):
+    table, quarantine, landing, ckpt = (str(tmp_path / n) for n in ("table", "quarantine", "landing", "ckpt"))
+    ingest_uploads(spark, _batch(spark, 2, 0, 40), table, quarantine, partition_precision=1)
+    for start in (30, 60):
+        _batch(spark, 3, start, 40).write.mode("append").parquet(landing)
+        streams.start_ingest_stream(spark, landing, table, quarantine + "-stream", ckpt).awaitTermination()
+    ids = [r.upload_id for r in streams.read_ingested(spark, table).collect()]
+    assert sorted(ids) == [i for i in range(100) if i % 7 != 0]
 
 
 def test_estimates_close_to_exact(spark):
