@@ -1,26 +1,25 @@
 """Documents whose sets of word shingles nearly agree: an exact Jaccard self-join.
 
 The join is a grouped prefix join.  Documents with equal sets are one class
-from the start.  Inside a candidate cluster the shingles are ordered from rare
-to frequent; two sets that reach the similarity must share one of their first
-few shingles (their prefixes).  Classes with equal prefix and size form one
-group, prefixes are indexed by group, pairs of groups are filtered by size,
-and only then are the members of the remaining groups verified on their whole
-sets.  A pair that earlier links already connect needs no check, so a large
-group of near copies costs about one check per member, not one per pair.
-
-Candidate clusters only decide which documents meet in a task.  The range of
-shingle hashes is cut into more parts than two similar sets can have
-differences, so similar sets have some parts in common and always share a
-cluster.  There are enough spare parts that one of the common parts holds
-shingles; only a set with more empty parts than that is also found by those.  A cluster too large for one task is dealt into blocks, and every
-pair of blocks is a task of its own.
+from the start.  With the shingles of every set in one common order, two sets
+that reach the similarity must share one of their first few shingles (their
+prefixes).  The order goes from rare to frequent, so that a passage which many
+documents quote does not bring them together; rarity is that of a million slots
+of the shingle hash range, counted over all texts, a table of fixed size.
+
+Classes of similar size that share a prefix shingle, directly or through others,
+form a candidate cluster, which only decides who meets in a task.  There, classes with
+equal prefix and size form one group, prefixes are indexed by group, pairs of
+groups are filtered by size, and only then are the members of the remaining
+groups verified on their whole sets.  A pair that earlier links already connect
+needs no check, so a large group of near copies costs about one check per
+member, not one per pair.  A cluster too large for one task is dealt into
+blocks, and every pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
 
 import bisect
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +36,10 @@ from geopix.session import materialize
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                    0x85EBCA77C2B2AE63, 0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
+#: Slots of the shingle hash range whose sizes tell rare shingles from frequent ones.
+SLOT_BITS = 20
+SLOTS = 1 << SLOT_BITS
+
 
 def shingle_sets(column, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text of an Arrow column.
@@ -71,22 +74,15 @@ class SizeClasses:
         self.percent = percent
         self.lowest = [1]
 
-    def parts_of(self, size: int) -> list[tuple[int, int, int]]:
-        """(class, number of parts, spare parts) under which a set of this size can meet similar ones."""
+    def of(self, size: int) -> int:
         while self.lowest[-1] <= size:
             self.lowest.append(self.lowest[-1] * 100 // self.percent + 1)
-        own = bisect.bisect_right(self.lowest, size) - 1
-        return [(c, *self._parts(c)) for c in (own - 1, own) if c >= 0]
+        return bisect.bisect_right(self.lowest, size) - 1
+
 
-    def _parts(self, c: int) -> tuple[int, int]:
-        smaller = self.lowest[c + 1] - 1
-        both = smaller + smaller * 100 // self.percent
-        needed = both * (100 - self.percent) // (100 + self.percent) + 1
-        if needed == 1:
-            return 1, 0
-        empty = 1.4 * needed * math.exp(-smaller / needed)
-        spare = 1 + int(empty + 3 * math.sqrt(empty))
-        return needed + spare, spare
+def prefix_length(size, percent: int):
+    """How many shingles of a set, in any common order, hold one of each set similar to it."""
+    return size - -(-size * percent // 100) + 1
 
 
 def set_identity(shingles: np.ndarray) -> tuple[int, int]:
@@ -94,19 +90,29 @@ def set_identity(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(shingles ^ s).sum(dtype=np.uint64).astype(np.int64)) for s in _STEPS[:2])
 
 
-def part_signatures(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """One signature for each part of a set, for each size class it can meet others in."""
-    sums = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(mix(shingles ^ _STEPS[2]), out=sums[1:])
-    found = []
-    for c, parts, spare in classes.parts_of(len(shingles)):
-        numbers = np.arange(parts, dtype=np.uint64)
-        cuts = np.append(np.searchsorted(shingles, numbers * np.uint64((1 << 64) // parts - (parts == 1))), len(shingles))
-        cuts[0] = 0
-        signatures = mix(sums[cuts[1:]] - sums[cuts[:-1]] + numbers * _STEPS[3] + np.full(1, c, np.uint64) * _STEPS[4])
-        filled = cuts[1:] > cuts[:-1]
-        found.append(signatures[filled] if parts - filled.sum() <= spare else signatures)
-    return np.concatenate(found)
+def _count_slots(width: int):
+    def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column("text"), width):
+                np.add.at(counts, _slots(shingles), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], names=["slot", "n"])
+
+    return count_slots
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def slot_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall into each slot of the hash range."""
+    counted = texts.select("text").mapInArrow(_count_slots(width), "slot int, n long")
+    table = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # a row for each slot at most
+    counts = np.zeros(SLOTS, np.int64)
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return counts
 
 
 def _identify(width: int):
@@ -119,23 +125,26 @@ def _identify(width: int):
     return identify
 
 
-def _cut_into_parts(width: int, percent: int):
-    def cut_into_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, seen = SizeClasses(percent), set()
+def _prefixes(width: int, percent: int, slot_sizes: np.ndarray):
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, classes = set(), SizeClasses(percent)
         for batch in batches:
-            nodes, parts = [], []
+            nodes, found = [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 identity = set_identity(shingles)
-                if len(shingles) and identity not in seen:  # exact copies need no parts of their own
+                if len(shingles) and identity not in seen:  # exact copies need no prefix of their own
                     seen.add(identity)
+                    from_rare = np.argsort(slot_sizes[_slots(shingles)], kind="stable")
                     nodes.append(identity[0])
-                    parts.append(part_signatures(shingles, classes).view(np.int64))
+                    prefix = shingles[from_rare[: prefix_length(len(shingles), percent)]]
+                    own = classes.of(len(shingles))
+                    found += [mix(prefix + np.full(1, c, np.uint64) * _STEPS[3]).view(np.int64) for c in (own, own + 1)]
             if nodes:
-                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), lists], names=["node", "parts"])
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)[::2]
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), lists], names=["node", "prefix"])
 
-    return cut_into_parts
+    return prefixes
 
 
 def _member_sets(width: int):
@@ -169,7 +178,7 @@ def prefix_join(sets: list[np.ndarray], percent: int) -> np.ndarray:
     prefixes: list[np.ndarray] = []
     for i in np.argsort(n, kind="stable"):
         ordered = np.sort(codes[starts[i] : starts[i + 1]])
-        prefix = ordered[: n[i] - -(-n[i] * percent // 100) + 1]
+        prefix = ordered[: prefix_length(n[i], percent)]
         group = groups.setdefault((int(n[i]), prefix.tobytes()), len(members))
         if group == len(members):
             members.append([])
@@ -234,10 +243,11 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_s
     )
     key = ["n_shingles", "set_a", "set_b"]
     classes = rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    ordered = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    prefixes = _prefixes(width, percent, slot_counts(texts, width))
     meeting = (
-        texts.select("text").mapInArrow(_cut_into_parts(width, percent), "node long, parts array<long>")
-        .select("node", F.explode("parts").alias("part"))
+        texts.select("text").mapInArrow(prefixes, "node long, prefix array<long>")
+        .select("node", F.explode("prefix").alias("shingle"))
         .select(F.col("node").alias("a"), F.first("node").over(ordered).alias("b")).where("a <> b")
     )
     clusters = materialize(connected_components(meeting), "shingle-clusters")
