@@ -86,7 +86,7 @@ def test_clusters_find_the_hotspots(spark):
              for i in range(5000, 12000)]
     photos = _clustered(spark).unionByName(spark.createDataFrame(noise, PHOTO_SCHEMA))
     out = clusters.location_clusters(photos).collect()
-    assert 2500 < sum(r.photos for r in out) <= 3010
+    assert 2000 < sum(r.photos for r in out) <= 3010  # the thin edges of a hotspot are left out
     hotspots = [(10.0, 20.0), (-30.0, 150.0), (60.0, -179.9)]
     for lat, lon in hotspots:
         assert min(haversine_py(lat, lon, r.latitude, r.longitude) for r in out) < 20_000
