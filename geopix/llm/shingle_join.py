@@ -228,7 +228,7 @@ def _join_block(percent: int):
     return join_block
 
 
-def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 4_000) -> DataFrame:
+def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 2_000) -> DataFrame:
     """Groups of documents connected by links between similar texts.
 
     Words are blank-separated, with A-Z as a-z.  Returns one row per input row:
