@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 _LIBRARY = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+#: Python workers live on between tasks; with these settings they give large arrays back as soon as they are freed.
+_WORKER_MEMORY = {"MALLOC_MMAP_THRESHOLD_": "262144", "MALLOC_TRIM_THRESHOLD_": "262144", "ARROW_DEFAULT_MEMORY_POOL": "system"}
+
 #: Java pattern of one word: a run of anything but space and control characters 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -22,6 +25,7 @@ def read_llm_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     workers = spark.sparkContext.environment
     if _LIBRARY not in workers.get("PYTHONPATH", "").split(os.pathsep):
         workers["PYTHONPATH"] = os.pathsep.join(filter(None, [_LIBRARY, workers.get("PYTHONPATH")]))
+    workers |= {name: value for name, value in _WORKER_MEMORY.items() if name not in workers}
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

@@ -13,8 +13,9 @@ equal prefix and size form one group, prefixes are indexed by group, pairs of
 groups are filtered by size, and only then are the members of the remaining
 groups verified on their whole sets.  A pair that earlier links already connect
 needs no check, so a large group of near copies costs about one check per
-member, not one per pair.  A cluster too large for one task is dealt into
-blocks, and every pair of blocks is a task of its own.
+member, not one per pair.  A cluster too large for one task is cut by size class,
+each set going to its own class and the next, and what is still too large is
+dealt into blocks, every pair of blocks being a task of its own.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 
+#: Shingles of other sets that one set is compared with at a time.
+VERIFIED_AT_ONCE = 1 << 18
+
 
 def shingle_sets(column, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text of an Arrow column.
@@ -115,12 +119,14 @@ def slot_counts(texts: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
-def _identify(width: int):
+def _identify(width: int, percent: int):
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = SizeClasses(percent)
         for batch in batches:
-            found = [(len(s), *set_identity(s)) for s in shingle_sets(batch.column("text"), width)]
-            numbers = [pa.array([f[k] for f in found], pa.int64()) for k in range(3)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers], names=["doc_id", "n_shingles", "set_a", "set_b"])
+            found = [(len(s), classes.of(len(s)), *set_identity(s)) for s in shingle_sets(batch.column("text"), width)]
+            numbers = [pa.array([f[k] for f in found], pa.int64()) for k in range(4)]
+            names = ["doc_id", "n_shingles", "size_class", "set_a", "set_b"]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers], names=names)
 
     return identify
 
@@ -154,9 +160,9 @@ def _member_sets(width: int):
             sets = list(shingle_sets(batch.column("text"), width))
             # A doc_id may stand for several texts; only the one that was asked for counts.
             keep = [set_identity(s) == w for s, w in zip(sets, wanted)]
-            table = batch.select(["node", "cluster", "blocks"]).filter(pa.array(keep, pa.bool_()))
+            table = batch.select(["node", "places"]).filter(pa.array(keep, pa.bool_()))
             content = pa.array([s.tobytes() for s, k in zip(sets, keep) if k], pa.binary())
-            yield pa.RecordBatch.from_arrays([*table.columns, content], names=["node", "cluster", "blocks", "content"])
+            yield pa.RecordBatch.from_arrays([*table.columns, content], names=["node", "places", "content"])
 
     return member_sets
 
@@ -168,10 +174,11 @@ def prefix_join(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """
     n = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(n)])
-    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(counts), np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    codes = rank[codes]
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    rank = np.empty(len(counts), np.int32)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
+    codes = np.concatenate([rank[np.searchsorted(values, s)] for s in sets])
+    unshared = np.count_nonzero(counts == 1)  # codes below this one stand in a single set
 
     groups: dict[tuple[int, bytes], int] = {}
     members: list[list[int]] = []
@@ -190,6 +197,11 @@ def prefix_join(sets: list[np.ndarray], percent: int) -> np.ndarray:
     index: dict[int, list[int]] = {}
 
     def verify(i: int, others: np.ndarray) -> None:
+        pieces = np.cumsum(n[others]) // VERIFIED_AT_ONCE
+        for piece in np.split(others, np.flatnonzero(np.diff(pieces)) + 1):
+            verify_piece(i, piece)
+
+    def verify_piece(i: int, others: np.ndarray) -> None:
         others = others[root[others] != root[i]]
         if not len(others):
             return
@@ -207,7 +219,7 @@ def prefix_join(sets: list[np.ndarray], percent: int) -> np.ndarray:
     for group, prefix in enumerate(prefixes):  # from small sets to large ones
         size = n[members[group][0]]
         near: set[int] = set()
-        for token in prefix.tolist():
+        for token in prefix[prefix >= unshared].tolist():
             entries = index.setdefault(token, [])
             near.update(entries)
             entries.append(group)
@@ -228,7 +240,29 @@ def _join_block(percent: int):
     return join_block
 
 
-def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 2_000) -> DataFrame:
+def _with_places(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each member once, with the parts of its cluster where it meets others and the number of blocks of each part.
+
+    A cluster of up to two blocks is a single part.  A larger one has a part for each
+    size class; a set belongs to those of its own class and of the next, so
+    similar sets share one.
+    """
+    members = materialize(members, "shingle-members")
+    sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("cluster_size"))
+    whole = F.col("cluster_size") <= 2 * block_shingles
+    parts = members.join(broadcast_if_small(sizes), "cluster").withColumn(
+        "part", F.explode(F.when(whole, F.array(F.lit(-1).cast("long"))).otherwise(F.array("size_class", F.col("size_class") + 1)))
+    )
+    size = F.sum("n_shingles")
+    blocks = parts.groupBy("cluster", "part").agg(
+        F.when(size <= 2 * block_shingles, 1).otherwise(F.ceil(size / block_shingles)).cast("long").alias("blocks")
+    )
+    placed = parts.join(broadcast_if_small(blocks), ["cluster", "part"])
+    places = F.collect_list(F.struct("cluster", "part", "blocks")).alias("places")  # two at most
+    return materialize(placed.groupBy("node", "id", "set_a", "set_b").agg(places), "shingle-places")
+
+
+def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = 2_000_000) -> DataFrame:
     """Groups of documents connected by links between similar texts.
 
     Words are blank-separated, with A-Z as a-z.  Returns one row per input row:
@@ -236,13 +270,19 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_s
     reachable by links, itself included.  Texts without words and null texts have
     no shingles and no links.  Other columns are ignored.  Repeated rows are
     copies of each other; a null ``doc_id`` never names a group that has another.
+    ``block_shingles`` bounds the memory of a task: it holds two blocks of about that size.
     """
     texts = documents.select("doc_id", "text")
     rows = materialize(
-        texts.mapInArrow(_identify(width), "doc_id long, n_shingles long, set_a long, set_b long"), "shingle-sets"
+        texts.mapInArrow(
+            _identify(width, percent), "doc_id long, n_shingles long, size_class long, set_a long, set_b long"
+        ),
+        "shingle-sets",
     )
     key = ["n_shingles", "set_a", "set_b"]
-    classes = rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    classes = rows.where("n_shingles > 0").groupBy(*key, "size_class").agg(
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")
+    )
     ordered = Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     prefixes = _prefixes(width, percent, slot_counts(texts, width))
     meeting = (
@@ -250,23 +290,21 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_s
         .select("node", F.explode("prefix").alias("shingle"))
         .select(F.col("node").alias("a"), F.first("node").over(ordered).alias("b")).where("a <> b")
     )
-    clusters = materialize(connected_components(meeting), "shingle-clusters")
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_sets)).alias("blocks"))
-    members = clusters.join(broadcast_if_small(blocks), "component").select(
-        "node", F.col("component").alias("cluster"), "blocks"
-    ).join(classes.select(F.col("set_a").alias("node"), "id", "set_a", "set_b"), "node")
-    members = materialize(members, "shingle-members")
+    clusters = connected_components(meeting).select("node", F.col("component").alias("cluster"))
+    members = _with_places(clusters.join(classes.withColumn("node", F.col("set_a")), "node"), block_shingles)
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pair = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(block, other).alias("x"), F.greatest(block, other).alias("y"))
+    others = F.filter(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (other != block) | (F.col("blocks") == 1)
     )
+    pairs = F.transform(others, lambda other: F.struct(F.least(block, other).alias("x"), F.greatest(block, other).alias("y")))
     linked = (
         texts.join(broadcast_if_small(members), F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("text", "node", "cluster", "blocks", "set_a", "set_b")
-        .mapInArrow(_member_sets(width), "node long, cluster long, blocks long, content binary")
-        .withColumn("pair", F.explode(pair))
-        .groupBy("cluster", "pair").applyInPandas(_join_block(percent), "a long, b long")
+        .select("text", "node", "places", "set_a", "set_b")
+        .mapInArrow(_member_sets(width), f"node long, places {members.schema['places'].dataType.simpleString()}, content binary")
+        .select("node", "content", F.inline("places"))
+        .withColumn("pair", F.explode(pairs))
+        .groupBy("cluster", "part", "pair").applyInPandas(_join_block(percent), "a long, b long")
     )
     components = connected_components(linked)
     named = (

@@ -48,10 +48,10 @@ def brute_force_groups(rows, width, percent):
     return sorted((rows[i][0], len(sets[i]), least[group[i]]) for i in range(len(rows)))
 
 
-@pytest.mark.parametrize("width, percent, block_sets", [(3, 90, 4000), (5, 80, 7)])
-def test_near_copies_equal_brute_force(spark, table, width, percent, block_sets):
+@pytest.mark.parametrize("width, percent, block_shingles", [(3, 90, 2_000_000), (5, 80, 300)])
+def test_near_copies_equal_brute_force(spark, table, width, percent, block_shingles):
     rows = [(100 - i, t) for i, t in enumerate(random_texts(width, 80))]
-    found = near_copies(table(rows), width, percent, block_sets).collect()
+    found = near_copies(table(rows), width, percent, block_shingles).collect()
     assert sorted(tuple(r) for r in found) == brute_force_groups(rows, width, percent)
 
 
