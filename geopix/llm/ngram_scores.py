@@ -1,16 +1,16 @@
 """Stupid-backoff scores of all documents under a word pair model of the corpus.
 
-The score of a word after another is the share of that pair among all pairs
-with the same first word, counted in the other documents; where no other
-document has the pair, it is 0.4 times the word's share of the corpus.
-
-Counts and lookups meet by hash.  Each document's distinct word pairs are dealt
-into buckets by their first word, packed into arrays; a bucket counts its pairs,
-looks every document's pairs up in those counts, and returns packed sums, which
-are added up for some hundred documents at a time.  First words so frequent that their
-pairs would overfill a bucket are dealt by the whole pair.  Word counts stand in a
-hashed table of fixed size that is broadcast: rare words may share a counter,
-frequent words dominate theirs.
+The score of a word after another is the number of times the pair stands in the
+other documents, divided by the first word's count in the corpus; where no other
+document has the pair, it is 0.4 times the word's share of the corpus.  All
+counts are exact at every size of the corpus.
+
+Documents are read in slices.  The distinct words and pairs of a slice, known by
+64-bit hashes and already counted within it, are dealt by ranges of the hash into buckets.  A
+bucket holds all counts of its words and pairs; it adds them up and answers each
+slice with the totals it asked for, and the slice's documents are scored from
+these.  A word or pair comes once from each slice, however frequent it is, so no
+bucket is larger than the others.
 """
 
 from __future__ import annotations
@@ -23,99 +23,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopix.llm.mixing import word_count
 from geopix.llm.words import BLANK_SEPARATED, hash_words, mix, row_slices, text_bytes
 
-COUNTER_BITS = 18
+SLICE_BYTES = 1 << 22
 BACKOFF = 0.4
 _START = np.uint64(0x5EED0FA11C0DE5)  # stands before the first word of a text
-_LOW = np.uint64(0xFFFFFFFF)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    for batch in batches:
-        for column in row_slices(batch.column("text")):
-            words, _ = hash_words(*text_bytes(column), BLANK_SEPARATED)
-            counts += np.bincount((words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts))
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], names=["slot", "n"])
-
-
-def _slots(words: np.ndarray) -> np.ndarray:
-    """Counters of words known by the upper half of their hashes."""
-    return (words >> np.uint64(32 - COUNTER_BITS)).astype(np.int64)
-
-
-def _deal_pairs(buckets: int, frequent: np.ndarray):
-    def deal_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["bucket", "row", "ids", "words", "document", "pair", "times"]
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_DEALT = "bucket long, slice long, ids array<long>, sizes array<long>, text binary, grams binary, counts binary"
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small 64-bit numbers with all their lowest bytes first, which compresses well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+class SliceGrams:
+    """The distinct words and pairs of a slice of texts, as hashes (``grams``, words first) with their ``counts``."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, buckets: int):
+        words, rows = hash_words(data, offsets, BLANK_SEPARATED)
+        self.n_words = np.diff(rows)
+        known, number = np.unique(np.append(words, _START), return_inverse=True)
+        number, start = number[:-1], number[-1]
+        before = np.append(start, number[:-1])[: len(number)]
+        before[rows[:-1][self.n_words > 0]] = start
+        counts = np.bincount(number, minlength=len(known))
+        counts[start] += np.count_nonzero(self.n_words)
+        pairs, self.pair, times = np.unique(before * len(known) + number, return_inverse=True, return_counts=True)
+        self.first, self.second = np.divmod(pairs, len(known))
+        self.grams = np.concatenate([known, mix(known[self.first] * _FACTORS[0] + known[self.second] * _FACTORS[1])])
+        self.counts = np.concatenate([counts, times])
+        order = np.argsort(self.grams)
+        bucket = ((self.grams[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        #: Places in ``grams`` of what each bucket gets, by rising hash.
+        self.dealt = dict(zip(bucket[cuts].tolist(), np.split(order, cuts[1:])))
+
+    def log_scores(self, totals: np.ndarray, corpus_words: int) -> np.ndarray:
+        """Sum of the words' log scores for each text, from the corpus counts of ``grams``."""
+        of_word, of_pair = np.split(totals, [len(totals) - len(self.first)])
+        document = np.repeat(np.arange(len(self.n_words)), self.n_words)
+        own, times = np.unique(document * max(len(of_pair), 1) + self.pair, return_counts=True)
+        document, pair = np.divmod(own, max(len(of_pair), 1))
+        others = of_pair[pair] - times
+        backoff = BACKOFF * of_word[self.second[pair]] / max(corpus_words, 1)
+        score = np.where(others > 0, others / of_word[self.first[pair]], backoff)
+        return np.bincount(document, np.log(score) * times, len(self.n_words))
+
+
+def _deal_grams(buckets: int):
+    def deal_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = [("bucket", pa.int64()), ("slice", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+                  ("text", pa.binary()), ("grams", pa.binary()), ("counts", pa.binary())]
         for batch in batches:
             rows, ids, begin = batch.column("row").to_numpy(), batch.column("doc_id"), 0
-            for column in row_slices(batch.column("text")):
-                words, offsets = hash_words(*text_bytes(column), BLANK_SEPARATED)
-                first = np.concatenate([[_START], words[:-1]]) if len(words) else words
-                first[offsets[:-1][np.diff(offsets) > 0]] = _START
-                pairs = (first & ~_LOW) | (words >> np.uint64(32))
-                own = [np.unique(pairs[a:b], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
-                document = np.repeat(np.arange(len(own), dtype=np.int32), [len(p) for p, _ in own])
-                pair = np.concatenate([p for p, _ in own])
-                times = np.concatenate([t for _, t in own]).astype(np.int32)
-                key = np.where(frequent[_slots(pair >> np.uint64(32))], pair, pair >> np.uint64(32))
-                bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                out = [(int(rows[begin] % buckets), int(rows[begin]), ids.slice(begin, len(own)).to_pylist(), np.diff(offsets).tolist(), b"", b"", b"")]
-                for k in np.flatnonzero(np.diff(cuts)).tolist():
-                    part = order[cuts[k] : cuts[k + 1]]
-                    out.append((k, int(rows[begin]), None, None, document[part].tobytes(), pair[part].tobytes(), times[part].tobytes()))
-                types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-                begin += len(own)
-
-    return deal_pairs
-
-
-def _score_bucket(shared):
-    def score_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        counts, frequent = shared.value
-        total = counts.sum()
-        heads, packed = rows[rows["ids"].notna()], rows[rows["ids"].isna()]
-        found = [heads[["row", "ids", "words"]].assign(document=b"", log_sum=b"")]
-        if len(packed):
-            pair = np.frombuffer(b"".join(packed["pair"]), np.uint64)
-            times = np.frombuffer(b"".join(packed["times"]), np.int32)
-            document = np.frombuffer(b"".join(packed["document"]), np.int32)
-            _, number = np.unique(pair, return_inverse=True)
-            others = np.bincount(number, times)[number] - times
-            first = pair >> np.uint64(32)
-            _, number = np.unique(first, return_inverse=True)
-            after = np.where(frequent[_slots(first)], counts[_slots(first)], np.bincount(number, times)[number])
-            backoff = BACKOFF * counts[_slots(pair & _LOW)] / total
-            score = np.log(np.where(others > 0, others / after, backoff)) * times
-            # Documents stand in order within each packed row.
-            starts = np.concatenate([[0], np.cumsum(packed["document"].str.len() // 4)])
-            change = np.append(True, np.diff(document) != 0)
-            change[starts[:-1]] = True
-            change = np.flatnonzero(change)
-            sums, document = np.add.reduceat(score, change), document[change]
-            cuts = np.searchsorted(change, starts)
-            found.append(pd.DataFrame({
-                "row": packed["row"].to_numpy(), "ids": None, "words": None,
-                "document": [document[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                "log_sum": [sums[a:b].astype(np.float32).tobytes() for a, b in zip(cuts, cuts[1:])],
-            }))
-        return pd.concat(found, ignore_index=True)
-
-    return score_bucket
-
-
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """All sums of the documents that were read together."""
-    head = rows[rows["ids"].notna()].iloc[0]
-    document = np.frombuffer(b"".join(rows["document"]), np.int32)
-    sums = np.bincount(document, np.frombuffer(b"".join(rows["log_sum"]), np.float32), len(head["words"]))
-    ids = pd.array([None if pd.isna(i) else int(i) for i in head["ids"]], "Int64")
-    return pd.DataFrame({"doc_id": ids, "n_words": head["words"], "log_score": sums})
+            for column in row_slices(batch.column("text"), SLICE_BYTES):
+                data, offsets = text_bytes(column)
+                found, number = SliceGrams(data, offsets, buckets), int(rows[begin])
+                text = pa.compress(data.tobytes(), codec="zstd", asbytes=True)
+                out = [(number % buckets, number, ids.slice(begin, len(column)).to_pylist(), np.diff(offsets).tolist(), text, None, None)]
+                out += [(k, number, None, None, None, _pack(np.diff(found.grams[places], prepend=np.uint64(0))), _pack(found.counts[places]))
+                        for k, places in found.dealt.items()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*out), schema)], names=[n for n, _ in schema])
+                begin += len(column)
+
+    return deal_grams
+
+
+def _count_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a bucket, with counts in the corpus in place of those in the slice."""
+    asked = rows["grams"].notna()
+    if asked.any():
+        packed = rows.loc[asked, "grams"]
+        _, number = np.unique(np.concatenate([np.cumsum(_unpack(g)) for g in packed]), return_inverse=True)
+        counts = np.concatenate([_unpack(c) for c in rows.loc[asked, "counts"]])
+        totals = np.zeros(number.max() + 1, np.int64)
+        np.add.at(totals, number, counts)
+        ends = np.cumsum(packed.str.len() // 8)
+        rows.loc[asked, "counts"] = pd.Series([_pack(c) for c in np.split(totals[number], ends[:-1])], packed.index, object)
+    return rows.drop(columns="grams")
+
+
+def _score_slice(buckets: int, corpus_words: int):
+    def score_slice(rows: pd.DataFrame) -> pd.DataFrame:
+        head = rows[rows["ids"].notna()].iloc[0]
+        offsets = np.concatenate([[0], np.cumsum(head["sizes"])]).astype(np.int64)
+        data = np.frombuffer(pa.decompress(head["text"], int(offsets[-1]), codec="zstd", asbytes=True), np.uint8)
+        found = SliceGrams(data, offsets, buckets)
+        totals = np.zeros(len(found.grams), np.int64)
+        answers = rows[rows["counts"].notna()]
+        for bucket, counts in zip(answers["bucket"], answers["counts"]):
+            totals[found.dealt[bucket]] = _unpack(counts)
+        ids = pd.array([None if pd.isna(i) else int(i) for i in head["ids"]], "Int64")
+        return pd.DataFrame({"doc_id": ids, "n_words": found.n_words, "log_score": found.log_scores(totals, corpus_words)})
+
+    return score_slice
 
 
 def score_documents(documents: DataFrame, pairs_per_bucket: int = 2_000_000) -> DataFrame:
@@ -125,26 +132,14 @@ def score_documents(documents: DataFrame, pairs_per_bucket: int = 2_000_000) ->
     perplexity.  Repeated rows count as other documents of each other.  An empty
     table gives an empty result.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
-    table = texts.select("text").mapInArrow(_count_words, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-    buckets = int(counts.sum() // pairs_per_bucket) + 1
-    frequent = counts > counts.sum() / (8 * buckets)
-    # The start of a text comes before every first word, so its pairs are dealt like a frequent word's.
-    start = int(_START >> np.uint64(64 - COUNTER_BITS))
-    frequent[start] = True
-    counts[start] += texts.count()
-    shared = spark.sparkContext.broadcast((counts, frequent))
+    corpus_words = texts.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
+    buckets = corpus_words // pairs_per_bucket + 1
     sums = (
         texts.withColumn("row", F.monotonically_increasing_id())
-        .mapInArrow(_deal_pairs(buckets, frequent),
-                    "bucket long, row long, ids array<long>, words array<long>, document binary, pair binary, times binary")
-        .groupBy("bucket").applyInPandas(
-            _score_bucket(shared), "row long, ids array<long>, words array<long>, document binary, log_sum binary"
-        )
-        .groupBy("row").applyInPandas(_add_up, "doc_id long, n_words long, log_score double")
+        .mapInArrow(_deal_grams(buckets), _DEALT)
+        .groupBy("bucket").applyInPandas(_count_bucket, _DEALT.replace("grams binary, ", ""))
+        .groupBy("slice").applyInPandas(_score_slice(buckets, corpus_words), "doc_id long, n_words long, log_score double")
     )
     return sums.select(
         "doc_id", "n_words", "log_score", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity")

@@ -72,26 +72,35 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["component"] for r in connected_components(links).collect()} == {**dict.fromkeys(range(41), 0), 90: 90, 91: 90}
 
 
-def test_backoff_scores_equal_direct_counts(spark, table):
-    rows = [(i, t) for i, t in enumerate(["the cat sat on the mat", "the cat sat", "The dog", None, "", "the cat sat"])]
-    pairs, after, single = Counter(), Counter(), Counter()
+def direct_scores(rows):
+    """Log score of each text, counted word by word."""
+    pairs, single = Counter(), Counter()
     for _, text in rows:
         w = words(text)
-        single.update(w)
+        single.update(["^", *w] if w else [])
         pairs.update(zip(["^", *w], w))
-        after.update(["^", *w][:-1])
-    after["the"] = single["the"]  # a frequent word's pairs are divided by its count
-    total = sum(single.values())
-    found = {r["doc_id"]: r for r in score_documents(table(rows)).collect()}
+    total = sum(single.values()) - single["^"]
+    return [
+        sum(n * math.log((pairs[p] - n) / single[p[0]] if pairs[p] > n else 0.4 * single[p[1]] / total)
+            for p, n in Counter(zip(["^", *words(text)], words(text))).items())
+        for _, text in rows
+    ]
+
+
+@pytest.mark.parametrize("pairs_per_bucket", [2_000_000, 7])
+def test_backoff_scores_equal_direct_counts(spark, table, pairs_per_bucket):
+    rows = [(i, t) for i, t in enumerate(["the cat sat on the mat", "the cat sat", "The dog", None, "", "the cat sat"])]
+    found = {r["doc_id"]: r for r in score_documents(table(rows), pairs_per_bucket).collect()}
     assert len(found) == len(rows)
-    for i, text in rows:
-        w = words(text)
-        own = Counter(zip(["^", *w], w))
-        least = sum(n * math.log((pairs[p] - n) / len(rows) if pairs[p] > n and p[0] == "^" else
-                                 (pairs[p] - n) / max(after[p[0]], single[p[0]]) if pairs[p] > n else 0.4 * single[p[1]] / (total + len(rows)))
-                    for p, n in own.items())
-        assert found[i]["n_words"] == len(w)
-        assert found[i]["log_score"] == pytest.approx(least, abs=0.3 * max(1, len(w)))
-        assert (found[i]["perplexity"] is None) == (not w)
+    for (i, text), score in zip(rows, direct_scores(rows)):
+        assert found[i]["n_words"] == len(words(text))
+        assert found[i]["log_score"] == pytest.approx(score, abs=1e-9)
+        assert (found[i]["perplexity"] is None) == (not words(text))
     assert found[1]["log_score"] > found[2]["log_score"]  # copies are known from each other
     assert score_documents(table([])).collect() == []
+
+
+def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark, table):
+    rows = [(i, " ".join(f"w{k}" for k in range(5000 * i, 5000 * i + 5001))) for i in range(80)]
+    found = {r["doc_id"]: r["log_score"] for r in score_documents(table(rows), 50_000).collect()}
+    assert [found[i] for i, _ in rows] == pytest.approx(direct_scores(rows), rel=1e-9)
