@@ -6,8 +6,9 @@ share.  Scores are divided by the score an item has with its own text, so 1
 means that all its terms are there.  Every passage of every document is
 queried: a sum of each term's greatest impact bounds what a passage can reach,
 and where that is enough, block-max WAND finds all items above the threshold.
-An item counts as leaked when the document also repeats the word sequences of
-its question and of its answer.
+An item counts as leaked when the document also repeats its question and its
+answer, as word sequences or word by word at one place.  One changed word never
+hides an item.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,37 @@ def word_runs(words: np.ndarray, length: int = RUN) -> np.ndarray:
     return mix(sums)
 
 
+def aligned_words(text: list[int], item: list[int]) -> np.ndarray:
+    """Which words of ``item`` stand in order in the part of ``text`` around their longest common run."""
+    found, slack = np.zeros(len(item), bool), len(item) // 4 + 2
+    run = SequenceMatcher(None, text, item, autojunk=False).find_longest_match()
+    begin = run.a - run.b
+    part = text[max(begin - slack, 0) : begin + len(item) + slack]
+    for block in SequenceMatcher(None, part, item, autojunk=False).get_matching_blocks():
+        found[block.b : block.b + block.size] = True
+    return found
+
+
+def aligned_shares(text: np.ndarray, item: np.ndarray) -> tuple[float, float]:
+    """Shares of the item's question and answer words found at the place in ``text`` that fits both best."""
+    last = max(3, len(item) // 4)  # of three words, one may differ
+    ways = aligned_words(text.tolist(), item.tolist())[None]
+    if len(item) <= min(STRIDE, len(text)):  # in short items, repeated words can lead the longest run astray
+        ways = np.concatenate([ways, np.lib.stride_tricks.sliding_window_view(text, len(item)) == item])
+    question, answer = ways[:, :-last].mean(axis=1), ways[:, -last:].mean(axis=1)
+    best = np.minimum(question, answer).argmax()
+    return question[best], answer[best]
+
+
+def greatest_loss(pairs: np.ndarray, counts: np.ndarray, impacts: np.ndarray) -> float:
+    """The most impact that one changed word takes from a segment; ``pairs`` are its terms in order, by number."""
+    once = np.where(counts[pairs] == 1, impacts[pairs], 0.0)
+    lost = np.append(once, 0.0) + np.append(0.0, once)
+    twins = (pairs[1:] == pairs[:-1]) & (counts[pairs[1:]] == 2)
+    lost[1:-1] += np.where(twins, impacts[pairs[1:]], 0.0)
+    return float(lost.max())
+
+
 @dataclass
 class Postings:
     """Segments that hold one term, in order, with their impacts and the greatest impact of each block."""
@@ -56,7 +89,7 @@ class ItemIndex:
 
     def __init__(self, ids: list[int | None], texts: list[str | None], k1: float = 1.2, b: float = 0.75):
         words, rows = hash_words(*text_bytes(pa.array(texts, pa.string())), ALPHANUMERIC)
-        self.ids, self.questions, self.answers, self.lengths = [], [], [], []
+        self.ids, self.questions, self.answers, self.words = [], [], [], []
         self.item_of: list[int] = []
         segments = []
         for item_id, begin, end in zip(ids, rows[:-1], rows[1:]):
@@ -72,16 +105,21 @@ class ItemIndex:
                 segments.append(segment)
                 self.item_of.append(len(self.ids))
             self.ids.append(item_id)
-            self.lengths.append(len(own))
+            self.words.append(own)
         found = [np.unique(word_runs(s, 2), return_counts=True) for s in segments]
         terms, held = np.unique(np.concatenate([t for t, _ in found] or [np.empty(0, np.uint64)]), return_counts=True)
         rarity = dict(zip(terms.tolist(), np.log1p((len(segments) - held + 0.5) / (held + 0.5)).tolist()))
         mean = np.mean([len(s) for s in segments]) if segments else 1.0
         self.postings: dict[int, Postings] = {}
+        #: Share of its impact at which a segment scores 1; below 1 where one changed word could take over half.
+        self.needed: list[float] = []
         for number, (terms_of, counts) in enumerate(found):
             norm = k1 * (1 - b + b * len(segments[number]) / mean)
             impacts = np.array([rarity[t] for t in terms_of.tolist()]) * counts * (k1 + 1) / (counts + norm)
-            for term, impact in zip(terms_of.tolist(), (impacts / impacts.sum()).tolist()):
+            impacts /= impacts.sum()
+            loss = greatest_loss(np.searchsorted(terms_of, word_runs(segments[number], 2)), counts, impacts)
+            self.needed.append(min(1.0, 1.999 * (1 - loss)))
+            for term, impact in zip(terms_of.tolist(), (impacts / self.needed[-1]).tolist()):
                 p = self.postings.setdefault(term, Postings())
                 if len(p.segments) % _BLOCK == 0:
                     p.block_max.append(0.0)
@@ -138,12 +176,12 @@ class ItemIndex:
                 score = sum(c[2].impacts[c[1]] for c in cursors[: pivot + 1])
                 if score >= threshold:
                     item = self.item_of[target]
-                    found[item] = max(found.get(item, 0.0), score)
+                    found[item] = max(found.get(item, 0.0), score * self.needed[target])
                 for cursor in cursors[: pivot + 1]:
                     forward(cursor, target + 1)
 
     def matches(self, texts: pd.Series, threshold: float, overlap: float) -> pd.DataFrame:
-        """Leaked items of each text: parallel lists of ids, scores, and shares of word runs found."""
+        """Leaked items of each text: parallel lists of ids, scores, and shares of question and answer found."""
         parts = [self._slice_matches(part, threshold, overlap) for part in row_slices(texts)]
         return pd.concat(parts, ignore_index=True) if parts else self._slice_matches(pa.array([], pa.string()), threshold, overlap)
 
@@ -158,10 +196,14 @@ class ItemIndex:
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for i in np.flatnonzero(reach[end] - reach[begin] >= threshold - 1e-6):
             for item, score in self.search(pairs[begin[i] : end[i] - 1], threshold).items():
-                length = self.lengths[item]
-                around = word_runs(words[max(begin[i] - length, rows[row[i]]) : min(end[i] + length, rows[row[i] + 1])])
+                length = len(self.words[item])
+                near = words[max(begin[i] - length, rows[row[i]]) : min(end[i] + length, rows[row[i] + 1])]
+                around = word_runs(near)
                 question = np.isin(self.questions[item], around).mean()
                 answer = np.isin(self.answers[item], around).mean()
+                if question < 1 or answer < 1:
+                    aligned = aligned_shares(near, self.words[item])
+                    question, answer = max(question, aligned[0]), max(answer, aligned[1])
                 if question >= overlap and answer >= overlap:
                     found[row[i]][item] = max(found[row[i]].get(item, (0.0,)), (score, question, answer))
         return pd.DataFrame({
@@ -196,8 +238,8 @@ def leaked_items(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``;
     other columns are ignored.  Returns ``doc_id``, ``item_id``, ``score`` (share of
-    the item's BM25 weight in the best passage) and the shares of the question's
-    and the answer's five-word runs.  Null texts and items of under five words
+    the item's BM25 weight in the best passage) and the shares of the question
+    and of the answer that are found, in five-word runs or in aligned words, whichever is more.  Null texts and items of under five words
     match nothing; repeated documents are reported each, repeated items once for
     each row of theirs.
     """

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopix.llm.chat import format_conversations, parse_transcript
-from geopix.llm.decontamination import leaked_items, without_leaks
+from geopix.llm.decontamination import ItemIndex, leaked_items, without_leaks
 from geopix.llm.fingerprints import combine, fingerprint_texts, likeness_of
 from geopix.llm.language import language_of, train_language_model
 from geopix.llm.licenses import patience_alignment, scan_licenses
@@ -121,6 +121,17 @@ def test_leaked_items(spark, table):
     assert leaked_items(documents, benchmark.limit(0)).collect() == []
 
 
+def test_items_with_any_one_word_changed_are_found():
+    rng = np.random.default_rng(3)
+    text = lambda n: [f"w{k}" for k in rng.integers(0, 500, n)]
+    items = [text(n) for n in (5, 6, 7, 9, 12, 20, 43, 49, 130)] + ["a b a b a".split(), "x y y y z".split()]
+    index = ItemIndex(list(range(len(items))), [" ".join(i) for i in items])
+    changed = [(k, text(60) + item[:place] + ["other"] + item[place + 1 :] + text(60)) for k, item in enumerate(items) for place in range(len(item))]
+    found = index.matches(pd.Series([" ".join(t) for _, t in changed]), 0.5, 0.5)["item_id"]
+    assert [k in f for (k, _), f in zip(changed, found)] == [True] * len(changed)
+    assert not any(index.matches(pd.Series([" ".join(text(400)) for _ in range(50)]), 0.5, 0.5)["item_id"])
+
+
 def test_mix_meets_its_targets(spark, table):
     documents = table([(i, "w " * (i % 90)) for i in range(600)], source="a").unionByName(table([(i, "w " * 50) for i in range(300)], source="b"))
     documents = documents.unionByName(table([(None, "w w"), (1, None), (1, "")]))
