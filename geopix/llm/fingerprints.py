@@ -6,9 +6,10 @@ on order, so texts with the same paragraphs have the same fingerprint, and a
 paragraph is inserted or deleted by adding or subtracting its own fingerprint.
 
 The vector has two sections.  The first holds four 64-bit hashes of the exact
-paragraph; it decides equality.  The second holds 128 signed 16-bit counters,
+paragraph; it decides equality.  The second holds 128 signed 32-bit counters,
 to which each three-word shingle of the paragraph adds plus or minus one; the
-angle between two such sections estimates how much text is shared.
+angle between two such sections estimates how much text is shared.  No text
+that fits a row has enough words to overflow a counter.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from geopix.llm.words import BLANK_SEPARATED, LINES, hash_words, mix, row_slices
 
 COUNTERS = 128
 _EXACT = 4
-_WIDTH = 8 * _EXACT + 2 * COUNTERS
+_WIDTH = 8 * _EXACT + 4 * COUNTERS
 _SEEDS = np.random.default_rng(811).integers(1, 1 << 63, _EXACT, dtype=np.uint64)
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -51,7 +52,7 @@ def _vectors(column) -> tuple[np.ndarray, np.ndarray]:
     sign = np.where(counts, (shingles & np.uint64(1)).astype(np.int64) * 2 - 1, 0)
     row = np.repeat(np.arange(len(of_row) - 1), np.diff(of_row))
     lane = row * COUNTERS + (shingles >> np.uint64(64 - 7)).astype(np.int64)
-    counters = np.bincount(lane, sign, (len(of_row) - 1) * COUNTERS).astype(np.int64).astype(np.int16)
+    counters = np.bincount(lane, sign, (len(of_row) - 1) * COUNTERS).astype(np.int64).astype(np.int32)
     return exact, counters.reshape(-1, COUNTERS)
 
 
@@ -60,7 +61,7 @@ def fingerprint_texts(texts: pd.Series) -> pd.Series:
     found: list[str] = []
     for part in row_slices(texts):
         exact, counters = _vectors(part)
-        content = np.hstack([exact.astype("<u8").view(np.uint8), counters.astype("<i2").view(np.uint8)])
+        content = np.hstack([exact.astype("<u8").view(np.uint8), counters.astype("<i4").view(np.uint8)])
         found += [row.tobytes().hex() for row in content]
     return pd.Series(found, dtype=object)
 
@@ -68,7 +69,7 @@ def fingerprint_texts(texts: pd.Series) -> pd.Series:
 def _read(fingerprints: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     content = np.frombuffer(bytes.fromhex("".join(fingerprints)), np.uint8).reshape(-1, _WIDTH)
     exact = np.ascontiguousarray(content[:, : 8 * _EXACT]).view("<u8")
-    return exact, np.ascontiguousarray(content[:, 8 * _EXACT :]).view("<i2")
+    return exact, np.ascontiguousarray(content[:, 8 * _EXACT :]).view("<i4")
 
 
 def combine(one: str, other: str, sign: int = 1) -> str:
@@ -77,7 +78,7 @@ def combine(one: str, other: str, sign: int = 1) -> str:
     with np.errstate(over="ignore"):
         exact = a + b if sign > 0 else a - b
         counters = x + y if sign > 0 else x - y
-    return exact.astype("<u8").tobytes().hex() + counters.astype("<i2").tobytes().hex()
+    return exact.astype("<u8").tobytes().hex() + counters.astype("<i4").tobytes().hex()
 
 
 def likeness_of(one: pd.Series, other: pd.Series) -> pd.Series:

@@ -109,6 +109,13 @@ def test_fingerprints_add_up():
     assert near[0] == near[3] == 1 and near[1] < near[2] < 1
 
 
+def test_likeness_of_long_repetitive_texts():
+    line = "the same line again\n"
+    whole, half = fingerprint_texts(pd.Series([line * 70_000, line * 35_000 + "quite another line\n" * 35_000]))
+    assert 0.5 < likeness_of(pd.Series([whole]), pd.Series([half]))[0] < 1
+    assert combine(fingerprint_texts(pd.Series([line * 40_000]))[0], fingerprint_texts(pd.Series([line * 30_000]))[0]) == whole
+
+
 def test_leaked_items(spark, table):
     rng = np.random.default_rng(2)
     text = lambda n: " ".join(f"w{k}" for k in rng.integers(0, 500, n))
