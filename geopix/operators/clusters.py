@@ -5,7 +5,8 @@ collapsed to distinct points with a weight, so a spot holding a third of the
 table is one weighted row.  A cell with enough photos points to the fullest
 cell of the 3 x 3 block around it; following these pointers uphill leads each
 dense cell to a local peak, and the cells that share a peak are one cluster.
-Photos in sparse cells belong to none.
+A sparse cell that touches dense ones is the edge of the fullest one's cluster;
+photos in other sparse cells belong to none.
 
 ``city_from_location`` learns, per geohash cell at precisions 1..5, the
 most frequent city word of titled photos, and labels located photos without
@@ -30,25 +31,29 @@ def _unit(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
 
+def _seen_around(cells: DataFrame, precision: int, value: Column) -> DataFrame:
+    """(_gx, _gy, _own, _seen): ``value`` of each cell, at the cell itself (``_own``) and the eight around it."""
+    columns = F.lit(1 << lon_bits(precision))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    return cells.select("_gx", "_gy", value.alias("_seen"), F.explode(offsets).alias("_o")).select(
+        F.pmod(F.col("_gx") + F.col("_o.dx"), columns).alias("_gx"), (F.col("_gy") + F.col("_o.dy")).alias("_gy"),
+        ((F.col("_o.dx") == 0) & (F.col("_o.dy") == 0)).alias("_own"), "_seen",
+    )
+
+
 def _peaks(cells: DataFrame, precision: int) -> DataFrame:
     """(_cell, cluster_id): the local peak that each of ``cells`` (_gx, _gy, _n) climbs to.
 
     Every round doubles the length of the climb, so a chain of n cells takes
     about log2(n) rounds; they end when no pointer moves any more.
     """
-    columns = F.lit(1 << lon_bits(precision))
     packed = F.col("_gx") * F.lit(1 << 32) + F.col("_gy")
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    seen = cells.select(
-        "_gx", "_gy", F.struct("_n", packed.alias("id")).alias("_up"), F.explode(offsets).alias("_o")
-    ).select(
-        F.pmod(F.col("_gx") + F.col("_o.dx"), columns).alias("_gx"), (F.col("_gy") + F.col("_o.dy")).alias("_gy"), "_up"
-    )
+    seen = _seen_around(cells, precision, F.struct("_n", packed.alias("id")))
     climb = materialize(
         seen.join(cells.select("_gx", "_gy"), ["_gx", "_gy"])
         .groupBy(packed.alias("_cell"))
-        .agg(F.max("_up").alias("_up"))
+        .agg(F.max("_seen").alias("_up"))
         .select("_cell", F.col("_up.id").alias("cluster_id")),
         "cluster_climb",
     )
@@ -64,11 +69,21 @@ def _peaks(cells: DataFrame, precision: int) -> DataFrame:
             return climb.drop("_moved")
 
 
+def _with_edges(cells: DataFrame, peaks: DataFrame, precision: int) -> DataFrame:
+    """``peaks`` of the dense ``cells``, and of all cells around them that of their fullest dense neighbour."""
+    packed = F.col("_gx") * F.lit(1 << 32) + F.col("_gy")
+    known = cells.withColumn("_cell", packed).join(peaks, "_cell")
+    seen = _seen_around(known, precision, F.struct("_n", "_cell", "cluster_id"))
+    return seen.groupBy(packed.alias("_cell")).agg(F.max(F.struct("_own", "_seen")).alias("_best")).select(
+        "_cell", F.col("_best._seen.cluster_id").alias("cluster_id")
+    )
+
+
 def location_clusters(photos: DataFrame, min_photos: int = 20, precision: int = 5) -> DataFrame:
     """Dense clusters of photo locations: centre, photos, distinct points and mean distance from it.
 
     A cell is dense with ``min_photos`` photos; at precision 5 it is about
-    4.9 km wide.  ``cluster_id`` names the cluster's fullest cell.
+    4.9 km wide.  Cells next to a dense one belong to its cluster.  ``cluster_id`` names the cluster's fullest cell.
     """
     if min_photos < 1:
         raise ValueError("min_photos must be at least 1")
@@ -82,7 +97,8 @@ def location_clusters(photos: DataFrame, min_photos: int = 20, precision: int =
         "cluster_points",
     )
     cells = points.groupBy("_gx", "_gy").agg(F.sum("_w").alias("_n")).where(F.col("_n") >= F.lit(min_photos))
-    peaks = broadcast_if_small(_peaks(materialize(cells, "dense_cells"), precision))
+    dense = materialize(cells, "dense_cells")
+    peaks = broadcast_if_small(materialize(_with_edges(dense, _peaks(dense, precision), precision), "cluster_cells"))
     located = points.withColumn("_cell", F.col("_gx") * F.lit(1 << 32) + F.col("_gy"))
     return _cluster_summary(located.join(peaks, "_cell"))
 
