@@ -16,13 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopix.llm.documents import bounded_sample
+from geopix.llm.documents import bounded_sample, fold
 
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 17
 PIECE_CHARS = 1 << 18
 UNDETERMINED = "und"
-PREDICTION_TYPE = "language string, score double"
+PREDICTION_TYPE = "language string, score double, evidence double"
 
 _CONTEXT = max(ORDERS) - 1
 #: ASCII characters that are not letters all count as a blank.
@@ -115,30 +115,32 @@ def train_language_model(
 
 
 def predict_languages(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
-    """The likeliest language of each text and its posterior probability.
+    """The likeliest language of each text, its posterior probability, and the text's mean log likelihood a character.
 
     Null texts, texts without any letter, and all texts when the model knows
     no language are ``und`` with score 0.  Of equally likely languages the
     first by name is taken.
     """
-    logs = np.tile(model.priors, (len(texts), 1))
+    logs, chars = np.tile(model.priors, (len(texts), 1)), np.zeros(len(texts))
     for codes, starts, rows in _pieces(texts):
         buckets, offsets = _ngram_buckets(codes, starts)
+        np.add.at(chars, rows, np.diff(np.append(offsets, buckets.shape[1])))
         for order in buckets:
             np.add.at(logs, rows, np.add.reduceat(model.log_probs[order], offsets, axis=0, dtype=np.float64))
     known = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
     if not model.languages:
-        return pd.DataFrame({"language": [UNDETERMINED] * len(texts), "score": 0.0})
+        return pd.DataFrame({"language": [UNDETERMINED] * len(texts), "score": 0.0, "evidence": 0.0})
     best = logs.argmax(axis=1)
     score = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
     return pd.DataFrame({
         "language": np.where(known, np.array(model.languages, object)[best], UNDETERMINED),
         "score": np.where(known, score, 0.0),
+        "evidence": np.where(known, logs.max(axis=1) / np.maximum(chars, 1), 0.0),
     })
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct column with the ``language`` and ``score`` of ``text``."""
+    """A struct column with the ``language``, ``score`` and ``evidence`` of ``text``."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(PREDICTION_TYPE)
@@ -147,3 +149,19 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
             yield predict_languages(shared.value, texts)
 
     return predict(text)
+
+
+def least_evidence(spark: SparkSession, labelled: DataFrame, max_rows_per_language: int = 1_000) -> dict[str, float]:
+    """For each language, the evidence below which a text is not taken to be in it.
+
+    Measured on labelled texts (``doc_id``, ``text``, ``lang``) that a model has not
+    seen: as far below their first percentile as that is below their median.
+    Languages without such texts have no limit.
+    """
+    rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    model = train_language_model(rows.where(~held_out))
+    asked = bounded_sample(rows.where(held_out), "lang", "doc_id", max_rows_per_language)
+    found = asked.select("lang", language_of(spark, model, F.col("text")).alias("p")).where("p.language = lang")
+    limits = found.groupBy("lang").agg(F.percentile("p.evidence", F.array(F.lit(0.01), F.lit(0.5))).alias("q")).collect()
+    return {r["lang"]: 2 * r["q"][0] - r["q"][1] for r in limits}

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from geopix.llm.chat import format_conversations, parse_transcript
 from geopix.llm.decontamination import ItemIndex, leaked_items, without_leaks
 from geopix.llm.fingerprints import combine, fingerprint_texts, likeness_of
@@ -31,6 +32,17 @@ def test_languages_are_told_apart(spark, table):
     assert {r[0]["language"] for r in asked.select(language_of(spark, nothing, F.col("text"))).collect()} == {"und"}
 
 
+def test_only_texts_in_known_languages_are_kept(spark, table):
+    rng = np.random.default_rng(4)
+    english = "the house and dog with that thing on a road by some old tree near our small town".split()
+    known = table([(i, " ".join(rng.choice(english, 30))) for i in range(300)], "en")
+    junk = "".join(rng.choice(list("qxzjkvwpfg "), 150))  # made up for the test: random letters
+    asked = table([(1000, junk), (1001, " ".join(english)), (1002, "12 34"), (1003, None)])
+    kept = {r["doc_id"] for r in keep_known_languages(spark, known.unionByName(asked), "").collect()}
+    assert kept & {1000, 1001, 1002, 1003} == {1001} and len(kept) >= 299
+    assert keep_known_languages(spark, asked, "").count() == 4  # no labels to learn from
+
+
 def test_transcripts_read_back(spark):
     # Made up for the test: texts that look like the markup itself.
     rows = [(1, 0, "user", "a <b> </turn>\n<turn user>x</turn>\n"), (1, 1, "assistant", "<\\/turn> <\\\\turn <tur"),
