@@ -15,6 +15,7 @@ from __future__ import annotations
 import bisect
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from geopix.llm.words import ALPHANUMERIC, hash_words, row_slices, text_bytes
 
-#: Notices and short license texts by name, as their publishers word them.
+#: One-line notices and short license texts by name, with the standard headers and full texts of the folder ``license_texts``.
 LICENSE_TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -40,7 +41,7 @@ LICENSE_TEMPLATES = {
                 "subject to the following conditions: The above copyright notice and this permission notice shall be "
                 "included in all copies or substantial portions of the Software.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+} | {path.stem: path.read_text("utf-8") for path in (Path(__file__).parent / "license_texts").glob("*.txt")}
 NOTICE_TYPE = "license array<string>, coverage array<double>, first_word array<int>, last_word array<int>"
 
 
@@ -82,6 +83,16 @@ def patience_alignment(text: list[int], template: list[int]) -> list[tuple[int,
     return sorted(found)
 
 
+def _best_of_each_place(found: list[tuple[str, float, int, int]], sizes: dict[str, int]) -> list[tuple[str, float, int, int]]:
+    """Of notices that share over half of their words' places, such as two versions of a header, the one with most words aligned."""
+    kept: list[tuple[str, float, int, int]] = []
+    for notice in sorted(found, key=lambda n: -round(n[1] * sizes[n[0]])):
+        _, _, a, b = notice
+        if all(2 * (min(b, d) - max(a, c) + 1) <= max(b - a, d - c) + 1 for _, _, c, d in kept):
+            kept.append(notice)
+    return sorted(kept, key=lambda n: (n[0], n[2]))
+
+
 class Templates:
     """Hashed words of the templates."""
 
@@ -89,6 +100,7 @@ class Templates:
         self.names = sorted(texts)
         words, rows = hash_words(*text_bytes(pa.array([texts[n] for n in self.names], pa.string())), ALPHANUMERIC)
         self.words = [words[a:b] for a, b in zip(rows[:-1], rows[1:])]
+        self.sizes = dict(zip(self.names, np.diff(rows).tolist()))
 
     def find(self, words: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
         """(name, coverage, first word, last word) of every notice with at least the coverage ``least``."""
@@ -110,7 +122,9 @@ class Templates:
                 if coverage >= least:
                     done = begin + aligned[-1][0] + 1
                     found.append((name, coverage, begin + aligned[0][0], done - 1))
-        return found
+                else:  # each word further on can add one aligned word at most
+                    done = begin + int(least * len(template) - len(aligned))
+        return _best_of_each_place(found, self.sizes) if len(found) > 1 else found
 
 
 def license_notices(spark: SparkSession, text: Column, templates: dict[str, str] | None = None, least: float = 0.9) -> Column:

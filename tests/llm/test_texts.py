@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +13,11 @@ from geopix.llm.chat import format_conversations, parse_transcript
 from geopix.llm.decontamination import ItemIndex, leaked_items, without_leaks
 from geopix.llm.fingerprints import combine, fingerprint_texts, likeness_of
 from geopix.llm.language import language_of, train_language_model
-from geopix.llm.licenses import patience_alignment, scan_licenses
+from geopix.llm.licenses import LICENSE_TEMPLATES, Templates, patience_alignment, scan_licenses
 from geopix.llm.mixing import mix_sources
 from geopix.llm.personal_data import find_spans, pattern_spans, personal_data_in, redacted, train_tagger
 from geopix.llm.toxicity import score_texts, train_toxicity_model
+from geopix.llm.words import ALPHANUMERIC, hash_words, text_bytes
 
 ODD = [None, "", " \n", "12 34 !", "x" * 300_000]
 
@@ -113,6 +115,15 @@ def test_notices_in_texts(spark, table):
     assert aligned == sorted(aligned) and {b for _, b in aligned} >= {0, 1, 4}
 
 
+@pytest.mark.parametrize("name", [n for n in LICENSE_TEMPLATES if n.endswith(("-header", "-text"))])
+def test_standard_headers_and_texts_are_told_apart(name):
+    words, _ = hash_words(*text_bytes(pa.array([f"some code {LICENSE_TEMPLATES[name]} more code"])), ALPHANUMERIC)
+    found = {n: coverage for n, coverage, _, _ in Templates(LICENSE_TEMPLATES).find(words, 0.9)}
+    family = name.rsplit("-", 1)[0]
+    assert found[name] == 1 and not {n for n in found if n.endswith("-text")} - {f"{family}-text"}
+    assert not name.endswith("-header") or {n for n in found if n.endswith("-header")} == {name}
+
+
 def test_fingerprints_add_up():
     one, two = "one two three four\nfive six\n", "seven eight nine ten\n"
     a, b, both, turned, empty, null = fingerprint_texts(pd.Series([one, two, one + two, two + one, "", None]))
