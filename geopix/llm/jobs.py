@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopix.llm.collocations import collocations
 from geopix.llm.decontamination import leaked_items
 from geopix.llm.documents import fold, read_llm_table
 from geopix.llm.language import language_of, train_language_model
@@ -14,6 +15,7 @@ from geopix.llm.ngram_scores import score_documents
 from geopix.llm.personal_data import personal_data_in, train_tagger
 from geopix.llm.shingle_join import near_copies
 from geopix.llm.toxicity import toxicity_of, train_toxicity_model
+from geopix.llm.vector_search import quantised, top_products
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +72,15 @@ def license_notices_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stupid-backoff score and perplexity of every document, given the others."""
     return score_documents(read_llm_table(spark, tables_dir, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(read_llm_table(spark, tables_dir, "documents"))
+
+
+def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors with the greatest inner product with each vector whose id 50 divides, in steps of 1/256."""
+    vectors = quantised(read_llm_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 256)
+    found = top_products(vectors.where("id % 50 = 0"), vectors)
+    return found.select("query_id", "rank", "vec_id", "score")

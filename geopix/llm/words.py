@@ -29,7 +29,8 @@ class Alphabet:
     codes: np.ndarray
 
 
-def _alphabet(separators: bytes, fold_case: bool = True) -> Alphabet:
+def separated_by(separators: bytes, fold_case: bool = True) -> Alphabet:
+    """Words of all bytes but ``separators``, with A-Z as a-z unless told otherwise."""
     is_word = np.ones(256, bool)
     is_word[np.frombuffer(separators, np.uint8)] = False
     counted_as = np.arange(256)
@@ -39,12 +40,12 @@ def _alphabet(separators: bytes, fold_case: bool = True) -> Alphabet:
 
 
 #: Words between blanks (space and the control characters 9 to 13), A-Z as a-z.
-BLANK_SEPARATED = _alphabet(b" \t\n\v\f\r")
+BLANK_SEPARATED = separated_by(b" \t\n\v\f\r")
 #: Runs of ASCII letters, digits and all non-ASCII characters, A-Z as a-z.
-ALPHANUMERIC = _alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
+ALPHANUMERIC = separated_by(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 #: Whole lines, exactly as written.
-LINES = _alphabet(b"\n", fold_case=False)
+LINES = separated_by(b"\n", fold_case=False)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
