@@ -5,7 +5,7 @@ Every row of the history carries its load: ``load_id``, ``collection_id``,
 the whole collection as of that load; an ``append`` load adds rows to it.
 The snapshot of a collection as of load v is its last overwrite with
 load_id <= v plus the appends after that overwrite up to v, rows kept as
-stored (repeats included).
+stored (repeats included); without such an overwrite, all appends up to v.
 
 Load-level facts (one row per load) are small; they are computed with one
 aggregate and all window logic runs on them, never on photo rows.  Photo
@@ -24,22 +24,30 @@ from geopix.sources.tables import PHOTO_COLUMNS
 LOAD_COLUMNS = ["load_id", "collection_id", "loaded_at", "loaded_by", "load_mode"]
 
 
-def load_facts(history: DataFrame) -> DataFrame:
+def with_emptied(history: DataFrame, emptied: DataFrame | None) -> DataFrame:
+    """The load columns and ``image_id`` of all rows, and ``row``: 1, or 0 for a load that only ``emptied`` remembers."""
+    rows = history.select(*LOAD_COLUMNS, "image_id", F.lit(1).alias("row"))
+    if emptied is None:
+        return rows
+    return rows.unionByName(emptied.select(*LOAD_COLUMNS, F.lit(None).cast("string").alias("image_id"), F.lit(0).alias("row")))
+
+
+def load_facts(history: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
     """One row per load: its load columns, row count and distinct image count.
 
     Rows of one load may carry different stamps: the earliest ``loaded_at``
     counts, with the smallest ``loaded_by`` beside it, and one 'overwrite'
-    row makes the load an overwrite.
+    row makes the load an overwrite.  Loads of ``emptied`` have lost their rows.
     """
     stamp = F.struct(
         F.col("loaded_at").isNull().alias("undated"), "loaded_at", F.col("loaded_by").isNull().alias("unsigned"),
         "loaded_by",
     )
     overwrites = F.coalesce(F.col("load_mode") == "overwrite", F.lit(False))
-    facts = history.groupBy("load_id", "collection_id").agg(
+    facts = with_emptied(history, emptied).groupBy("load_id", "collection_id").agg(
         F.min(stamp).alias("_stamp"),
         F.when(F.bool_or(overwrites), "overwrite").otherwise("append").alias("load_mode"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("row").alias("rows"),
         F.count_distinct("image_id").alias("images"),
     )
     return facts.select(
@@ -47,37 +55,36 @@ def load_facts(history: DataFrame) -> DataFrame:
     )
 
 
-def versions_at(history: DataFrame, at=None) -> DataFrame:
+def versions_at(history: DataFrame, at=None, emptied: DataFrame | None = None) -> DataFrame:
     """(collection_id, v): each collection's latest load with loaded_at <= ``at`` (no bound if None)."""
-    loads = history.select("collection_id", "load_id", "loaded_at")
+    loads = with_emptied(history, emptied)
     if at is not None:
         loads = loads.where(F.col("loaded_at") <= F.lit(at).cast("timestamp_ntz"))
     return loads.groupBy("collection_id").agg(F.max("load_id").alias("v"))
 
 
-def snapshot_bounds(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """(collection_id, base, v): the overwrite a snapshot as of v starts from."""
-    overwrites = (
-        history.where(F.col("load_mode") == F.lit("overwrite"))
-        .select("collection_id", "load_id")
-        .distinct()
+def snapshot_bounds(history: DataFrame, versions: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
+    """(collection_id, base, v): the overwrite a snapshot as of v starts from, or the first load where none came before."""
+    loads = with_emptied(history, emptied).groupBy("collection_id", "load_id").agg(
+        F.bool_or(F.coalesce(F.col("load_mode") == "overwrite", F.lit(False))).alias("whole")
     )
+    base = F.coalesce(F.max(F.when(F.col("whole"), F.col("load_id"))), F.min("load_id"))
     return (
-        versions.join(overwrites, "collection_id")
+        versions.join(loads, "collection_id")
         .where(F.col("load_id") <= F.col("v"))
         .groupBy("collection_id", "v")
-        .agg(F.max("load_id").alias("base"))
+        .agg(base.alias("base"))
     )
 
 
-def snapshot_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
+def snapshot_rows(history: DataFrame, versions: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
     """History rows visible in each collection's snapshot as of its version ``v``.
 
     The bounds hold one row per collection; after a size check they are
     broadcast, so a collection holding most of the history is never
     funnelled through one shuffle partition.
     """
-    bounds = broadcast_if_small(snapshot_bounds(history, versions))
+    bounds = broadcast_if_small(snapshot_bounds(history, versions, emptied))
     return (
         history.join(bounds, "collection_id")
         .where(F.col("load_id").between(F.col("base"), F.col("v")))
@@ -85,15 +92,18 @@ def snapshot_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_as_of(history: DataFrame, at=None) -> DataFrame:
-    """Every collection as of time ``at`` (current state when None), with each row's load."""
-    rows = snapshot_rows(history, versions_at(history, at))
+def snapshot_as_of(history: DataFrame, at=None, emptied: DataFrame | None = None) -> DataFrame:
+    """Every collection as of time ``at`` (current state when None), with each row's load.
+
+    ``emptied`` holds loads whose rows were all erased; an emptied overwrite still ends what came before it.
+    """
+    rows = snapshot_rows(history, versions_at(history, at, emptied), emptied)
     return rows.select("collection_id", "load_id", *PHOTO_COLUMNS)
 
 
-def load_history(history: DataFrame) -> DataFrame:
+def load_history(history: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
     """Per load: who, when, how, rows, distinct images and the collection's size after it."""
-    facts = load_facts(history)
+    facts = load_facts(history, emptied)
     by_collection = Window.partitionBy("collection_id").orderBy("load_id")
     # Range frames: rows sharing a load_id are peers and always count together.
     base = F.max(F.when(F.col("load_mode") == "overwrite", F.col("load_id"))).over(
@@ -103,7 +113,7 @@ def load_history(history: DataFrame) -> DataFrame:
     since_base = Window.partitionBy("collection_id", "_base").orderBy("load_id").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    visible = F.when(F.col("_base").isNull(), F.lit(None)).otherwise(F.sum("rows").over(since_base))
+    visible = F.sum("rows").over(since_base)  # before the first overwrite: all appends so far
     return staged.select(
         *LOAD_COLUMNS,
         F.col("rows").cast("long"),
@@ -118,10 +128,8 @@ def rollback_rows(history: DataFrame, collection_id: int, to_load_id: int) -> Da
     The new load_id is one more than the largest in the history; loaded_by is
     'rollback' and loaded_at the time of the run.
     """
-    owner = (
-        history.where(F.col("load_id") == F.lit(to_load_id)).select("collection_id").distinct().collect()
-    )
-    if [r[0] for r in owner] != [collection_id]:
+    of_collection = history.where((F.col("collection_id") == collection_id) & (F.col("load_id") == to_load_id))
+    if of_collection.isEmpty():
         raise ValueError(f"load {to_load_id} is not a load of collection {collection_id}")
     new_id = history.agg(F.max("load_id")).first()[0] + 1
     spark = history.sparkSession

@@ -63,10 +63,10 @@ _PHOTO = "image_id, owner_id, title, latitude, longitude, tags, date_taken"
 
 
 def _bounds_sql(versions: str) -> str:
-    return f"""(SELECT v.collection_id, v.v, max(o.load_id) AS base
+    return f"""(SELECT v.collection_id, v.v,
+    coalesce(max(o.load_id) FILTER (WHERE o.load_mode = 'overwrite'), min(o.load_id)) AS base
   FROM ({versions}) v
-  JOIN (SELECT DISTINCT collection_id, load_id FROM photo_loads WHERE load_mode = 'overwrite') o
-    ON o.collection_id = v.collection_id AND o.load_id <= v.v
+  JOIN photo_loads o ON o.collection_id = v.collection_id AND o.load_id <= v.v
   GROUP BY 1, 2)"""
 
 
@@ -91,9 +91,9 @@ WITH f AS (
 SELECT load_id, collection_id, loaded_at, loaded_by, load_mode, rows, images,
   CAST((SELECT sum(g.rows) FROM f g
         WHERE g.collection_id = f.collection_id AND g.load_id <= f.load_id
-          AND g.load_id >= (SELECT max(o.load_id) FROM f o
-                            WHERE o.collection_id = f.collection_id AND o.load_mode = 'overwrite'
-                              AND o.load_id <= f.load_id)) AS BIGINT) AS visible_rows
+          AND g.load_id >= (SELECT coalesce(max(o.load_id) FILTER (WHERE o.load_mode = 'overwrite'), min(o.load_id))
+                            FROM f o
+                            WHERE o.collection_id = f.collection_id AND o.load_id <= f.load_id)) AS BIGINT) AS visible_rows
 FROM f
 """
 

@@ -1,5 +1,6 @@
 """Snapshots, history, diff and rollback on a small history the test builds."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from geopix.operators import loads
@@ -59,3 +60,18 @@ def test_rollback(spark):
     assert sorted(r.image_id for r in rows) == ["a", "b", "c", "c"]
     after = h.unionByName(new)
     assert sorted(r.image_id for r in loads.snapshot_as_of(after).collect()) == ["a", "b", "c", "c"]
+
+
+def test_collections_without_an_overwrite_and_shared_load_ids(spark):
+    h = _history(spark)
+    appends = h.where("load_mode = 'append'").withColumn("collection_id", F.lit(8).cast("long"))
+    both = h.unionByName(appends)  # loads 1 and 3 now belong to two collections
+    visible = {r.load_id: r.visible_rows for r in loads.load_history(both).where("collection_id = 8").collect()}
+    assert visible == {1: 2, 3: 3}
+    shown = loads.snapshot_as_of(both).where("collection_id = 8").collect()
+    assert sorted(r.image_id for r in shown) == ["c", "c", "e"]
+    restored = loads.rollback_rows(both, 8, 1).collect()
+    assert [(r.collection_id, r.load_id, r.image_id) for r in restored] == [(8, 4, "c")] * 2
+    assert loads.rollback_rows(both, 7, 1).count() == 4
+    with pytest.raises(ValueError):
+        loads.rollback_rows(both, 8, 2)
