@@ -55,20 +55,33 @@ def top_k_per_group(
     return ranked.where(F.col(rank_col) <= F.lit(k))
 
 
+def _rank_by_partition(numbered: DataFrame, part: Column, rank_col: str) -> DataFrame:
+    """Ranks over the whole table: the place in a partition plus the rows of earlier ones, a number for each partition."""
+    sizes = {r[0]: r[1] for r in numbered.groupBy(part).count().collect()}
+    before = [0]
+    for number in range(max(sizes, default=0)):
+        before.append(before[-1] + sizes.get(number, 0))
+    earlier = F.array(*[F.lit(n).cast("long") for n in before])[part.cast("int")]
+    place = F.col("_row_pos").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    return numbered.withColumn(rank_col, earlier + place + 1).drop("_row_pos")
+
+
 def rank_rows(
     df: DataFrame,
     order_by: Sequence,
     partition_by: Sequence = (),
     rank_col: str = "rank",
-    broadcast_offsets: bool | None = None,
+    broadcast_offsets: bool = False,
+    write_first: bool = True,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` by ``order_by`` within each ``partition_by`` group.
 
-    The rows are written once and range-partitioned from there, so no group
-    has to fit in one task and nothing behind ``df`` runs twice.  Ties in ``order_by`` get distinct ranks in an unspecified order, so the
+    The rows are range-partitioned, so no group has to fit in one task.  That
+    reads them twice, once for a sample: they are written first unless
+    ``write_first`` is False, which suits a plain scan.  Ties in ``order_by`` get distinct ranks in an unspecified order, so the
     caller should end ``order_by`` with a tie-breaker.  ``broadcast_offsets``
     says whether the per-(partition, group) offsets are small enough to
-    broadcast; without groups they always are (one row per partition).
+    broadcast.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -78,13 +91,16 @@ def rank_rows(
         raise TypeError("partition_by takes column names")
     keys = _cols(groups) + _cols(order_by)
 
+    rows = materialize(df, "rows_to_rank") if write_first else df
     numbered = materialize(
-        materialize(df, "rows_to_rank").repartitionByRange(*keys)
+        rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row_pos", F.monotonically_increasing_id()),
         "ranked_rows",
     )
     part = F.shiftright(F.col("_row_pos"), _POS_BITS)
+    if not groups:
+        return _rank_by_partition(numbered, part, rank_col)
     offsets = numbered.groupBy(part.alias("_row_part"), *group_names).agg(
         F.min("_row_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")
     )
@@ -92,8 +108,6 @@ def rank_rows(
     offsets = offsets.withColumn(
         "_before", F.sum("_n").over(earlier) - F.col("_n")
     ).drop("_n")
-    if broadcast_offsets is None:
-        broadcast_offsets = not groups
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
     joined = numbered.withColumn("_row_part", part).join(

@@ -129,7 +129,7 @@ def rank_hits(hits: DataFrame, limit: int | None = None,
     order = order or [F.col("distance_m").asc(), F.col("image_id").asc_nulls_first()]
     if limit is not None and limit <= TOP_K_WINDOW_LIMIT:
         return top_k_per_group(hits, order, limit)
-    ranked = rank_rows(hits, order)
+    ranked = rank_rows(hits, order, write_first=False)  # hits come straight from a scan
     if limit is not None:
         ranked = ranked.where(F.col("rank") <= F.lit(limit))
     return ranked

@@ -57,21 +57,16 @@ def distinct_cities(photos: DataFrame) -> DataFrame:
 def dataset_statistics(photos: DataFrame, precision: int = 6) -> DataFrame:
     """One row: total rows, distinct cells (null counted once), sorted distinct cities.
 
-    Cities are gathered with ``collect_set``, which is bounded by the number
-    of distinct first words rather than the number of rows.
+    Rows are first reduced to one per cell and city, so that the cities gathered
+    in the end are few and no task holds a set for every cell.
     """
     gx, gy = geohash_cell_xy("latitude", "longitude", precision)
-    city = first_word("title")
-    stats = photos.agg(
-        F.count(F.lit(1)).alias("total_photos"),
-        F.count_distinct(gx, gy).alias("_cells"),
-        F.max(F.when(gx.isNull(), F.lit(1)).otherwise(F.lit(0))).alias("_null_cell"),
-        F.sort_array(F.collect_set(city)).alias("cities"),
-    )
-    return stats.select(
-        F.col("total_photos").cast("long"),
-        (F.col("_cells") + F.coalesce(F.col("_null_cell"), F.lit(0))).cast("long").alias("unique_locations"),
-        F.coalesce(F.col("cities"), F.array().cast("array<string>")).alias("cities"),
+    placed = photos.select(gx.alias("_gx"), gy.alias("_gy"), first_word("title").alias("city"))
+    cells = placed.groupBy("_gx", "_gy").agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n").alias("photos"), F.count(F.lit(1)).alias("cells"))
+    cities = placed.where("city is not null").select("city").distinct().agg(F.sort_array(F.collect_list("city")).alias("cities"))
+    facts = cells.select(F.lit(1).alias("one"), "*").join(F.broadcast(cities.select(F.lit(1).alias("one"), "*")), "one")  # a row each
+    return facts.select(
+        F.coalesce("photos", F.lit(0)).cast("long").alias("total_photos"), F.col("cells").cast("long").alias("unique_locations"), "cities"
     )
 
 

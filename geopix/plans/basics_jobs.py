@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopix.operators import search, stats
+from geopix.operators.cover import circle_box
 from geopix.plans.common import (
     FIRST_PLACE_LAT_SQL,
     FIRST_PLACE_LON_SQL,
@@ -37,7 +38,8 @@ FROM (
            pow(sin(radians(latitude - :lat) / 2), 2)
            + cos(radians(:lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - :lon) / 2), 2)))) AS distance_m
   FROM geo_images
-  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  WHERE latitude BETWEEN :south AND :north
+    AND (longitude BETWEEN :west AND :east OR longitude BETWEEN :other_west AND :other_east)
 )
 WHERE distance_m <= :radius_m
 """
@@ -60,7 +62,12 @@ def sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The photo table as the view ``geo_images``, searched with parameterised SQL."""
     read_table(spark, tables_dir, "geo_photos").createOrReplaceTempView(PHOTO_VIEW)
     lat, lon = first_place(spark, tables_dir)
-    return spark.sql(RADIUS_SQL_TEXT, args={"lat": lat, "lon": lon, "radius_m": 10_000.0})
+    box = circle_box(lat, lon, 10_000.0)  # Parquet skips what lies outside
+    (west, east), (other_west, other_east) = box.lon_ranges[0], box.lon_ranges[-1]
+    return spark.sql(RADIUS_SQL_TEXT, args={
+        "lat": lat, "lon": lon, "radius_m": 10_000.0, "south": box.south, "north": box.north,
+        "west": west, "east": east, "other_west": other_west, "other_east": other_east,
+    })
 
 
 def ingest_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:

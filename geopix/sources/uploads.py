@@ -25,11 +25,14 @@ from pyspark.sql import types as T
 from geopix.functions.geohash import geohash_cell_xy, with_geohash
 from geopix.functions.text import IMAGE_ID_PATTERN, parse_decimal, parse_wkt_point, strip_blanks
 from geopix.operators.sizing import broadcast_if_small
-from geopix.sources.sinks import scan_table, stored_schema, write_partitioned
+from geopix.sources.sinks import DEFAULT_PARTITION_PRECISION, read_layout, scan_table, stored_schema, write_partitioned
 from geopix.sources.tables import PHOTO_COLUMNS, UPLOAD_COLUMNS, UPLOAD_V2_EXTRA
 
 REJECT_REASONS = ("bad_image_id", "missing_location", "bad_number", "out_of_range")
 
+# Most characters of a cell's name by which an append chooses the folders it looks into: at most 32,768 names.
+LOOKUP_CHARACTERS = 3
+
 INGEST_EXTRA = [
     T.StructField("upload_id", T.LongType()),
     T.StructField("received_at", T.TimestampNTZType()),
@@ -239,13 +242,15 @@ def append_upload_batch(
 ) -> DataFrame:
     """Validate one batch and append its records to the stored table; a rerun adds nothing.
 
-    Records whose upload_id is already stored are skipped.  The lookup is a
-    semi-join of the stored ``upload_id`` column against the batch's ids, so
-    only a batch-sized set of ids ever moves.
+    Records whose upload_id is already stored are skipped.  A record is looked
+    for only in the cell folders of the batch, by a semi-join against the batch's
+    ids, so only a batch-sized set of ids ever moves.
     """
     batch = valid_records(raw.where(F.col("batch_id") == F.lit(batch_id)))
     schema = stored_schema(INGEST_EXTRA)
-    stored = scan_table(spark, table_path, partition_precision, schema)
+    depth = min(partition_precision or read_layout(spark, table_path) or DEFAULT_PARTITION_PRECISION, LOOKUP_CHARACTERS)
+    cells = [r[0] for r in batch.select(F.substring("spatial_index", 1, depth)).distinct().collect()]
+    stored = scan_table(spark, table_path, partition_precision, schema).where(F.substring("cell", 1, depth).isin(cells))
     ids = broadcast_if_small(batch.select("upload_id"))
     present = stored.select("upload_id").where(F.col("upload_id").isNotNull()).join(
         ids, "upload_id", "left_semi"
