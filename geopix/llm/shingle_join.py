@@ -1,21 +1,24 @@
 """Documents whose sets of word shingles nearly agree: an exact Jaccard self-join.
 
 The join is a grouped prefix join.  Documents with equal sets are one class
-from the start.  With the shingles of every set in one common order, two sets
-that reach the similarity must share one of their first few shingles (their
-prefixes).  The order goes from rare to frequent, so that a passage which many
-documents quote does not bring them together; rarity is that of a million slots
-of the shingle hash range, counted over all texts, a table of fixed size.
-
-Classes of similar size that share a prefix shingle, directly or through others,
-form a candidate cluster, which only decides who meets in a task.  There, classes with
+from the start.  To find who can be similar, every set is cut by hash range into
+as many parts as the similarity allows differing shingles, and some more.  Two similar
+sets then agree in so many whole parts that, with parts in one common order, their
+first few (their prefixes) have one in common.  A part holds several
+shingles, so a phrase or passage which many documents quote rarely brings them
+together.
+
+Classes that share a prefix part, directly or through others, form a candidate
+cluster, and only their whole sets are sent to meet in a task.  There, classes with
 equal prefix and size form one group, prefixes are indexed by group, pairs of
 groups are filtered by size, and only then are the members of the remaining
 groups verified on their whole sets.  A pair that earlier links already connect
 needs no check, so a large group of near copies costs about one check per
-member, not one per pair.  A cluster too large for one task is cut by size class,
-each set going to its own class and the next, and what is still too large is
-dealt into blocks, every pair of blocks being a task of its own.
+member, not one per pair.
+
+A cluster too large for one task is cut by size class and dealt into blocks.  A few
+representatives visit every block, which connects most members across blocks.
+Only what is then still outside the largest component visits the other blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopix.llm.components import connected_components
@@ -37,9 +40,11 @@ from geopix.session import materialize
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                    0x85EBCA77C2B2AE63, 0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
-#: Slots of the shingle hash range whose sizes tell rare shingles from frequent ones.
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
+#: Prefix parts that a task compares with each other before it sends them on.
+HELD_PARTS = 1 << 20
+
+#: Members of each part of a large cluster that visit all of its blocks.
+REPRESENTATIVES = 16
 
 #: Shingles of other sets that one set is compared with at a time.
 VERIFIED_AT_ONCE = 1 << 18
@@ -80,75 +85,99 @@ class SizeClasses:
 
     def of(self, size: int) -> int:
         while self.lowest[-1] <= size:
-            self.lowest.append(self.lowest[-1] * 100 // self.percent + 1)
+            self.lowest.append(max(self.lowest[-1] * 3 // 2, self.lowest[-1] * 100 // self.percent + 1))
         return bisect.bisect_right(self.lowest, size) - 1
 
+    def range_of(self, size: int) -> tuple[int, int]:
+        """The class of a set and that of the largest set similar to it."""
+        return self.of(size), self.of(size * 100 // self.percent)
 
-def prefix_length(size, percent: int):
-    """How many shingles of a set, in any common order, hold one of each set similar to it."""
-    return size - -(-size * percent // 100) + 1
+    def largest(self, size_class: int) -> int:
+        while len(self.lowest) < size_class + 2:
+            self.of(self.lowest[-1])
+        return self.lowest[size_class + 1] - 1
 
 
-def set_identity(shingles: np.ndarray) -> tuple[int, int]:
-    """Two 64-bit numbers that equal sets share."""
-    return tuple(int(mix(shingles ^ s).sum(dtype=np.uint64).astype(np.int64)) for s in _STEPS[:2])
+def most_differing(total_size: int, percent: int) -> int:
+    """How many shingles at most are in only one of two similar sets with ``total_size`` shingles together."""
+    return total_size * (100 - percent) // (100 + percent)
 
 
-def _count_slots(width: int):
-    def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for shingles in shingle_sets(batch.column("text"), width):
-                np.add.at(counts, _slots(shingles), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], names=["slot", "n"])
+def prefix_parts(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
+    """Hashes of the first parts of a set; different sets that are similar share at least one.
 
-    return count_slots
+    Parts with many shingles come first.  A set has a prefix for its own size class
+    and, if larger sets of the next class can be similar, one for that.
+    """
+    size, percent, found = len(shingles), classes.percent, [np.empty(0, np.uint64)]
+    own, last = classes.range_of(size)
+    hashes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ _STEPS[2]), dtype=np.uint64)])
+    for size_class in range(own, last + 1):
+        largest = classes.largest(size_class)
+        differing = most_differing(size + min(size * 100 // percent, largest), percent)
+        if differing == 0:
+            continue
+        parts = most_differing(2 * largest, percent) * 5 // 4 + 3
+        numbers = np.arange(parts + 1, dtype=np.uint64)
+        bounds = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), numbers)
+        place = numbers[:-1] * _STEPS[3] + np.array([size_class], np.uint64) * _STEPS[4]
+        content = mix(hashes[bounds[1:]] - hashes[bounds[:-1]] + place)
+        found.append(content[np.lexsort((content, -np.diff(bounds)))[: differing + 1]])
+    return np.concatenate(found)
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def prefix_length(size, percent: int):
+    """How many shingles of a set, in any common order, hold one of each set similar to it."""
+    return size - -(-size * percent // 100) + 1
 
 
-def slot_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all texts fall into each slot of the hash range."""
-    counted = texts.select("text").mapInArrow(_count_slots(width), "slot int, n long")
-    table = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # a row for each slot at most
-    counts = np.zeros(SLOTS, np.int64)
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-    return counts
+def set_identity(shingles: np.ndarray) -> tuple[int, int]:
+    """Two 64-bit numbers that equal sets share."""
+    return tuple(int(mix(shingles ^ s).sum(dtype=np.uint64).astype(np.int64)) for s in _STEPS[:2])
 
 
 def _identify(width: int, percent: int):
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(percent)
         for batch in batches:
-            found = [(len(s), classes.of(len(s)), *set_identity(s)) for s in shingle_sets(batch.column("text"), width)]
-            numbers = [pa.array([f[k] for f in found], pa.int64()) for k in range(4)]
-            names = ["doc_id", "n_shingles", "size_class", "set_a", "set_b"]
+            sets = shingle_sets(batch.column("text"), width)
+            found = [(len(s), *classes.range_of(len(s)), *set_identity(s)) for s in sets]
+            numbers = [pa.array([f[k] for f in found], pa.int64()) for k in range(5)]
+            names = ["doc_id", "n_shingles", "size_class", "last_class", "set_a", "set_b"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers], names=names)
 
     return identify
 
 
-def _prefixes(width: int, percent: int, slot_sizes: np.ndarray):
+def _meetings(nodes: list[int], prefixes: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each different prefix part, with the first node that has it, and one for each pair of nodes that met here."""
+    node = np.repeat(np.array(nodes, np.int64), [len(p) for p in prefixes])
+    part, first, number = np.unique(np.concatenate(prefixes), return_index=True, return_inverse=True)
+    met = np.unique(np.stack([node, node[first][number]])[:, node != node[first][number]], axis=1)
+    keys = np.concatenate([part.view(np.int64), met[0]])
+    others = pa.array(np.concatenate([node[first], met[1]]), mask=np.arange(len(keys)) < len(part))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), pa.array(np.concatenate([node[first], met[0]])), others], names=["key", "node", "met"]
+    )
+
+
+def _prefixes(width: int, percent: int):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, classes = set(), SizeClasses(percent)
+        nodes, found, held = [], [], 0
         for batch in batches:
-            nodes, found = [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 identity = set_identity(shingles)
                 if len(shingles) and identity not in seen:  # exact copies need no prefix of their own
                     seen.add(identity)
-                    from_rare = np.argsort(slot_sizes[_slots(shingles)], kind="stable")
                     nodes.append(identity[0])
-                    prefix = shingles[from_rare[: prefix_length(len(shingles), percent)]]
-                    own = classes.of(len(shingles))
-                    found += [mix(prefix + np.full(1, c, np.uint64) * _STEPS[3]).view(np.int64) for c in (own, own + 1)]
-            if nodes:
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)[::2]
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), lists], names=["node", "prefix"])
+                    found.append(prefix_parts(shingles, classes))
+                    held += len(found[-1])
+                if held >= HELD_PARTS:
+                    yield _meetings(nodes, found)
+                    nodes, found, held = [], [], 0
+        if held:
+            yield _meetings(nodes, found)
 
     return prefixes
 
@@ -240,29 +269,68 @@ def _join_block(percent: int):
     return join_block
 
 
-def _with_places(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member once, with the parts of its cluster where it meets others and the number of blocks of each part.
+def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each member with the parts of its cluster where it meets others, its block there and the part's number of blocks.
 
-    A cluster of up to two blocks is a single part.  A larger one has a part for each
-    size class; a set belongs to those of its own class and of the next, so
-    similar sets share one.
+    A cluster of one block is a single part.  A larger one has a part for each size class.
     """
     members = materialize(members, "shingle-members")
     sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("cluster_size"))
-    whole = F.col("cluster_size") <= 2 * block_shingles
-    parts = members.join(broadcast_if_small(sizes), "cluster").withColumn(
-        "part", F.explode(F.when(whole, F.array(F.lit(-1).cast("long"))).otherwise(F.array("size_class", F.col("size_class") + 1)))
+    parts = F.when(F.col("cluster_size") <= block_shingles, F.array(F.lit(-1).cast("long"))).otherwise(
+        F.sequence("size_class", "last_class")
     )
-    size = F.sum("n_shingles")
-    blocks = parts.groupBy("cluster", "part").agg(
-        F.when(size <= 2 * block_shingles, 1).otherwise(F.ceil(size / block_shingles)).cast("long").alias("blocks")
+    placed = members.join(broadcast_if_small(sizes), "cluster").withColumn("part", F.explode(parts))
+    blocks = placed.groupBy("cluster", "part").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("long").alias("blocks"))
+    placed = placed.join(broadcast_if_small(blocks), ["cluster", "part"])
+    return materialize(placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))), "shingle-blocks")
+
+
+def _all(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
+
+
+def _first_visits(members: DataFrame) -> DataFrame:
+    """Every member in its own block, and the representatives of a part in all of them."""
+    draw = F.xxhash64("node", F.lit(1))
+    chosen = (
+        members.where("blocks > 1").groupBy("cluster", "part", F.pmod(draw, F.lit(REPRESENTATIVES)))
+        .agg(F.min("node").alias("node")).select("cluster", "part", "node", F.lit(True).alias("chosen"))
+    )
+    visited = F.when(F.col("chosen"), _all(F.col("blocks"))).otherwise(F.array("block"))
+    visits = F.transform(visited, lambda block: F.struct(block.alias("block"), F.lit(0).cast("long").alias("guests")))
+    return members.join(broadcast_if_small(chosen), ["cluster", "part", "node"], "left").withColumn("visits", visits)
+
+
+def _second_visits(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
+    """Members outside the largest component of their part as guests in all of its blocks."""
+    members = members.where("blocks > 1").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = members.groupBy("cluster", "part", "component").agg(F.sum("n_shingles").alias("size"))
+    parts = sizes.groupBy("cluster", "part").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / block_shingles).cast("long").alias("guest_blocks"),
     )
-    placed = parts.join(broadcast_if_small(blocks), ["cluster", "part"])
-    places = F.collect_list(F.struct("cluster", "part", "blocks")).alias("places")  # two at most
-    return materialize(placed.groupBy("node", "id", "set_a", "set_b").agg(places), "shingle-places")
+    guests = F.pmod(F.xxhash64("node", F.lit(2)), F.col("guest_blocks"))
+    at_home = F.transform(_all(F.col("guest_blocks")), lambda g: F.struct(F.col("block").alias("block"), g.alias("guests")))
+    as_guest = F.transform(_all(F.col("blocks")), lambda b: F.struct(b.alias("block"), guests.alias("guests")))
+    visits = F.when(F.col("component") == F.col("largest"), at_home).otherwise(F.array_union(at_home, as_guest))
+    return members.join(broadcast_if_small(parts.where("guest_blocks > 0")), ["cluster", "part"]).withColumn("visits", visits)
+
+
+def _links(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect all similar members that visit the same block."""
+    place = F.struct("cluster", "part", "visits")
+    members = materialize(members.groupBy("node", "id", "set_a", "set_b").agg(F.collect_list(place).alias("places")), "shingle-visits")
+    found = (
+        texts.join(broadcast_if_small(members), F.col("doc_id").eqNullSafe(F.col("id")))
+        .select("text", "node", "places", "set_a", "set_b")
+        .mapInArrow(_member_sets(width), f"node long, places {members.schema['places'].dataType.simpleString()}, content binary")
+        .select("node", "content", F.inline("places")).select("node", "content", "cluster", "part", F.explode("visits").alias("visit"))
+        .groupBy("cluster", "part", "visit").applyInPandas(_join_block(percent), "a long, b long")
+    )
+    return materialize(found.where("a <> b"), "shingle-links")
 
 
-def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = 2_000_000) -> DataFrame:
+def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = 250_000) -> DataFrame:
     """Groups of documents connected by links between similar texts.
 
     Words are blank-separated, with A-Z as a-z.  Returns one row per input row:
@@ -270,42 +338,30 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_s
     reachable by links, itself included.  Texts without words and null texts have
     no shingles and no links.  Other columns are ignored.  Repeated rows are
     copies of each other; a null ``doc_id`` never names a group that has another.
-    ``block_shingles`` bounds the memory of a task: it holds two blocks of about that size.
+    ``block_shingles`` bounds the memory of a task: it holds a block of about that size and as many guests.
     """
     texts = documents.select("doc_id", "text")
     rows = materialize(
         texts.mapInArrow(
-            _identify(width, percent), "doc_id long, n_shingles long, size_class long, set_a long, set_b long"
+            _identify(width, percent), "doc_id long, n_shingles long, size_class long, last_class long, set_a long, set_b long"
         ),
         "shingle-sets",
     )
     key = ["n_shingles", "set_a", "set_b"]
-    classes = rows.where("n_shingles > 0").groupBy(*key, "size_class").agg(
+    classes = rows.where("n_shingles > 0").groupBy(*key, "size_class", "last_class").agg(
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")
     )
-    ordered = Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    prefixes = _prefixes(width, percent, slot_counts(texts, width))
+    ordered = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     meeting = (
-        texts.select("text").mapInArrow(prefixes, "node long, prefix array<long>")
-        .select("node", F.explode("prefix").alias("shingle"))
-        .select(F.col("node").alias("a"), F.first("node").over(ordered).alias("b")).where("a <> b")
+        texts.select("text").mapInArrow(_prefixes(width, percent), "key long, node long, met long")
+        .select(F.col("node").alias("a"), F.coalesce("met", F.first("node").over(ordered)).alias("b")).where("a <> b")
     )
     clusters = connected_components(meeting).select("node", F.col("component").alias("cluster"))
-    members = _with_places(clusters.join(classes.withColumn("node", F.col("set_a")), "node"), block_shingles)
-
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.filter(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (other != block) | (F.col("blocks") == 1)
-    )
-    pairs = F.transform(others, lambda other: F.struct(F.least(block, other).alias("x"), F.greatest(block, other).alias("y")))
-    linked = (
-        texts.join(broadcast_if_small(members), F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("text", "node", "places", "set_a", "set_b")
-        .mapInArrow(_member_sets(width), f"node long, places {members.schema['places'].dataType.simpleString()}, content binary")
-        .select("node", "content", F.inline("places"))
-        .withColumn("pair", F.explode(pairs))
-        .groupBy("cluster", "part", "pair").applyInPandas(_join_block(percent), "a long, b long")
-    )
+    members = _in_blocks(clusters.join(classes.withColumn("node", F.col("set_a")), "node"), block_shingles)
+    linked = _links(texts, _first_visits(members), width, percent)
+    if not members.where("blocks > 1").isEmpty():
+        guests = _second_visits(members, connected_components(linked), block_shingles)
+        linked = linked.unionByName(_links(texts, guests, width, percent))
     components = connected_components(linked)
     named = (
         classes.join(components.withColumnRenamed("node", "set_a"), "set_a", "left").where("copies > 1 or component is not null")

@@ -9,7 +9,7 @@ import pytest
 
 from geopix.llm.components import connected_components
 from geopix.llm.ngram_scores import score_documents
-from geopix.llm.shingle_join import near_copies, prefix_join
+from geopix.llm.shingle_join import SizeClasses, near_copies, prefix_join, prefix_parts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -104,3 +104,19 @@ def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark, table):
     rows = [(i, " ".join(f"w{k}" for k in range(5000 * i, 5000 * i + 5001))) for i in range(80)]
     found = {r["doc_id"]: r["log_score"] for r in score_documents(table(rows), 50_000).collect()}
     assert [found[i] for i, _ in rows] == pytest.approx(direct_scores(rows), rel=1e-9)
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_part_of_their_prefixes(percent):
+    rng = np.random.default_rng(percent)
+    classes, similar = SizeClasses(percent), 0
+    for _ in range(3000):
+        own = rng.integers(0, 1 << 64, rng.integers(1, 150), dtype=np.uint64)
+        kept = own[rng.random(len(own)) >= rng.choice([0, 0.05, 0.15])]
+        other = np.append(kept, rng.integers(0, 1 << 64, rng.integers(0, 1 + len(own) // 8), dtype=np.uint64))
+        a, b = np.unique(own), np.unique(other)
+        common = len(np.intersect1d(a, b))
+        if common < max(len(a), len(b)) and 100 * common >= percent * len(np.union1d(a, b)):
+            similar += 1
+            assert len(np.intersect1d(prefix_parts(a, classes), prefix_parts(b, classes)))
+    assert similar > 300
