@@ -99,18 +99,19 @@ def shard_quotas(shards: DataFrame, block_words: int, max_repeats: int) -> DataF
 
 def mix_sources(
     documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2,
-    block_words: int = 64, shard_words: int = 200_000, seed: int = 7,
+    block_words: int = 64, shard_words: int = 200_000, seed: int = 7, carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (of its source) and ``taken`` (words taken, repeats counted), one
-    row per input row, other columns ignored.  A null source is a source of its
+    row per input row.  The columns named by ``carry``, such as a row number, follow
+unchanged; others are ignored.  A null source is a source of its
     own.  Null and empty texts have size 0 and give nothing; an empty table
     gives an empty result.  Equal seeds give equal results however the table is
     partitioned; repeated rows stay separate rows.
     """
-    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carry), "mix-sizes")
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
     sources = materialize(sources, "mix-targets").withColumnRenamed("source", "s")
     place = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(seed))
@@ -147,5 +148,5 @@ def mix_sources(
     taken = taken_before(F.col("stop")) - taken_before(F.col("stop") - F.col("size"))
     return placed.select(
         "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("size") > 0, taken).otherwise(F.lit(0)).cast("long").alias("taken"),
+        F.when(F.col("size") > 0, taken).otherwise(F.lit(0)).cast("long").alias("taken"), *carry,
     )

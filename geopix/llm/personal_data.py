@@ -1,7 +1,7 @@
 """Finding personal data in whole texts: fixed patterns, and a character tagger.
 
 Email addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  A character-level bidirectional LSTM with CRF transitions adds forms
+pattern, as are secrets: values given to a password, token or key, and private keys.  A character-level bidirectional LSTM with CRF transitions adds forms
 that the patterns miss, such as ``name [at] host [dot] org``.  It is trained in
 numpy on a bounded sample of texts, whose pattern matches are the labelled
 spans; half of the spans are rewritten to such forms first.
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from geopix.llm.documents import bounded_sample
 from geopix.llm.networks import Adam, Parameters, crf_decode, crf_loss, lstm_backward, lstm_forward, lstm_parameters
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+SECRET = KINDS.index("secret")
 FOUND_TYPE = "n_email long, n_ip long, n_card long, n_phone long, base string, spans string"
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -36,6 +37,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: A quoted value, or a bare one of 16 characters or more, after the name of a credential.
+_CREDENTIAL = re.compile(
+    r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s*+[:=]\s*+(?:"([^"\s]{8,})"|'([^'\s]{8,})'|([\w+/.=-]{16,}))"""
+)
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=:,\s]*+(?:-----END [A-Z ]*PRIVATE KEY-----)?")
 
 WINDOW, MARGIN, HIDDEN, BATCH = 256, 16, 6, 1024
 OUTSIDE, ADDRESS, NUMBER = 0, 1, 2
@@ -83,6 +89,15 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def secret_spans(text: str) -> list[Span]:
+    """Values of credentials and whole private keys; a bare value needs a digit, so that plain words don't count."""
+    found = [(m.start(), SECRET, m.end()) for m in _PRIVATE_KEY.finditer(text)]
+    for m in _CREDENTIAL.finditer(text):
+        if m[3] is None or any(c in string.digits for c in m[3]):
+            found.append((m.start(m.lastindex), SECRET, m.end(m.lastindex)))
+    return sorted(found)
+
+
 def write_spans(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -235,8 +250,9 @@ def find_spans(tagger: Tagger | None, texts: list[str]) -> Iterator[tuple[list[S
     """For each text the spans found by pattern, and all spans."""
     tagged = tag_texts(tagger, texts) if tagger else [np.zeros(len(t), np.int8) for t in texts]
     for text, labels in zip(texts, tagged):
-        known = pattern_spans(text)
-        yield known, sorted(known + _added_spans(text, labels, known)) if labels.any() else known
+        base = pattern_spans(text)
+        known = base + secret_spans(text)
+        yield base, sorted(known + _added_spans(text, labels, known) if labels.any() else known)
 
 
 def _text_groups(texts: pd.Series, max_chars: int = 2_000_000) -> Iterator[list[str]]:
@@ -262,7 +278,7 @@ def personal_data_in(spark: SparkSession, tagger: Tagger | None, text: Column) -
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = [
-                (*(sum(s[1] == k for s in base) for k in range(len(KINDS))), write_spans(base), write_spans(spans))
+                (*(sum(s[1] == k for s in base) for k in range(SECRET)), write_spans(base), write_spans(spans))
                 for group in _text_groups(texts) for base, spans in find_spans(shared.value, group)
             ]
             yield pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base", "spans"])
