@@ -159,11 +159,14 @@ def _examples(texts: list[str], length: int, rng: np.random.Generator) -> tuple[
 def train_tagger(
     documents: DataFrame, max_texts: int = 1_500, max_chars: int = 20_000, steps: int = 150, seed: int = 5
 ) -> Tagger | None:
-    """Train on at most about ``max_texts`` texts, of up to ``max_chars`` characters, that hold an ``@`` or a digit.
+    """Train on at most about ``max_texts`` texts that hold an ``@`` or a digit.
 
+    A text of more than ``max_chars`` characters gives that many, from shortly before its first ``@`` or digit.
     Without any such text there is no tagger, and patterns alone find spans.
     """
-    likely = documents.where((F.length("text") <= max_chars) & F.col("text").rlike("@|[0-9]"))
+    begin = F.greatest(F.regexp_instr("text", F.lit("@|[0-9]")) - 200, F.lit(1))
+    piece = F.when(F.length("text") <= max_chars, F.col("text")).otherwise(F.substring("text", begin, F.lit(max_chars)))
+    likely = documents.where(F.col("text").rlike("@|[0-9]")).withColumn("text", piece)
     sample = bounded_sample(likely.withColumn("all", F.lit(1)), "all", "doc_id", max_texts)
     texts = sorted(r["text"] for r in sample.select("text").collect())
     if not texts:
