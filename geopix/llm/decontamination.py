@@ -8,7 +8,8 @@ queried: a sum of each term's greatest impact bounds what a passage can reach,
 and where that is enough, block-max WAND finds all items above the threshold.
 An item counts as leaked when the document also repeats its question and its
 answer, as word sequences or word by word at one place.  One changed word never
-hides an item.
+hides an item.  Items of under five words stand in many unrelated texts by
+chance, so they count only where their words are a whole line.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopix.llm.words import ALPHANUMERIC, hash_words, mix, row_slices, text_bytes
+from geopix.llm.words import ALPHANUMERIC, find_words, hash_words, mix, row_slices, text_bytes
 
 PASSAGE_WORDS = 96
 STRIDE = PASSAGE_WORDS // 2
@@ -43,6 +44,19 @@ def word_runs(words: np.ndarray, length: int = RUN) -> np.ndarray:
     return mix(sums)
 
 
+def short_lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and the hashes of all lines of one to four words; ``starts`` are the places of ``words`` in ``data``."""
+    begins = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == ord("\n")) + 1]))
+    first = np.searchsorted(starts, begins)
+    sizes = np.diff(first, append=len(starts))
+    rows, hashes = [], []
+    for length in range(1, RUN):
+        lines = np.flatnonzero(sizes == length)
+        rows.append(np.searchsorted(offsets, begins[lines], "right") - 1)
+        hashes.append(word_runs(words, length)[first[lines]])
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 def aligned_words(text: list[int], item: list[int]) -> np.ndarray:
     """Which words of ``item`` stand in order in the part of ``text`` around their longest common run."""
     found, slack = np.zeros(len(item), bool), len(item) // 4 + 2
@@ -91,11 +105,19 @@ class ItemIndex:
         words, rows = hash_words(*text_bytes(pa.array(texts, pa.string())), ALPHANUMERIC)
         self.ids, self.questions, self.answers, self.words = [], [], [], []
         self.item_of: list[int] = []
+        #: Items of under five words, by the hash of all their words.
+        self.short: dict[int, list[int]] = {}
         segments = []
         for item_id, begin, end in zip(ids, rows[:-1], rows[1:]):
             own = words[begin:end]
             if len(own) < RUN:
-                continue  # too short to tell from chance
+                if len(own):
+                    self.short.setdefault(int(word_runs(own, len(own))[0]), []).append(len(self.ids))
+                    self.ids.append(item_id)
+                    self.questions.append(own)
+                    self.answers.append(own)
+                    self.words.append(own)
+                continue
             runs = word_runs(own)
             # The last quarter of an item is its answer.
             answer = max(1, len(runs) // 4)
@@ -186,7 +208,9 @@ class ItemIndex:
         return pd.concat(parts, ignore_index=True) if parts else self._slice_matches(pa.array([], pa.string()), threshold, overlap)
 
     def _slice_matches(self, texts: pa.Array, threshold: float, overlap: float) -> pd.DataFrame:
-        words, rows = hash_words(*text_bytes(texts), ALPHANUMERIC)
+        data, offsets = text_bytes(texts)
+        words, starts, _ = find_words(data, offsets, ALPHANUMERIC)
+        rows = np.searchsorted(starts, offsets)
         pairs = np.append(word_runs(words, 2), np.uint64(0))
         reach = np.concatenate([[0.0], np.cumsum(self.bounds[(pairs >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)], dtype=np.float64)])
         passages = np.maximum(-(-(np.diff(rows) - STRIDE) // STRIDE), 1)
@@ -194,6 +218,10 @@ class ItemIndex:
         begin = rows[row] + STRIDE * (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages))
         end = np.minimum(begin + PASSAGE_WORDS, rows[row + 1])
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        if self.short:
+            line_rows, lines = short_lines(data, offsets, starts, words)
+            for line in np.flatnonzero(np.isin(lines, np.array(list(self.short), np.uint64))):
+                found[line_rows[line]] |= {item: (1.0, 1.0, 1.0) for item in self.short[int(lines[line])]}
         for i in np.flatnonzero(reach[end] - reach[begin] >= threshold - 1e-6):
             for item, score in self.search(pairs[begin[i] : end[i] - 1], threshold).items():
                 length = len(self.words[item])
@@ -239,8 +267,8 @@ def leaked_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``;
     other columns are ignored.  Returns ``doc_id``, ``item_id``, ``score`` (share of
     the item's BM25 weight in the best passage) and the shares of the question
-    and of the answer that are found, in five-word runs or in aligned words, whichever is more.  Null texts and items of under five words
-    match nothing; repeated documents are reported each, repeated items once for
+    and of the answer that are found, in five-word runs or in aligned words, whichever is more.  Items of under five words
+    match lines that hold just their words.  Null texts and items without words match nothing; repeated documents are reported each, repeated items once for
     each row of theirs.
     """
     parts = [

@@ -25,6 +25,19 @@ from pyspark.sql import functions as F
 
 from geopix.llm.words import ALPHANUMERIC, hash_words, row_slices, text_bytes
 
+#: Names that texts give licenses, by SPDX identifier.
+LICENSE_NAMES = {
+    "Apache-2.0": "Apache License 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "GPL-2.0": "GNU General Public License v2.0",
+    "GPL-3.0": "GNU General Public License v3.0",
+    "ISC": "ISC License",
+    "LGPL-2.1": "GNU Lesser General Public License v2.1",
+    "LGPL-3.0": "GNU Lesser General Public License v3.0",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License 2.0",
+}
 #: One-line notices and short license texts by name, with the standard headers and full texts of the folder ``license_texts``.
 LICENSE_TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -42,6 +55,8 @@ LICENSE_TEMPLATES = {
                 "included in all copies or substantial portions of the Software.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 } | {path.stem: path.read_text("utf-8") for path in (Path(__file__).parent / "license_texts").glob("*.txt")}
+LICENSE_TEMPLATES |= {f"{i}-name": name for i, name in LICENSE_NAMES.items()}
+LICENSE_TEMPLATES |= {f"{i}-identifier": f"SPDX-License-Identifier: {i}" for i in LICENSE_NAMES}
 NOTICE_TYPE = "license array<string>, coverage array<double>, first_word array<int>, last_word array<int>"
 
 
@@ -84,11 +99,14 @@ def patience_alignment(text: list[int], template: list[int]) -> list[tuple[int,
 
 
 def _best_of_each_place(found: list[tuple[str, float, int, int]], sizes: dict[str, int]) -> list[tuple[str, float, int, int]]:
-    """Of notices that share over half of their words' places, such as two versions of a header, the one with most words aligned."""
+    """Of notices that share over half of their words' places, such as two versions of a header, the one with most words aligned.
+
+    What lies inside another notice, such as the license's name, is part of it.
+    """
     kept: list[tuple[str, float, int, int]] = []
     for notice in sorted(found, key=lambda n: -round(n[1] * sizes[n[0]])):
         _, _, a, b = notice
-        if all(2 * (min(b, d) - max(a, c) + 1) <= max(b - a, d - c) + 1 for _, _, c, d in kept):
+        if not any((c <= a and b <= d) or 2 * (min(b, d) - max(a, c) + 1) > max(b - a, d - c) + 1 for _, _, c, d in kept):
             kept.append(notice)
     return sorted(kept, key=lambda n: (n[0], n[2]))
 
@@ -101,13 +119,19 @@ class Templates:
         words, rows = hash_words(*text_bytes(pa.array([texts[n] for n in self.names], pa.string())), ALPHANUMERIC)
         self.words = [words[a:b] for a, b in zip(rows[:-1], rows[1:])]
         self.sizes = dict(zip(self.names, np.diff(rows).tolist()))
+        # The word of each template that the fewest templates have.
+        shared = Counter(w for template in self.words for w in set(template.tolist()))
+        self.rarest = [min(template.tolist(), key=shared.__getitem__, default=0) for template in self.words]
 
     def find(self, words: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
         """(name, coverage, first word, last word) of every notice with at least the coverage ``least``."""
         found = []
-        for name, template in zip(self.names, self.words):
+        present = set(words[np.isin(words, np.array(self.rarest, np.uint64))].tolist())
+        for name, template, rarest in zip(self.names, self.words, self.rarest):
             if not len(template) or len(words) < least * len(template):
                 continue
+            if len(template) - 1 < least * len(template) and rarest not in present:
+                continue  # so short that no word may be missing
             reach = len(template) + len(template) // 4 + 2
             known = np.isin(words, template)
             sums = np.concatenate([[0], np.cumsum(known)])

@@ -153,12 +153,14 @@ def train_toxicity_model(
 ) -> ToxicityModel | None:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1), at most about ``max_texts_per_label`` of each label.
 
-    Texts over ``max_chars`` characters are not used for training.  Passes go on
-    until ``steps`` batches are learned; in each
+    A text of more than ``max_chars`` characters gives a part a tenth as long, at a place that a hash of the text decides:
+    with all its many words, one long text would make rare words look toxic.  Passes go on until ``steps`` batches are learned; in each
     a text is represented by its worst window so far and one other.  Without
     texts of both labels there is no model.
     """
-    usable = labelled.where((F.length("text") > 0) & (F.length("text") <= max_chars))
+    begin = F.pmod(F.xxhash64("text"), F.length("text") - max_chars // 10 + 1).cast("int") + 1
+    piece = F.when(F.length("text") <= max_chars, F.col("text")).otherwise(F.substring("text", begin, F.lit(max_chars // 10)))
+    usable = labelled.where(F.length("text") > 0).withColumn("text", piece)
     sample = bounded_sample(usable, "toxic", "doc_id", max_texts_per_label)
     rows = sorted((r["text"], r["toxic"]) for r in sample.select("text", "toxic").collect())
     toxic = np.array([t > 0 for _, t in rows], bool)

@@ -71,6 +71,15 @@ def test_toxic_words_and_their_unseen_forms(spark):
     assert train_toxicity_model(spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, toxic int")) is None
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    rng = np.random.default_rng(1)
+    text = lambda toxic, n: " ".join(rng.choice(["ta", "mo", "li", "ser", "nek"] + ["grobix"] * toxic, n))  # the insult is made up
+    rows = [(i, text(i % 2, 400), i % 2) for i in range(200)]
+    model = train_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), max_chars=1000)
+    scores = score_texts(model, pd.Series([text(0, 50), text(1, 50)]))
+    assert scores[0] < 0.5 < scores[1]
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
@@ -111,6 +120,10 @@ def test_personal_data_forms_are_added_and_redacted(spark, table):
 def test_notices_in_texts(spark, table):
     rows = [(1, "a b\nReleased under the MIT License.\nc"), (2, "released the under license of words"), *enumerate(ODD, 3)]
     assert [tuple(r) for r in scan_licenses(table(rows)).collect()] == [(1, "MIT", 1.0, 2, 6)]
+    named = ["MIT License", "This project is licensed under the MIT License", "// SPDX-License-Identifier: MIT\nint x;",
+             "Licensed under the BSD 3-Clause License", "a license from MIT"]
+    found = {r["doc_id"]: r["license"] for r in scan_licenses(table(enumerate(named))).collect()}
+    assert found == {0: "MIT-name", 1: "MIT-name", 2: "MIT-identifier", 3: "BSD-3-Clause-name"}
     aligned = patience_alignment([1, 9, 2, 3, 3, 8, 4], [1, 2, 3, 7, 4])
     assert aligned == sorted(aligned) and {b for _, b in aligned} >= {0, 1, 4}
 
@@ -162,6 +175,18 @@ def test_items_with_any_one_word_changed_are_found():
     assert not any(index.matches(pd.Series([" ".join(text(400)) for _ in range(50)]), 0.5, 0.5)["item_id"])
 
 
+def test_short_items_match_whole_lines():
+    texts = ["Red. \n\nblue green", "so\nblue, GREEN!", "blue green red", "one two three four", "one two three four five", "", None, "red"]
+    items = ["blue green", "red", "one two three four", "", None, "red", "?"]
+    found = ItemIndex(list(range(len(items))), items).matches(pd.Series(texts), 0.5, 0.5)["item_id"]
+
+    def plain(text):
+        lines = [re.findall(r"\w+", line.lower()) for line in (text or "").split("\n")]
+        return [i for i, item in enumerate(items) if re.findall(r"\w+", item or "") and re.findall(r"\w+", item) in lines]
+
+    assert [sorted(f) for f in found] == [plain(t) for t in texts]
+
+
 def test_mix_meets_its_targets(spark, table):
     documents = table([(i, "w " * (i % 90)) for i in range(600)], source="a").unionByName(table([(i, "w " * 50) for i in range(300)], source="b"))
     documents = documents.unionByName(table([(None, "w w"), (1, None), (1, "")]))
