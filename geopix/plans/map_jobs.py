@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopix.operators import crowding, stored_search, tags, trips
+from geopix.operators import anonymity, crowding, stored_search, tags, trips
 from geopix.plans.common import geohash_sql, haversine_sql, tag_list_sql
-from geopix.session import new_output_dir
+from geopix.session import materialize, new_output_dir
 from geopix.sources.sinks import write_partitioned
 from geopix.sources.tables import read_table
 from geopix.sources.tiles import read_tiles, write_tiles
@@ -41,6 +41,11 @@ def photos_near_places(spark: SparkSession, tables_dir: str, precision: int = 2)
     return stored_search.radius_search_at(spark, path, precision, read_table(spark, tables_dir, "places"))
 
 
+def public_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The photo table as it can be published, written to a folder of its own: no cell with photos of under 5 accounts."""
+    return materialize(anonymity.public_extract(read_table(spark, tables_dir, "geo_photos")), "public-extract")
+
+
 # --- the same results in SQL ----------------------------------------------------
 
 _LOCATED = "latitude IS NOT NULL AND longitude IS NOT NULL"
@@ -92,3 +97,17 @@ WITH h AS (SELECT place_id, image_id, title, g.latitude, g.longitude, tags, {_PL
            FROM places c JOIN geo_photos g ON g.latitude BETWEEN c.latitude - 0.1 AND c.latitude + 0.1 AND {_PLACE_NEAR} <= 10000)
 SELECT *, distance_m / 1000 AS distance_km, row_number() OVER (PARTITION BY place_id ORDER BY distance_m, image_id NULLS FIRST) AS rank FROM h
 """
+
+_LEVELS = "".join(
+    f""",
+s{n} AS (SELECT left(g, {n}) AS c FROM l{n} GROUP BY 1 HAVING count(DISTINCT owner_id) >= 5),
+l{n - 1} AS (SELECT * FROM l{n} WHERE left(g, {n}) NOT IN (SELECT c FROM s{n}))"""
+    for n in range(6, 0, -1)
+)
+_CASES = " ".join(f"WHEN left(g, {n}) IN (SELECT c FROM s{n}) THEN left(g, {n})" for n in range(6, 0, -1))
+
+PUBLIC_EXTRACT_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN {_LOCATED} THEN {geohash_sql("latitude", "longitude", 6)} END AS g FROM geo_photos),
+l6 AS (SELECT g, owner_id FROM p WHERE g IS NOT NULL){_LEVELS}
+SELECT CASE {_CASES} END AS cell, CAST(date_trunc('month', date_taken) AS DATE) AS month, tags FROM p
+"""

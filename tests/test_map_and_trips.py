@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geopix.functions.distance import haversine_py
 from geopix.operators import crowding
+from geopix.operators.anonymity import public_extract
 from geopix.operators.joins import neighbour_counts
 from geopix.operators.stored_search import cells_touched, radius_search_at
 from geopix.operators.tags import suggest_tags
@@ -20,7 +21,7 @@ from geopix.sources.tiles import read_tiles, tiles_in_view, write_tiles
 from tests.compare import assert_same, data_dir, duck
 
 
-@pytest.mark.parametrize("name", ["account_trips", "cell_crowding", "map_tiles", "suggested_tags", "photos_near_places"])
+@pytest.mark.parametrize("name", ["account_trips", "cell_crowding", "map_tiles", "suggested_tags", "photos_near_places", "public_extract"])
 def test_jobs_match_sql(spark, name):
     path = data_dir("odd")
     assert_same(getattr(map_jobs, name)(spark, path), duck(path), getattr(map_jobs, f"{name.upper()}_SQL"))
@@ -153,3 +154,16 @@ def test_any_stored_precision_gives_the_same_hits(spark, tmp_path, precision):
         radius_search_at(spark, path, precision, centres, -1)
     with pytest.raises(ValueError):
         radius_search_at(spark, path, precision, centres.withColumn("latitude", F.lit(math.inf)), 10)
+
+
+def test_published_cells_are_shared_by_enough_accounts(spark):
+    # One busy spot, one shared by two accounts, one of a single account far away, and one photo without a location.
+    rows = [(i, 10.0, 20.0) for i in range(3)] + [(1, 10.2, 20.2), (2, 10.2, 20.2), (3, 10.9, 20.9), (9, -60.0, -100.0), (9, None, 1.0)]
+    photos = spark.createDataFrame([(*r, None, "a", "x") for r in rows], "owner_id long, latitude double, longitude double, date_taken timestamp, tags string, cell string")
+    found = [r["cell"] for r in public_extract(photos, 3).collect()]
+    lengths = sorted(len(c or "") for c in found)
+    assert lengths[:2] == [0, 0] and lengths[-3:] == [6, 6, 6] and len({c for c in found if c and len(c) < 6}) == 1
+    assert sorted(len(r["cell"] or "") for r in public_extract(photos, 1).collect()) == [0] + [6] * 7
+    assert public_extract(photos.limit(0)).collect() == []
+    with pytest.raises(ValueError):
+        public_extract(photos, 0)
