@@ -229,3 +229,37 @@ def test_place_and_neighbour_counts_against_brute_force(spark):
     for r in nearest:
         best = min(pl, key=lambda p: (haversine_py(r.latitude, r.longitude, p.latitude, p.longitude), p.place_id))
         assert r.place_id == best.place_id
+
+
+def _crowd(spark, n=3000):
+    """Made-up photos at ``n`` different points within about ten metres."""
+    rnd = random.Random(5)
+    rows = [(f"img_{i:05d}", 1, None, 40.0 + rnd.uniform(0, 1e-4), -74.0 + rnd.uniform(0, 1e-4), None, None) for i in range(n)]
+    return spark.createDataFrame(rows, PHOTO_SCHEMA)
+
+
+def _watch_circles(monkeypatch):
+    """The radii of all circles that the joins pair with photos."""
+    seen, pair = [], joins.circle_point_pairs
+
+    def watched(circles, *args, **kwargs):
+        seen.extend(r.radius_m for r in circles.select("radius_m").collect())
+        return pair(circles, *args, **kwargs)
+
+    monkeypatch.setattr(joins, "circle_point_pairs", watched)
+    return seen
+
+
+def test_nearest_requests_at_a_crowded_spot_look_only_a_few_metres_around(spark, monkeypatch):
+    seen = _watch_circles(monkeypatch)
+    centre = spark.createDataFrame([(1, 40.00005, -73.99995, 5)], "request_id long, latitude double, longitude double, k int")
+    assert joins.knn_join(_crowd(spark), centre).count() == 5
+    assert max(seen) < 50
+
+
+def test_only_the_first_of_many_photos_at_one_point_are_compared(spark):
+    photos = _photos(spark).where("latitude is not null and longitude is not null")
+    kept = joins._first_at_each_spot(photos, 3, "image_id")
+    at_spot = kept.where("latitude = 40.0 and longitude = -74.0")
+    assert sorted(r.image_id for r in at_spot.collect()) == ["img_80000", "img_80001", "img_80002"]
+    assert kept.count() == photos.count() - 37
