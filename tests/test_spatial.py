@@ -257,6 +257,15 @@ def test_nearest_requests_at_a_crowded_spot_look_only_a_few_metres_around(spark,
     assert max(seen) < 50
 
 
+def test_limited_radius_requests_shrink_to_their_limit(spark, monkeypatch):
+    seen = _watch_circles(monkeypatch)
+    centre = spark.createDataFrame(
+        [(1, 40.00005, -73.99995, 500.0, 5)], "request_id long, latitude double, longitude double, radius_km double, result_limit int"
+    )
+    assert [r.rank for r in joins.radius_join(_crowd(spark), centre).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+    assert max(seen) < 50
+
+
 def test_only_the_first_of_many_photos_at_one_point_are_compared(spark):
     photos = _photos(spark).where("latitude is not null and longitude is not null")
     kept = joins._first_at_each_spot(photos, 3, "image_id")
