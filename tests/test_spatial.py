@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import haversine_py
-from geopix.operators import joins, search
+from geopix.operators import joins, requests, search
 from geopix.operators.ranking import rank_rows
 from geopix.sources.sinks import scan_table, write_partitioned
 from geopix.sources.tables import PHOTO_SCHEMA
@@ -266,6 +266,17 @@ def test_limited_radius_requests_shrink_to_their_limit(spark, monkeypatch):
     assert max(seen) < 50
 
 
+def test_served_requests_with_a_limit_shrink_to_it(spark, monkeypatch):
+    seen = _watch_circles(monkeypatch)
+    request = spark.createDataFrame(
+        [(1, "radius", 40.00005, -73.99995, 500.0, None, 5)],
+        "request_id long, kind string, latitude double, longitude double, radius_km double, k int, result_limit int",
+    )
+    answer = requests.serve_search_requests(_crowd(spark), request).first()
+    assert (answer.status, answer["count"]) == ("ok", 5) and answer.farthest_km < 0.01
+    assert seen and max(seen) < 50
+
+
 def test_only_the_first_of_many_photos_at_one_point_are_compared(spark):
     photos = _photos(spark).where("latitude is not null and longitude is not null")
     kept = joins._first_at_each_spot(photos, 3, "image_id")
