@@ -2,11 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import haversine_py
-from geopix.operators import loads
+from geopix.operators import approx, loads
 from geopix.plans import derived_jobs, history_jobs, request_jobs, stats_jobs
 from geopix.sources.tables import read_table
 from tests.compare import data_dir
@@ -76,3 +77,15 @@ def test_clusters_and_city_prediction_run_over_the_tables(spark, path):
     assert all(r.photos >= 20 and r.mean_distance_km < 20 for r in clusters)
     pred = derived_jobs.city_from_location(spark, path)
     assert pred.where(F.col("predicted_city").isNull()).count() == 0
+
+
+def test_group_quantiles_send_on_few_runs_of_large_groups():
+    groups = np.repeat([1, 2], [50, 100_000])
+    values = np.random.default_rng(3).permutation(len(groups)).astype(float)
+    group, value, length = approx.summarise(groups, values)
+    assert (group == 1).sum() == 50 and (group == 2).sum() <= 400
+    assert length.sum() == len(groups)
+    large = np.sort(values[groups == 2])
+    for share in (0.5, 0.9):
+        found = value[group == 2][np.searchsorted(length[group == 2].cumsum(), share * len(large))]
+        assert abs(np.searchsorted(large, found) - share * len(large)) <= 0.01 * len(large)
