@@ -24,12 +24,12 @@ Only what is then still outside the largest component visits the other blocks.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopix.llm.components import connected_components
@@ -43,6 +43,14 @@ _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 #: Prefix parts that a task compares with each other before it sends them on.
 HELD_PARTS = 1 << 20
 
+#: Bytes of a prefix part and of a node that are sent to meet others.  Should two ever agree
+#: in these by chance, their sets are compared once more than needed.
+PART_BYTES, NODE_BYTES = 5, 6
+NODE_MASK = (1 << 8 * NODE_BYTES) - 1
+
+#: Shingles of all sets for each bucket in which prefix parts meet.
+SHINGLES_PER_BUCKET = 1 << 20
+
 #: Members of each part of a large cluster that visit all of its blocks.
 REPRESENTATIVES = 16
 
@@ -149,19 +157,42 @@ def _identify(width: int, percent: int):
     return identify
 
 
-def _meetings(nodes: list[int], prefixes: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each different prefix part, with the first node that has it, and one for each pair of nodes that met here."""
-    node = np.repeat(np.array(nodes, np.int64), [len(p) for p in prefixes])
-    part, first, number = np.unique(np.concatenate(prefixes), return_index=True, return_inverse=True)
-    met = np.unique(np.stack([node, node[first][number]])[:, node != node[first][number]], axis=1)
-    keys = np.concatenate([part.view(np.int64), met[0]])
-    others = pa.array(np.concatenate([node[first], met[1]]), mask=np.arange(len(keys)) < len(part))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys), pa.array(np.concatenate([node[first], met[0]])), others], names=["key", "node", "met"]
-    )
+def _packed(numbers: np.ndarray, width: int) -> np.ndarray:
+    """One row for each number, of its ``width`` lowest bytes."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def _unpacked(contents: Iterable[bytes], width: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(contents), np.uint8).reshape(-1, width)
+    return np.pad(packed, ((0, 0), (0, 8 - width))).view("<u8").ravel()
+
+
+def _links_by_part(parts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different parts, the first node that has each, and the pairs of other nodes with that first one."""
+    part, first, number = np.unique(parts, return_index=True, return_inverse=True)
+    other = nodes[first][number]
+    return part, nodes[first], np.unique(np.stack([nodes, other])[:, nodes != other], axis=1)
+
+
+def _meetings(nodes: list[int], prefixes: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Packed by bucket, each different prefix part with the first node that has it; nodes that met here share a part of their own."""
+    part, first, met = _links_by_part(np.concatenate(prefixes), np.repeat(np.array(nodes, np.uint64), [len(p) for p in prefixes]))
+    own = mix(met[0] * _STEPS[5] + met[1] * _STEPS[6])
+    part, node = np.concatenate([part, own, own]), np.concatenate([first, met[0], met[1]])
+    bucket = part % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    packed = [_packed(part[order] >> np.uint64(64 - 8 * PART_BYTES), PART_BYTES), _packed(node[order], NODE_BYTES)]
+    contents = [pa.array([x.tobytes() for x in np.split(column, starts[1:])], pa.binary()) for column in packed]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *contents], names=["bucket", "parts", "nodes"])
+
+
+def _meet(rows: pd.DataFrame) -> pd.DataFrame:
+    met = _links_by_part(_unpacked(rows["parts"], PART_BYTES), _unpacked(rows["nodes"], NODE_BYTES))[2].astype(np.int64)
+    return pd.DataFrame({"a": met[0], "b": met[1]})
 
 
-def _prefixes(width: int, percent: int):
+def _prefixes(width: int, percent: int, buckets: int):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, classes = set(), SizeClasses(percent)
         nodes, found, held = [], [], 0
@@ -170,14 +201,14 @@ def _prefixes(width: int, percent: int):
                 identity = set_identity(shingles)
                 if len(shingles) and identity not in seen:  # exact copies need no prefix of their own
                     seen.add(identity)
-                    nodes.append(identity[0])
+                    nodes.append(identity[0] & NODE_MASK)
                     found.append(prefix_parts(shingles, classes))
                     held += len(found[-1])
                 if held >= HELD_PARTS:
-                    yield _meetings(nodes, found)
+                    yield _meetings(nodes, found, buckets)
                     nodes, found, held = [], [], 0
         if held:
-            yield _meetings(nodes, found)
+            yield _meetings(nodes, found, buckets)
 
     return prefixes
 
@@ -351,13 +382,14 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, block_s
     classes = rows.where("n_shingles > 0").groupBy(*key, "size_class", "last_class").agg(
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")
     )
-    ordered = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = max(64, (rows.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET)
     meeting = (
-        texts.select("text").mapInArrow(_prefixes(width, percent), "key long, node long, met long")
-        .select(F.col("node").alias("a"), F.coalesce("met", F.first("node").over(ordered)).alias("b")).where("a <> b")
+        texts.select("text").mapInArrow(_prefixes(width, percent, buckets), "bucket long, parts binary, nodes binary")
+        .groupBy("bucket").applyInPandas(_meet, "a long, b long")
     )
-    clusters = connected_components(meeting).select("node", F.col("component").alias("cluster"))
-    members = _in_blocks(clusters.join(classes.withColumn("node", F.col("set_a")), "node"), block_shingles)
+    clusters = connected_components(meeting).select(F.col("node").alias("met"), F.col("component").alias("cluster"))
+    candidates = classes.withColumns({"node": F.col("set_a"), "met": F.col("set_a").bitwiseAND(F.lit(NODE_MASK))})
+    members = _in_blocks(clusters.join(candidates, "met").drop("met"), block_shingles)
     linked = _links(texts, _first_visits(members), width, percent)
     if not members.where("blocks > 1").isEmpty():
         guests = _second_visits(members, connected_components(linked), block_shingles)

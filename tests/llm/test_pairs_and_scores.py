@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from geopix.llm import shingle_join
 from geopix.llm.components import connected_components
 from geopix.llm.ngram_scores import score_documents
 from geopix.llm.shingle_join import SizeClasses, near_copies, prefix_join, prefix_parts
@@ -120,3 +121,12 @@ def test_similar_sets_share_a_part_of_their_prefixes(percent):
             similar += 1
             assert len(np.intersect1d(prefix_parts(a, classes), prefix_parts(b, classes)))
     assert similar > 300
+
+
+def test_prefix_parts_travel_in_eleven_bytes_and_still_meet():
+    parts = [np.arange(1, 1001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.array([7 << 40, 9 << 41], np.uint64)]
+    parts.append(parts[1][:1])
+    sent = shingle_join._meetings([11, 22, 33], parts, 4).to_pandas()
+    assert sent["parts"].map(len).sum() + sent["nodes"].map(len).sum() == 11 * (1002 + 2)
+    met = [tuple(sorted(x)) for _, rows in sent.groupby("bucket") for x in shingle_join._meet(rows).to_numpy().tolist()]
+    assert met == [(22, 33)]
