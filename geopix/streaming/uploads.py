@@ -1,8 +1,9 @@
 """Structured Streaming jobs over uploads and search requests as they land.
 
 Sources are folders that delivery batches land in as Parquet files; each
-stream reads them with a declared schema, one file per trigger by default,
-so batches are processed in arrival order.
+stream reads them with a declared schema, oldest first.  A trigger takes all
+files that wait, up to a bounded size, so a delivery in many small files costs
+no more triggers than one in a large file.
 
 Fault tolerance comes from two places:
 
@@ -34,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geopix.functions.geohash import geohash
 from geopix.operators.requests import serve_search_requests
 from geopix.operators.sizing import broadcast_if_small
+from geopix.session import new_output_dir
 from geopix.sources.sinks import (
     DEFAULT_PARTITION_PRECISION,
     index_photos,
@@ -46,12 +48,16 @@ from geopix.sources.tables import PHOTO_COLUMNS, REQUEST_SCHEMA, UPLOAD_SCHEMA
 from geopix.sources.uploads import INGEST_EXTRA, check_uploads, rejected_records, valid_records
 
 
+# Most bytes of landed files that one trigger takes; a single larger file is still taken whole.
+BYTES_PER_TRIGGER = 1 << 30
+
+
 def read_landing(spark: SparkSession, landing_dir: str, schema=UPLOAD_SCHEMA,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """A stream over Parquet files landing in ``landing_dir``, oldest first."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
@@ -172,7 +178,12 @@ def start_request_stream(spark: SparkSession, landing_dir: str, photos: DataFram
     stream = read_landing(spark, landing_dir, schema=REQUEST_SCHEMA)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        answers = serve_search_requests(photos, batch).select("request_id", "status", "count")
+        # Written once, as the search reads its requests several times, and read back outside the
+        # stream's own session, in which queries run without adaptive execution.
+        landed = new_output_dir(spark, "landed-requests")
+        batch.write.parquet(landed)
+        requests = spark.read.schema(REQUEST_SCHEMA).parquet(landed)
+        answers = serve_search_requests(photos, requests).select("request_id", "status", "count")
         answers.write.mode("overwrite").parquet(os.path.join(output_path, f"batch={epoch_id}"))
 
     builder = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
