@@ -57,6 +57,16 @@ def test_ingest_stream_survives_restart(spark, tmp_path):
     assert len(ids) == len(set(ids)) and set(ids) == want
 
 
+def test_files_that_wait_are_taken_in_one_trigger(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    for start in (0, 60):
+        _batch(spark, 2, start, 60).repartition(4).write.mode("append").parquet(landing)
+        query = streams.start_cell_count_stream(spark, landing, out, ckpt)
+        query.awaitTermination()
+        assert query.lastProgress["batchId"] == start // 60
+    assert spark.read.parquet(out).agg(F.sum("records")).first()[0] == sum(i % 7 != 0 for i in range(120))
+
+
 def _clustered(spark):
     rnd = random.Random(9)
     centres = {"Alder": (10.0, 20.0), "Brisk": (-30.0, 150.0), "Cove": (60.0, -179.9)}
