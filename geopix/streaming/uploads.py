@@ -178,8 +178,7 @@ def start_request_stream(spark: SparkSession, landing_dir: str, photos: DataFram
     stream = read_landing(spark, landing_dir, schema=REQUEST_SCHEMA)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        # Written once, as the search reads its requests several times, and read back outside the
-        # stream's own session, in which queries run without adaptive execution.
+        # Written once, as the search reads its requests several times.
         landed = new_output_dir(spark, "landed-requests")
         batch.write.parquet(landed)
         requests = spark.read.schema(REQUEST_SCHEMA).parquet(landed)
