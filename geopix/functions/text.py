@@ -56,14 +56,11 @@ def normalise_tags(tags: list[str] | tuple[str, ...]) -> list[str]:
 
 def parse_decimal(text) -> Column:
     """Double from text holding exactly one decimal number, blanks around allowed; else null."""
-    t = strip_blanks(text)
-    return F.when(t.rlike(rf"^{DECIMAL_PATTERN}\z"), t.try_cast("double"))
+    number = F.regexp_extract(_col(text), rf"(?U)^\s*({DECIMAL_PATTERN})\s*\z", 1)
+    return number.try_cast("double")
 
 
 def parse_wkt_point(wkt) -> tuple[Column, Column]:
     """(x, y) doubles of a WKT `POINT(x y)` text; both null for anything else."""
-    w = _col(wkt)
-    ok = w.rlike(WKT_POINT_PATTERN)
-    x = F.when(ok, F.regexp_extract(w, WKT_POINT_PATTERN, 1).try_cast("double"))
-    y = F.when(ok, F.regexp_extract(w, WKT_POINT_PATTERN, 2).try_cast("double"))
+    x, y = (F.regexp_extract(_col(wkt), WKT_POINT_PATTERN, i).try_cast("double") for i in (1, 2))
     return x, y

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopix.functions.geohash import geohash_cell_xy, with_geohash
-from geopix.functions.text import IMAGE_ID_PATTERN, parse_decimal, parse_wkt_point, strip_blanks
+from geopix.functions.text import IMAGE_ID_PATTERN, parse_decimal, parse_wkt_point
 from geopix.operators.sizing import broadcast_if_small
 from geopix.sources.sinks import DEFAULT_PARTITION_PRECISION, read_layout, scan_table, stored_schema, write_partitioned
 from geopix.sources.tables import PHOTO_COLUMNS, UPLOAD_COLUMNS, UPLOAD_V2_EXTRA
@@ -41,25 +41,28 @@ INGEST_COLUMNS = PHOTO_COLUMNS + ["upload_id", "received_at", "spatial_index"]
 
 
 def _nonblank(c) -> F.Column:
-    return c.isNotNull() & (strip_blanks(c) != F.lit(""))
+    return c.isNotNull() & c.rlike(r"(?U)\S")
 
 
 def check_uploads(raw: DataFrame) -> DataFrame:
-    """Add parsed ``_lat``/``_lon`` and ``reject_reason`` (null for a valid record)."""
-    id_ok = F.coalesce(F.col("image_id").rlike(IMAGE_ID_PATTERN), F.lit(False))
+    """Add parsed ``_lat``/``_lon`` and ``reject_reason`` (null for a valid record).
+
+    The point comes out of a one-element array, so its texts are parsed once a row
+    and not again in every filter and expression that uses it.
+    """
     texts = _nonblank(F.col("latitude")) & _nonblank(F.col("longitude"))
-    wkt = _nonblank(F.col("location_wkt"))
-    wx, wy = parse_wkt_point(F.col("location_wkt"))
-    lat = F.when(texts, parse_decimal(F.col("latitude"))).otherwise(wy)
-    lon = F.when(texts, parse_decimal(F.col("longitude"))).otherwise(wx)
-    staged = raw.withColumns({"_lat": lat, "_lon": lon})
+    wx, wy = parse_wkt_point("location_wkt")
+    lat = F.when(texts, parse_decimal("latitude")).otherwise(wy)
+    lon = F.when(texts, parse_decimal("longitude")).otherwise(wx)
+    staged = raw.select("*", F.inline(F.array(F.struct(lat.alias("_lat"), lon.alias("_lon")))))
     parsed = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
     in_range = F.col("_lat").between(-90.0, 90.0) & F.col("_lon").between(-180.0, 180.0)
     reason = (
-        F.when(~id_ok, F.lit("bad_image_id"))
-        .when(~texts & ~wkt, F.lit("missing_location"))
-        .when(~parsed, F.lit("bad_number"))
-        .when(~in_range, F.lit("out_of_range"))
+        F.when(~F.coalesce(F.col("image_id").rlike(IMAGE_ID_PATTERN), F.lit(False)), F.lit("bad_image_id"))
+        .when(parsed & in_range, F.lit(None))
+        .when(parsed, F.lit("out_of_range"))
+        .when(texts | _nonblank(F.col("location_wkt")), F.lit("bad_number"))
+        .otherwise(F.lit("missing_location"))
     )
     return staged.withColumn("reject_reason", reason)
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geopix.functions.geohash import geohash
+from geopix.functions.geohash import with_geohash
 from geopix.operators.requests import serve_search_requests
 from geopix.operators.sizing import broadcast_if_small
 from geopix.session import new_output_dir
@@ -135,7 +135,8 @@ def start_cell_count_stream(spark: SparkSession, landing_dir: str, output_path:
     """
     checked = check_uploads(read_landing(spark, landing_dir)).where(F.col("reject_reason").isNull())
     counts = (
-        checked.select("upload_id", geohash("_lat", "_lon", 6).alias("spatial_index"))
+        with_geohash(checked.select("upload_id", "_lat", "_lon"), "spatial_index", 6, "_lat", "_lon")
+        .select("upload_id", "spatial_index")
         .dropDuplicates(["upload_id"])
         .groupBy("spatial_index")
         .agg(F.count(F.lit(1)).alias("records"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from geopix.functions.geohash import with_geohash
 from geopix.sources import uploads
 from geopix.sources.sinks import export_csv, export_geojson, read_csv_export, read_geojson_export
 from geopix.sources.tables import PHOTO_SCHEMA, UPLOAD_SCHEMA
@@ -97,3 +98,11 @@ def test_csv_and_geojson_round_trip(spark, tmp_path):
     want = sorted((r.image_id, r.title, r.tags, r.longitude if r.latitude is not None else None)
                   for r in df.collect())
     assert sorted((r.image_id, r.title, r.tags, r.lon) for r in gj.collect()) == want
+
+
+def test_texts_of_accepted_uploads_are_parsed_once(spark, capsys):
+    raw = spark.createDataFrame([], UPLOAD_SCHEMA)
+    accepted = uploads.check_uploads(raw).where("reject_reason is null")
+    with_geohash(accepted, "spatial_index", 6, "_lat", "_lon").select("upload_id", "spatial_index").explain()
+    # Both coordinates, each from its own text or from the point text.
+    assert capsys.readouterr().out.count("regexp_extract(") == 4
