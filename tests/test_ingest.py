@@ -106,3 +106,10 @@ def test_texts_of_accepted_uploads_are_parsed_once(spark, capsys):
     with_geohash(accepted, "spatial_index", 6, "_lat", "_lon").select("upload_id", "spatial_index").explain()
     # Both coordinates, each from its own text or from the point text.
     assert capsys.readouterr().out.count("regexp_extract(") == 4
+
+
+def test_outcome_of_uploads_needs_one_parse(spark, capsys):
+    checked = uploads.check_uploads(spark.createDataFrame([], UPLOAD_SCHEMA))
+    outcome = checked.select("upload_id", "received_at", F.col("reject_reason").isNull().alias("accepted"))
+    outcome.where("accepted or received_at is null").explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 4
