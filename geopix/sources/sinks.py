@@ -58,10 +58,13 @@ def _layout(indexed: DataFrame, num_partitions: int | None) -> DataFrame:
 def read_layout(spark: SparkSession, path: str) -> int | None:
     """Length of the cell names of the stored table at ``path`` (None without any)."""
     try:
-        cells = spark.read.schema("image_id string, cell string").parquet(path).select("cell")
+        return _cell_length(spark.read.schema("image_id string, cell string").parquet(path))
     except AnalysisException:
         return None
-    row = cells.where(F.col("cell").isNotNull()).select(F.length("cell")).first()
+
+
+def _cell_length(stored: DataFrame) -> int | None:
+    row = stored.where(F.col("cell").isNotNull()).select(F.length("cell")).first()
     return None if row is None else int(row[0])
 
 
@@ -86,7 +89,18 @@ def write_partitioned(
     if recorded is not None and partition_precision is not None and recorded != partition_precision:
         raise ValueError(f"table at {path} is laid out at precision {recorded}, not {partition_precision}")
     precision = partition_precision or recorded or DEFAULT_PARTITION_PRECISION
-    indexed = index_photos(photos, precision)
+    write_indexed(index_photos(photos, precision), path, mode, num_partitions, max_records_per_file)
+    return precision
+
+
+def write_indexed(
+    indexed: DataFrame,
+    path: str,
+    mode: str,
+    num_partitions: int | None = None,
+    max_records_per_file: int = 5_000_000,
+) -> None:
+    """Write rows of :func:`index_photos` to the table at ``path``, whose precision they must have."""
     (
         _layout(indexed, num_partitions)
         .write.mode(mode)
@@ -95,7 +109,6 @@ def write_partitioned(
         .partitionBy("cell")
         .parquet(path)
     )
-    return precision
 
 
 def stored_schema(extra: list[T.StructField] | None = None) -> T.StructType:
@@ -109,17 +122,18 @@ def scan_table(
     path: str,
     partition_precision: int | None = None,
     schema: T.StructType | None = None,
+    if_empty: int = DEFAULT_PARTITION_PRECISION,
 ) -> DataFrame:
     """Open a stored table with its declared schema.
 
     The declared schema keeps all-digit cells such as ``012`` as text.  The
     ``cell`` column carries the prefix length in its metadata (read from the
-    folder names unless given), which the pruned search reads.
+    folder names unless given, ``if_empty`` without any), which the pruned search reads.
     """
-    if partition_precision is None:
-        partition_precision = read_layout(spark, path) or DEFAULT_PARTITION_PRECISION
     schema = schema or stored_schema()
     df = spark.read.schema(schema).parquet(path)
+    if partition_precision is None:
+        partition_precision = _cell_length(df) or if_empty
     meta = {"geohash_precision": int(partition_precision)}
     cols = [F.col(c).alias(c, metadata=meta) if c == "cell" else F.col(c) for c in df.columns]
     return df.select(*cols)

@@ -28,21 +28,21 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geopix.functions.geohash import with_geohash
 from geopix.operators.requests import serve_search_requests
-from geopix.operators.sizing import broadcast_if_small
-from geopix.session import new_output_dir
+from geopix.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
+from geopix.session import materialize, new_output_dir
 from geopix.sources.sinks import (
     DEFAULT_PARTITION_PRECISION,
     index_photos,
-    read_layout,
     scan_table,
     stored_schema,
-    write_partitioned,
+    write_indexed,
 )
 from geopix.sources.tables import PHOTO_COLUMNS, REQUEST_SCHEMA, UPLOAD_SCHEMA
 from geopix.sources.uploads import INGEST_EXTRA, check_uploads, rejected_records, valid_records
@@ -76,28 +76,27 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, epoch_
     A table that exists keeps its own layout; ``partition_precision`` is for a new one.
     """
     spark = batch.sparkSession
+    try:
+        stored = scan_table(spark, table_path, schema=stored_schema(INGEST_EXTRA), if_empty=partition_precision)
+        precision = stored.schema["cell"].metadata["geohash_precision"]
+    except AnalysisException:  # no table yet
+        stored, precision = None, partition_precision
     batch = batch.persist()
     try:
         rejected_records(batch).write.mode("overwrite").parquet(
             os.path.join(quarantine_path, f"batch={epoch_id}")
         )
-        valid = valid_records(batch).drop("spatial_index")
-        found = read_layout(spark, table_path)
-        precision = found or partition_precision
-        fresh = index_photos(valid, precision)
-        if found is not None:
-            stored = scan_table(spark, table_path, found, stored_schema(INGEST_EXTRA))
-            keys = broadcast_if_small(fresh.select("cell", "upload_id"))
-            present = stored.select("cell", "upload_id").join(keys, ["cell", "upload_id"], "left_semi")
-            fresh = fresh.join(present, ["cell", "upload_id"], "left_anti")
-        write_partitioned(
-            fresh.select(*PHOTO_COLUMNS, "upload_id", "received_at"),
-            table_path,
-            precision,
-            mode="append",
-        )
+        # Written once, as the steps below read the valid records several times.
+        fresh = materialize(index_photos(valid_records(batch), precision), "valid-uploads")
     finally:
         batch.unpersist()
+    if stored is not None:
+        keys = fresh.select("cell", "upload_id")
+        present = stored.select("cell", "upload_id")
+        if has_at_most(keys, DEFAULT_BROADCAST_ROWS):
+            present = present.join(F.broadcast(keys), ["cell", "upload_id"], "left_semi")
+        fresh = fresh.join(present, ["cell", "upload_id"], "left_anti")
+    write_indexed(fresh.select(*PHOTO_COLUMNS, "upload_id", "received_at", "spatial_index", "cell"), table_path, "append")
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, table_path: str,

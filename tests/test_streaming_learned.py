@@ -123,3 +123,12 @@ def test_estimates_close_to_exact(spark):
     n = sum(counts.values())
     assert {c for c, v in counts.items() if v >= 0.01 * n} <= set(heavy)
     assert all(counts[c] >= 0.005 * n and abs(heavy[c] - counts[c]) <= 0.001 * n for c in heavy)
+
+
+def test_large_batch_that_is_replayed_adds_nothing(spark, tmp_path, monkeypatch):
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    monkeypatch.setattr(streams, "DEFAULT_BROADCAST_ROWS", 5)
+    for start in (0, 0, 20):
+        streams.ingest_batch(_batch(spark, 2, start, 40), table, quarantine, start)
+    ids = [r.upload_id for r in streams.read_ingested(spark, table).collect()]
+    assert sorted(ids) == [i for i in range(60) if i % 7 != 0]
