@@ -6,6 +6,10 @@ one; if they are too far apart, nothing does.  Only pairs in between are cut int
 quarters and looked at again.  Once few points are left in a pair, they are measured
 one by one.  So a crowded spot costs about as much as the rim of its circles, not the
 square of its points.
+
+Short distances, which reach into few cells, are counted by
+:mod:`geopix.operators.close_points` instead: pairs of small cells would repeat each
+point of a crowded spot for every cell on the rim of its circle.
 """
 
 from __future__ import annotations
@@ -17,11 +21,14 @@ from pyspark.sql import functions as F
 
 from geopix.functions.distance import EARTH_RADIUS_M, haversine_m
 from geopix.functions.geohash import quantise, valid_point, with_geohash
+from geopix.operators.close_points import DEEPEST, count_close_points
 from geopix.operators.cover import circle_point_pairs
 from geopix.session import materialize
 
-#: Cells at depth b span 360 / 2^(b + 1) by 180 / 2^b degrees; the deepest ones measure about a centimetre.
-DEEPEST = 31
+# Cells at depth b span 360 / 2^(b + 1) by 180 / 2^b degrees; those at DEEPEST measure about a centimetre.
+
+#: Up to this distance points are counted tile by tile, beyond it by pairs of cells.
+SHORT_M = 10_000.0
 
 #: Two cells with at most so many pairs of points are not cut further.
 PAIRS_MEASURED = 4096
@@ -119,8 +126,7 @@ def compared_cells(points: DataFrame, radius_m: float) -> list[tuple[int, DataFr
         pairs = parents.drop("pa_x", "pa_y", "pb_x", "pb_y")
 
 
-def neighbours_of_points(points: DataFrame, radius_m: float) -> DataFrame:
-    """``point`` and ``within``: photos within ``radius_m`` of each point of :func:`distinct_points`, its own included."""
+def _by_cell_pairs(points: DataFrame, radius_m: float) -> DataFrame:
     parts = []
     for depth, inside, measured in compared_cells(points, radius_m):
         placed = _at(points, depth)
@@ -133,7 +139,14 @@ def neighbours_of_points(points: DataFrame, radius_m: float) -> DataFrame:
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
-    return every.groupBy("point").agg(F.sum("within").alias("within"))
+    within = every.groupBy("point").agg(F.sum("within").alias("within"))
+    return points.join(within, "point").select("latitude", "longitude", "weight", "within")
+
+
+def neighbours_of_points(points: DataFrame, radius_m: float) -> DataFrame:
+    """``latitude``, ``longitude`` and ``weight`` of each point of :func:`distinct_points`, and ``within``: photos
+    at most ``radius_m`` away, its own included."""
+    return count_close_points(points, radius_m) if radius_m <= SHORT_M else _by_cell_pairs(points, radius_m)
 
 
 def cell_crowding(photos: DataFrame, radius_m: float = 100.0) -> DataFrame:
@@ -144,8 +157,7 @@ def cell_crowding(photos: DataFrame, radius_m: float = 100.0) -> DataFrame:
     cell's photos, ``max_neighbours`` the most that any has.
     """
     radius_m = check_radius_m(radius_m)
-    points = distinct_points(photos)
-    around = points.join(neighbours_of_points(points, radius_m), "point").withColumn("neighbours", F.col("within") - 1)
+    around = neighbours_of_points(distinct_points(photos), radius_m).withColumn("neighbours", F.col("within") - 1)
     return with_geohash(around, "spatial_index", 6).groupBy("spatial_index").agg(
         F.sum("weight").alias("photos"),
         F.count(F.lit(1)).alias("points"),

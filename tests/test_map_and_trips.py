@@ -4,11 +4,12 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from geopix.functions.distance import haversine_py
-from geopix.operators import crowding
+from geopix.operators import close_points, crowding
 from geopix.operators.anonymity import public_extract
 from geopix.operators.joins import neighbour_counts
 from geopix.operators.stored_search import cells_touched, radius_search_at
@@ -99,6 +100,27 @@ def test_neighbours_at_the_poles_and_the_antimeridian(spark, monkeypatch, radius
     assert found == {f"i{i}": n for i, n in enumerate(plain_neighbours(points, radius_m))}
 
 
+@pytest.mark.parametrize("radius_m", [0.0, 30.0, 5_000.0])
+def test_neighbours_over_many_small_tiles(spark, monkeypatch, radius_m):
+    monkeypatch.setattr(close_points, "TILE_POINTS", 20)
+    rng = np.random.default_rng(4)
+    spots = [(89.9998, 10.0), (-89.99, -170.0), (10.0, 180.0), (0.0, 0.0), (50.0, 8.0)]
+    points = [(min(90.0, a + da), (b + db + 180) % 360 - 180) for a, b in spots for da, db in rng.normal(0, 0.0003, (200, 2)).tolist()]
+    points += [(90.0, 120.0), (-90.0, 5.0), (10.0, 180.0), (10.0, -180.0), (10.0, 180.0)]
+    around = crowding.neighbours_of_points(crowding.distinct_points(photos(spark, "latitude longitude", points)), radius_m)
+    found = {(r.latitude, r.longitude): r.within - 1 for r in around.collect()}
+    assert found == dict(zip(points, plain_neighbours(points, radius_m).tolist()))
+
+
+def test_points_of_a_crowded_spot_are_sent_to_few_tiles(spark):
+    spot = np.random.default_rng(5).normal(0, 0.0006, (60_000, 2)) + (40, -74)
+    points = crowding.distinct_points(photos(spark, "latitude longitude", spot.tolist()))
+    tiles, quarters = close_points._tiles(close_points._crowded_tiles(points))
+    sent = pd.concat(close_points._deal(tiles, quarters, 100.0)([points.toPandas()]))
+    assert sent.groupby("tile").size().max() <= 60_001
+    assert len(sent) < 10 * 60_000  # one row for each cell on its circle's rim would be over a hundred for each point
+
+
 # --- map tiles -----------------------------------------------------------------
 
 
