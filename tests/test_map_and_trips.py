@@ -121,6 +121,15 @@ def test_points_of_a_crowded_spot_are_sent_to_few_tiles(spark):
     assert len(sent) < 10 * 60_000  # one row for each cell on its circle's rim would be over a hundred for each point
 
 
+def test_neighbour_counts_pair_no_cells_for_short_distances(spark, monkeypatch):
+    monkeypatch.setattr(crowding, "compared_cells", None)  # would repeat a crowded spot's points for each pair
+    monkeypatch.setattr(close_points, "TILE_POINTS", 100)
+    points = [(40 + a, -74 + b) for a, b in np.random.default_rng(6).normal(0, 0.0006, (1000, 2)).tolist()] + [(40.0, -74.0)] * 30
+    table = photos(spark, "image_id latitude longitude", [(f"i{i}", *p) for i, p in enumerate(points)])
+    found = {r.image_id: r.neighbours for r in neighbour_counts(table, 100.0).collect()}
+    assert found == {f"i{i}": n for i, n in enumerate(plain_neighbours(points, 100.0))}
+
+
 # --- map tiles -----------------------------------------------------------------
 
 
