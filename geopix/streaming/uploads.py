@@ -8,8 +8,7 @@ no more triggers than one in a large file.
 Fault tolerance comes from two places:
 
 * the streaming checkpoint (``checkpoint_path``) records which files each
-  micro-batch read and holds aggregation state, so a restarted query
-  resumes where it stopped;
+  micro-batch read, so a restarted query resumes where it stopped;
 * every sink write is idempotent, so a micro-batch that is replayed after a
   crash (written but not yet committed) changes nothing:
   - the ingested table skips records whose ``upload_id`` is already stored
@@ -17,7 +16,8 @@ Fault tolerance comes from two places:
     table to the cells of the batch),
   - quarantine and request answers are written per micro-batch to their own
     ``batch=<epoch>`` folder with overwrite,
-  - running counts are written whole on every trigger.
+  - counted records are kept per micro-batch beside the checkpoint, in the same
+    way, and running counts are written whole from them on every trigger.
 
 Late records (received before rows already seen) are never dropped: no
 watermark discards them; de-duplication by ``upload_id`` is exact.
@@ -31,6 +31,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from geopix.functions.geohash import with_geohash
@@ -118,34 +119,46 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return stored.select(*PHOTO_COLUMNS, "upload_id", "received_at", "spatial_index")
 
 
-def _complete_to(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _start_count_stream(records: DataFrame, counts: Callable[[DataFrame], DataFrame], output_path: str,
+                        checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    """Keep each of the streamed ``records`` once by ``upload_id``, and write ``counts`` of all on every trigger.
 
-    return write
+    What was counted is kept in columnar files in the checkpoint's folder, a folder for each
+    micro-batch, so its size is bounded by the disk and not by the memory of the executors.
+    """
+    kept = os.path.join(checkpoint_path, "counted")
+    schema = T.StructType([*records.schema.fields, T.StructField("batch", T.LongType())])
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["upload_id"])
+        try:
+            # A batch that is replayed replaces its own records.
+            earlier = spark.read.schema(schema).parquet(kept).where(F.col("batch") < epoch_id).select(F.col("upload_id").alias("_known"))
+            fresh = fresh.join(earlier, F.col("upload_id").eqNullSafe(F.col("_known")), "left_anti")
+        except AnalysisException:  # nothing counted yet
+            pass
+        fresh.write.mode("overwrite").parquet(os.path.join(kept, f"batch={epoch_id}"))
+        counts(spark.read.schema(schema).parquet(kept)).write.mode("overwrite").parquet(output_path)
+
+    builder = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+    return _run(builder, available_now)
 
 
 def start_cell_count_stream(spark: SparkSession, landing_dir: str, output_path: str,
                             checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Running count of accepted records per geohash cell, rewritten on every trigger.
 
-    Records are de-duplicated by ``upload_id`` in streaming state, so a
-    redelivered copy or a restart never counts twice.
+    Records are told apart by ``upload_id``, so a redelivered copy or a restart
+    never counts twice.
     """
     checked = check_uploads(read_landing(spark, landing_dir)).where(F.col("reject_reason").isNull())
-    counts = (
-        with_geohash(checked.select("upload_id", "_lat", "_lon"), "spatial_index", 6, "_lat", "_lon")
-        .select("upload_id", "spatial_index")
-        .dropDuplicates(["upload_id"])
-        .groupBy("spatial_index")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    builder = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_complete_to(output_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
-    return _run(builder, available_now)
+    indexed = with_geohash(checked.select("upload_id", "_lat", "_lon"), "spatial_index", 6, "_lat", "_lon")
+
+    def counts(records: DataFrame) -> DataFrame:
+        return records.groupBy("spatial_index").agg(F.count(F.lit(1)).alias("records"))
+
+    return _start_count_stream(indexed.select("upload_id", "spatial_index"), counts, output_path, checkpoint_path, available_now)
 
 
 def start_daily_count_stream(spark: SparkSession, landing_dir: str, output_path: str,
@@ -153,22 +166,16 @@ def start_daily_count_stream(spark: SparkSession, landing_dir: str, output_path:
     """Records, accepted and rejected per UTC day of receipt, late records included."""
     checked = check_uploads(read_landing(spark, landing_dir))
     ok = F.col("reject_reason").isNull()
-    counts = (
-        checked.select("upload_id", F.to_date("received_at").alias("day"), ok.alias("_ok"))
-        .dropDuplicates(["upload_id"])
-        .groupBy("day")
-        .agg(
+    dated = checked.select("upload_id", F.to_date("received_at").alias("day"), ok.alias("ok"))
+
+    def counts(records: DataFrame) -> DataFrame:
+        return records.groupBy("day").agg(
             F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("_ok"), F.lit(1))).alias("accepted"),
-            F.count(F.when(~F.col("_ok"), F.lit(1))).alias("rejected"),
+            F.count(F.when(F.col("ok"), F.lit(1))).alias("accepted"),
+            F.count(F.when(~F.col("ok"), F.lit(1))).alias("rejected"),
         )
-    )
-    builder = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_complete_to(output_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
-    return _run(builder, available_now)
+
+    return _start_count_stream(dated, counts, output_path, checkpoint_path, available_now)
 
 
 def start_request_stream(spark: SparkSession, landing_dir: str, photos: DataFrame,

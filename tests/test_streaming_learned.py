@@ -132,3 +132,22 @@ def test_large_batch_that_is_replayed_adds_nothing(spark, tmp_path, monkeypatch)
         streams.ingest_batch(_batch(spark, 2, start, 40), table, quarantine, start)
     ids = [r.upload_id for r in streams.read_ingested(spark, table).collect()]
     assert sorted(ids) == [i for i in range(60) if i % 7 != 0]
+
+
+def test_daily_counts_after_a_restart_and_a_lost_commit(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+
+    def counted():
+        query = streams.start_daily_count_stream(spark, landing, out, ckpt)
+        query.awaitTermination()
+        return sum(r.records for r in spark.read.parquet(out).collect())
+
+    _batch(spark, 1, 0, 50).write.mode("append").parquet(landing)
+    assert counted() == 50
+    _batch(spark, 2, 30, 50).write.mode("append").parquet(landing)  # 20 of them were counted before
+    assert counted() == 80
+    os.remove(f"{ckpt}/commits/1")  # as if the stream had stopped before it noted that the batch was done
+    if os.path.exists(f"{ckpt}/commits/.1.crc"):
+        os.remove(f"{ckpt}/commits/.1.crc")
+    assert counted() == 80
+    assert not os.path.exists(f"{ckpt}/state")  # which would keep every record in the executors' memory
